@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import sketches
 from tidewater.operators import words as W
 from tidewater.session import cut_lineage, read_table, run_dir
 from tidewater.sinks.files import read_lines, write_delimited, write_lines
@@ -133,3 +134,16 @@ def partitioned_text_output(spark: SparkSession, base_dir: str, n: int = 8, out_
     back = read_lines(spark, out_dir)
     parts = F.regexp_extract("value", "(?s)^(.*) ([0-9]+)$", 1), F.regexp_extract("value", "(?s)^(.*) ([0-9]+)$", 2)
     return back.select(parts[0].alias("word"), parts[1].cast("bigint").alias("count"))
+
+
+def approx_distinct_words_per_hour(spark: SparkSession, base_dir: str, size: str = "1 hour") -> DataFrame:
+    """Estimated distinct lower-cased words per arrival-time window, from mergeable HLL sketches."""
+    toks = W.tokens(_lines(spark, base_dir), keep=["arrival_ts"], lower=True, token="word")
+    est = sketches.distinct_per_window(toks, "word", "arrival_ts", size)
+    return est.select(F.col("window_start").alias("hour_start"), F.col("estimate").cast("bigint").alias("words"))
+
+
+def approx_heavy_hitter_words(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
+    """Lower-cased words holding at least ``share`` of all tokens, with estimated counts."""
+    toks = W.tokens(_lines(spark, base_dir), lower=True, token="word")
+    return sketches.heavy_hitters(toks, "word", share).withColumnRenamed("item", "word")
