@@ -1,0 +1,45 @@
+"""Event-time watermarks over arrival order, and the rows they drop.
+
+A bounded-out-of-orderness watermark trails the largest event time seen so far
+by ``delay``. A row arriving when the watermark has already passed it is late:
+
+* for a window aggregation, when its window has closed (window end at or before
+  the watermark): the rule of a streaming tumbling-window job;
+* for a row-based (OVER) operator, when its own event time is before the watermark.
+
+``with_watermark_before`` computes, for every row, the watermark in force when
+it arrived: the maximum event time over all rows strictly earlier in arrival
+order, minus ``delay``. The running maximum is computed per arrival chunk and
+combined with the maxima of all earlier chunks, so it never runs in one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_watermark_before(df: DataFrame, ts: str, order: Sequence[str], chunk: Column, delay_ms: int) -> DataFrame:
+    """Add ``watermark``: max ``ts`` of all rows strictly before this one in ``order``, less ``delay_ms``."""
+    base = df.withColumn("_chunk", chunk).withColumn("_t", F.unix_micros(F.col(ts)))
+    local = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    with_local = base.withColumn("_lmax", F.max("_t").over(local))
+    maxima = base.groupBy("_chunk").agg(F.max("_t").alias("_cmax"))
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = maxima.select("_chunk", F.max("_cmax").over(earlier).alias("_pmax"))
+    j = with_local.join(prior, "_chunk")
+    seen = F.greatest(F.col("_lmax"), F.col("_pmax"))
+    wm = F.when(seen.isNotNull(), F.timestamp_micros(seen - F.lit(delay_ms * 1000)))
+    return j.withColumn("watermark", wm).drop("_chunk", "_t", "_lmax", "_pmax")
+
+
+def window_is_late(ts: str, size: str, watermark: str = "watermark") -> Column:
+    """True where the row's tumbling window of ``size`` had closed when it arrived."""
+    return F.coalesce(F.window(ts, size).end <= F.col(watermark), F.lit(False))
+
+
+def row_is_late(ts: str, watermark: str = "watermark") -> Column:
+    """True where the row's own event time was behind the watermark when it arrived."""
+    return F.coalesce(F.col(ts) < F.col(watermark), F.lit(False))
