@@ -27,6 +27,7 @@ from tidewater.operators.windows import window_stats, windowed_token_count
 from tidewater.session import read_table, run_dir, stream_table
 from tidewater.sinks import topics
 from tidewater.sinks.files import _EXACT_CSV, read_delimited
+from tidewater.sources.files import read_text
 from tidewater.streaming import late, runner
 
 _KEPT = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
@@ -214,7 +215,7 @@ def sensor_stream_moving_mean(spark: SparkSession, base_dir: str, delay_ms: int
 def stream_text_files(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
     """Stream every text file in ``landing_dir`` once into text files at ``out_dir`` (append only),
     then end; returns the output lines read back. A new run takes a new ``out_dir``."""
-    lines = spark.readStream.option("lineSep", "\n").text(landing_dir)
+    lines = read_text(spark, landing_dir, streaming=True)
     runner.drain(lines, f"{out_dir}/text", f"{out_dir}/checkpoint", fmt="text", options={"lineSep": "\n"})
     return spark.read.option("lineSep", "\n").text(f"{out_dir}/text")
 
