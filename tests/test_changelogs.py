@@ -19,7 +19,7 @@ def test_changelog_jobs_match_sql(spark, request, which, job, sql):
 
 
 def test_small_chunks_same_result(spark, sf_odd):
-    a = P.global_mean_changelog(spark, sf_odd, chunk_seconds=1)
+    a = P.global_mean_changelog(spark, sf_odd, target_rows=50)
     assert_same(a, sf_odd, P.GLOBAL_MEAN_CHANGELOG_SQL)
 
 
@@ -37,7 +37,7 @@ def test_running_count_fixture(spark):
     letters = ["a", "a", "b", "b", "c", "c", "c", "c", "c"]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(letters)], "line_id long, line string")
     df = df.selectExpr("line_id", "'x' AS source", "line", "timestamp_seconds(line_id) AS arrival_ts")
-    got = [(r.word, r.total) for r in P.running_word_count_batch(df, chunk_seconds=2).orderBy("line_id").collect()]
+    got = [(r.word, r.total) for r in P.running_word_count_batch(df, target_rows=2).orderBy("line_id").collect()]
     assert got == [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("c", 1), ("c", 2), ("c", 3), ("c", 4), ("c", 5)]
 
 

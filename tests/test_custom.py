@@ -63,7 +63,7 @@ def test_setup_runs_once_per_task(spark):
 def test_group_function_brute_force(spark, request, which):
     from tidewater.plans.records import TUPLE_LINE_INGEST_SQL
     sf = request.getfixturevalue(which)
-    got = sorted(tuple(r) for r in P.group_function_apply(spark, sf, slices=5).collect())
+    got = sorted(tuple(r) for r in P.group_function_apply(spark, sf).collect())
     _, rows = duck(sf, TUPLE_LINE_INGEST_SQL)
     groups = {}
     for _, f0, f1, f2 in rows:

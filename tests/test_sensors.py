@@ -33,11 +33,12 @@ def test_moving_mean_fixture(sensors):
     assert [(r.cnt, round(r.avg_temp, 4)) for r in rows] == [(1, 35.1), (2, 32.6), (3, 32.7667)]
 
 
-def test_moving_mean_across_chunks(spark):
-    # One hot key spread over many one-second chunks, with null temperatures inside frames.
+@pytest.mark.parametrize("target", [1, 2, 7, 1000])
+def test_moving_mean_across_chunks(spark, target):
+    # One hot key cut into many small time chunks, with null temperatures inside frames.
     rows = [("hot", None if i % 7 == 0 else float(i % 13), 1_000 * i + (i % 3) * 100, 0, i) for i in range(200)]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {r.src_offset: (r.cnt, r.avg_temp) for r in P.moving_mean(df, chunk_seconds=1).collect()}
+    got = {r.src_offset: (r.cnt, r.avg_temp) for r in P.moving_mean(df, target_rows=target).collect()}
     ordered = sorted(rows, key=lambda r: (r[2], r[3], r[4]))
     for i, r in enumerate(ordered):
         frame = [x[1] for x in ordered[max(0, i - 2):i + 1]]

@@ -61,9 +61,10 @@ def test_partitioned_text_output_files(spark, sf_small, tmp_path):
     files = [p for p in (tmp_path / "parts").iterdir() if p.name.startswith("part-")]
     assert len(files) == 5
     assert_same(got, sf_small, P.LOWERCASE_WORD_COUNT_SQL)
+    words = got.count()
     again = P.partitioned_text_output(spark, sf_small, n=3, out_dir=out)
     assert len([p for p in (tmp_path / "parts").iterdir() if p.name.startswith("part-")]) == 3
-    assert again.count() == got.count()
+    assert again.count() == words
 
 
 def test_top_k_ties_by_code_point(spark):

@@ -33,6 +33,33 @@ def time_chunk(ts: Column | str, seconds: int = 60) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
+def with_adaptive_chunk(df: DataFrame, keys: Sequence[str], ts: Column | str, target_rows: int = 1_000_000,
+                        name: str = "_chunk") -> DataFrame:
+    """Add a chunk number that cuts each key's time range into pieces of about ``target_rows`` rows.
+
+    A key with fewer rows than ``target_rows`` gets a single chunk; a hot key is
+    cut into proportionally many time slices. Per-key row counts and time ranges
+    come from one partial aggregate (one row per key); with no key they are three
+    numbers read on the driver.
+    """
+    t = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    keys = list(keys)
+    stats_cols = [F.count(F.lit(1)).alias("_cn"), F.min(t).alias("_lo"), F.max(t).alias("_hi")]
+    if keys:
+        stats = df.groupBy(*keys).agg(*stats_cols)
+        base = df.join(stats, on=keys, how="inner")
+        lo, hi, n = F.col("_lo"), F.col("_hi"), F.col("_cn")
+    else:
+        row = df.agg(*stats_cols).first()
+        base = df
+        lo, hi, n = F.lit(row["_lo"] or 0), F.lit(row["_hi"] or 0), F.lit(max(row["_cn"], 1))
+    lo, hi = lo.cast("bigint"), hi.cast("bigint")
+    span = (hi - lo + 1).cast("double")
+    width = F.greatest(F.lit(1), F.ceil(span * float(target_rows) / n.cast("double"))).cast("bigint")
+    out = base.withColumn(name, F.coalesce(F.floor((t - lo) / width), F.lit(-1)).cast("bigint"))
+    return out.drop("_cn", "_lo", "_hi")
+
+
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
                    sums: Mapping[str, Column] | None = None) -> DataFrame:
     """Add ``position`` (1-based row number per key in ``order``) and running sums.
@@ -81,23 +108,50 @@ def trailing_frame_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
                         value: str, preceding: int = 2) -> DataFrame:
     """Count and mean of ``value`` over each row and its ``preceding`` predecessors per key.
 
-    Built from exact prefix sums: the frame total is the running total at the
-    row minus the running total ``preceding + 1`` rows earlier, found by a join
-    on (key, position). Adds ``cnt`` (rows in the frame) and ``avg_temp``-style
-    ``avg_value`` (mean of the frame's non-null values, null if none).
+    The frame is computed by a native window within each (key, chunk), so the
+    full rows are shuffled once. Only the first ``preceding`` rows of a chunk can
+    reach into earlier chunks; they are completed from the last ``preceding``
+    rows before their chunk, which come from a small per-chunk table. Adds
+    ``cnt`` (rows in the frame) and ``avg_value`` (exact mean of the frame's
+    non-null values, null if none).
     """
-    pre = running_totals(df, keys, order, chunk, sums={
-        "_fs": F.coalesce(exact_value(value), F.lit(0).cast(f"decimal(18,{MEAN_SCALE})")),
-        "_fc": F.col(value).isNotNull().cast("bigint"),
-    })
-    earlier = pre.select(*keys, (F.col(POSITION) + preceding + 1).alias(POSITION),
-                         F.col("_fs").alias("_es"), F.col("_fc").alias("_ec"))
-    j = pre.join(earlier, on=[*keys, POSITION], how="left")
-    fs = F.col("_fs") - F.coalesce(F.col("_es"), F.lit(0))
-    fc = F.col("_fc") - F.coalesce(F.col("_ec"), F.lit(0))
-    return (j.withColumn("cnt", F.least(F.col(POSITION), F.lit(preceding + 1)).cast("bigint"))
-             .withColumn("avg_value", F.try_divide(fs.cast("double"), fc.cast("double")))
-             .drop("_fs", "_fc", "_es", "_ec"))
+    keys = list(keys)
+    zero = F.lit(0).cast(f"decimal(18,{MEAN_SCALE})")
+    wide = F.lit(0).cast(f"decimal(28,{MEAN_SCALE})")
+    base = df.withColumn("_chunk", chunk).withColumn("_v", exact_value(value))
+    ordered = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    frame = ordered.rowsBetween(-preceding, Window.currentRow)
+    local = base.select(
+        "*", F.row_number().over(ordered).alias("_pos"),
+        F.count(F.lit(1)).over(Window.partitionBy(*keys, "_chunk")).alias("_n"),
+        F.count(F.lit(1)).over(frame).alias("_lc"),
+        F.coalesce(F.sum("_v").over(frame), zero).alias("_ls"),
+        F.count("_v").over(frame).alias("_lv"))
+
+    tails = (local.where(F.col("_pos") > F.col("_n") - preceding)
+             .groupBy(*keys, "_chunk")
+             .agg(F.sort_array(F.collect_list(F.struct("_pos", "_v"))).alias("_tail")))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(-preceding, -1)
+    carried = F.flatten(F.collect_list("_tail").over(earlier))
+    carry = tails.select(*keys, "_chunk", carried.alias("_carry"))
+
+    heads = local.where(F.col("_pos") <= preceding).join(carry, on=[*keys, "_chunk"], how="left")
+    need = F.lit(preceding) - F.col("_pos") + 1
+    have = F.coalesce(F.size("_carry"), F.lit(0))
+    take = F.least(need, have)
+    extra = F.when(take > 0, F.slice("_carry", have - take + 1, take)).otherwise(
+        F.array().cast("array<struct<_pos:int,_v:decimal(18,6)>>"))
+    fixed = heads.select(
+        *[c for c in local.columns if c not in ("_lc", "_ls", "_lv")],
+        (F.col("_lc") + F.size(extra)).alias("_lc"),
+        (F.col("_ls") + F.aggregate(extra, wide, lambda acc, x: (acc + F.coalesce(x["_v"], zero)).cast(
+            "decimal(28,6)"))).alias("_ls"),
+        (F.col("_lv") + F.size(F.filter(extra, lambda x: x["_v"].isNotNull()))).alias("_lv"))
+    rest = local.where(F.col("_pos") > preceding)
+    both = rest.unionByName(fixed)
+    return (both.withColumn("cnt", F.col("_lc").cast("bigint"))
+                .withColumn("avg_value", F.try_divide(F.col("_ls").cast("double"), F.col("_lv").cast("double")))
+                .drop("_chunk", "_v", "_pos", "_n", "_lc", "_ls", "_lv"))
 
 
 def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,

@@ -8,9 +8,9 @@ driver:
   pandas UDF; each batch evaluates every distinct input value once.
 * ``register_function`` / ``register_table_function`` make such functions callable from SQL.
 * ``map_with_setup`` runs a per-task setup once, then maps Arrow batches.
-* ``combine_groups`` runs user logic per group in two steps, a partial step over
-  salted slices of each group and a final step over the partial results, so one
-  huge group is never handed to a single call.
+* ``combine_groups`` runs user logic per group in two steps, a map-side partial
+  step per Arrow batch and a final step over the partial summaries, so one huge
+  group is never handed to a single call.
 * ``UserAggregate`` is a user-defined aggregate written as accumulator columns
   and a finishing expression; it plans as a native partial aggregate.
 """
@@ -88,18 +88,23 @@ def map_with_setup(df: DataFrame, setup: Callable[[], Any], fn: Callable[[Any, p
 
 def combine_groups(df: DataFrame, keys: Sequence[str], partial: Callable[[pd.DataFrame], pd.DataFrame],
                    partial_schema: StructType | str, final: Callable[[pd.DataFrame], pd.DataFrame],
-                   final_schema: StructType | str, slices: int = 64, slice_by: Column | None = None) -> DataFrame:
-    """Per-group user logic in a partial and a final step.
-
-    ``partial`` sees one slice of a group (rows spread by ``slice_by``, default a
-    hash of the whole row, over ``slices``) and must return the group keys plus
-    whatever summary the final step needs. ``final`` sees all partial rows of one
-    group and returns any number of output rows.
+                   final_schema: StructType | str) -> DataFrame:
+    """Per-group user logic in a map-side partial step and a final step.
+
+    ``partial`` runs on every Arrow batch inside the scan tasks, before any
+    shuffle; a batch may hold rows of many groups, and ``partial`` returns the
+    group keys plus whatever summary the final step needs. Only those summaries
+    are shuffled by key. ``final`` sees all summaries of one group and returns
+    any number of output rows. A hot group is thus summarised by every task that
+    holds a part of it, never gathered row by row into one call.
     """
-    spread = slice_by if slice_by is not None else F.xxhash64(*[F.col(c) for c in df.columns])
-    sliced = df.withColumn("_slice", F.pmod(spread, F.lit(slices)))
-    parts = sliced.groupBy(*keys, "_slice").applyInPandas(
-        lambda pdf: partial(pdf.drop(columns=["_slice"])), partial_schema)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield partial(batch)
+
+    parts = df.mapInPandas(run, partial_schema)
     return parts.groupBy(*keys).applyInPandas(final, final_schema)
 
 

@@ -84,19 +84,19 @@ def _tokens(lines: DataFrame, lower: bool) -> DataFrame:
         "line_id", "arrival_ts", F.posexplode(arr).alias("pos", "word"))
 
 
-def running_word_count_batch(lines: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+def running_word_count_batch(lines: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """Per-token running count of each case-kept word in (arrival_ts, line_id, pos) order."""
-    toks = _tokens(lines, lower=False)
-    out = R.running_totals(toks, ["word"], TOKEN_ORDER, R.time_chunk("arrival_ts", chunk_seconds))
+    toks = R.with_adaptive_chunk(_tokens(lines, lower=False), ["word"], "arrival_ts", target_rows)
+    out = R.running_totals(toks, ["word"], TOKEN_ORDER, F.col("_chunk"))
     return out.select("line_id", F.col("pos").cast("int").alias("pos"), "word", F.col(R.POSITION).alias("total"))
 
 
-def word_count_changelog_rows(lines: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+def word_count_changelog_rows(lines: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog of the per-word count of lower-cased, non-empty tokens."""
-    toks = _tokens(lines, lower=True)
-    chunk = R.time_chunk("arrival_ts", chunk_seconds)
-    seqd = R.running_totals(toks, [], TOKEN_ORDER, chunk).withColumnRenamed(R.POSITION, "seq")
-    counted = R.running_totals(seqd, ["word"], ["seq"], chunk)
+    toks = R.with_adaptive_chunk(_tokens(lines, lower=True), [], "arrival_ts", target_rows)
+    seqd = R.running_totals(toks, [], TOKEN_ORDER, F.col("_chunk")).withColumnRenamed(R.POSITION, "seq")
+    seqd = R.with_adaptive_chunk(seqd, ["word"], "arrival_ts", target_rows)
+    counted = R.running_totals(seqd, ["word"], ["seq"], F.col("_chunk"))
     c = F.col(R.POSITION)
     entries = F.when(c > 1, F.array(F.struct(F.lit(False).alias("is_add"), (c - 1).alias("count")),
                                     F.struct(F.lit(True).alias("is_add"), c.alias("count")))) \
@@ -104,37 +104,37 @@ def word_count_changelog_rows(lines: DataFrame, chunk_seconds: int = 60) -> Data
     return counted.select("seq", "word", F.inline(entries)).select("seq", "is_add", "word", "count")
 
 
-def running_word_count(spark: SparkSession, base_dir: str, chunk_seconds: int = 60) -> DataFrame:
+def running_word_count(spark: SparkSession, base_dir: str, target_rows: int = 1_000_000) -> DataFrame:
     """Running count of each word, one row per token occurrence, over the whole line table."""
-    return running_word_count_batch(read_table(spark, base_dir, "text_lines"), chunk_seconds)
+    return running_word_count_batch(read_table(spark, base_dir, "text_lines"), target_rows)
 
 
-def word_count_changelog(spark: SparkSession, base_dir: str, chunk_seconds: int = 60) -> DataFrame:
+def word_count_changelog(spark: SparkSession, base_dir: str, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog ``(seq, is_add, word, count)`` of the unwindowed lower-case word count."""
-    return word_count_changelog_rows(read_table(spark, base_dir, "text_lines"), chunk_seconds)
+    return word_count_changelog_rows(read_table(spark, base_dir, "text_lines"), target_rows)
 
 
-def _reading_seq(readings: DataFrame, chunk_seconds: int) -> DataFrame:
-    chunk = R.time_chunk("arrival_ts", chunk_seconds)
-    return R.running_totals(readings, [], READING_ORDER, chunk).withColumnRenamed(R.POSITION, "seq")
+def _reading_seq(readings: DataFrame, target_rows: int) -> DataFrame:
+    chunked = R.with_adaptive_chunk(readings, [], "arrival_ts", target_rows)
+    return R.running_totals(chunked, [], READING_ORDER, F.col("_chunk")).withColumnRenamed(R.POSITION, "seq")
 
 
-def mean_changelog_rows(readings: DataFrame, by_sensor: bool, chunk_seconds: int = 60) -> DataFrame:
+def mean_changelog_rows(readings: DataFrame, by_sensor: bool, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog of the running exact mean temperature, globally or per sensor."""
     keys = ["sensor_id"] if by_sensor else []
-    seqd = _reading_seq(readings, chunk_seconds)
-    out = R.mean_changelog(seqd, keys, ["seq"], R.time_chunk("arrival_ts", chunk_seconds), "temperature")
+    seqd = R.with_adaptive_chunk(_reading_seq(readings, target_rows), keys, "arrival_ts", target_rows)
+    out = R.mean_changelog(seqd, keys, ["seq"], F.col("_chunk"), "temperature")
     return out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp"))
 
 
-def global_mean_changelog(spark: SparkSession, base_dir: str, chunk_seconds: int = 60) -> DataFrame:
+def global_mean_changelog(spark: SparkSession, base_dir: str, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog of the running mean temperature over all readings."""
-    return mean_changelog_rows(read_table(spark, base_dir, "readings"), False, chunk_seconds)
+    return mean_changelog_rows(read_table(spark, base_dir, "readings"), False, target_rows)
 
 
-def sensor_mean_changelog(spark: SparkSession, base_dir: str, chunk_seconds: int = 60) -> DataFrame:
+def sensor_mean_changelog(spark: SparkSession, base_dir: str, target_rows: int = 1_000_000) -> DataFrame:
     """Per-sensor retract changelog of the running mean temperature."""
-    return mean_changelog_rows(read_table(spark, base_dir, "readings"), True, chunk_seconds)
+    return mean_changelog_rows(read_table(spark, base_dir, "readings"), True, target_rows)
 
 
 def sensor_latest_documents(spark: SparkSession, base_dir: str) -> DataFrame:

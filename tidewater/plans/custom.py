@@ -84,17 +84,16 @@ def _top_f1(pdf: pd.DataFrame, top: int = 3) -> pd.DataFrame:
                          "group_rows": rows, "group_f2": f2_sum})
 
 
-def group_function_apply(spark: SparkSession, base_dir: str, top: int = 3, slices: int = 64) -> DataFrame:
+def group_function_apply(spark: SparkSession, base_dir: str, top: int = 3) -> DataFrame:
     """Per f0 group of parsed triples: its row count and f2 total, and its ``top`` most
-    frequent f1 values (ties by f1). Runs as a partial step over slices of each group
-    and a final step over the partial results, so a dominant f0 never lands in one call."""
+    frequent f1 values (ties by f1). Runs as a map-side partial step per batch and a
+    final step over the partial summaries, so a dominant f0 never lands in one call."""
     rows = ingest.valid_rows(parsed_tuples(spark, base_dir), ["line_no", "f0", "f1", "f2"])
     return udfs.combine_groups(
         rows.select("line_no", "f0", "f1", F.col("f2").cast("bigint").alias("f2")), ["f0"],
         _f1_counts, "f0 string, f1 string, n bigint, f2 bigint",
         lambda pdf: _top_f1(pdf, top),
-        "f0 string, rank int, f1 string, f1_rows bigint, group_rows bigint, group_f2 bigint",
-        slices=slices, slice_by=F.xxhash64("line_no"))
+        "f0 string, rank int, f1 string, f1_rows bigint, group_rows bigint, group_f2 bigint")
 
 
 def sensor_final_mean(spark: SparkSession, base_dir: str) -> DataFrame:

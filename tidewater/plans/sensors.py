@@ -129,19 +129,21 @@ def sensor_sql_tumble_1s(spark: SparkSession, base_dir: str, view: str = "sensor
     return spark.sql(SPARK_TUMBLE_1S_QUERY.format(view=view))
 
 
-def moving_mean(readings: DataFrame, preceding: int = 2, chunk_seconds: int = 60) -> DataFrame:
+def moving_mean(readings: DataFrame, preceding: int = 2, target_rows: int = 1_000_000) -> DataFrame:
     """Count and exact mean over each reading and its ``preceding`` predecessors per sensor,
-    in (ts, src_partition, src_offset) order; hot sensors stay spread over many tasks."""
+    in (ts, src_partition, src_offset) order; a hot sensor is cut into time chunks of about
+    ``target_rows`` rows so it stays spread over many tasks."""
     timed = _timed(readings).select("sensor_id", "ts", "src_partition", "src_offset", "temperature")
+    timed = R.with_adaptive_chunk(timed, ["sensor_id"], "ts", target_rows)
     out = R.trailing_frame_mean(timed, ["sensor_id"], ["ts", "src_partition", "src_offset"],
-                                R.time_chunk("ts", chunk_seconds), "temperature", preceding)
+                                F.col("_chunk"), "temperature", preceding)
     return out.select("sensor_id", "ts", "src_partition", "src_offset", "cnt",
                       F.col("avg_value").alias("avg_temp"))
 
 
-def sensor_moving_mean_3(spark: SparkSession, base_dir: str, chunk_seconds: int = 60) -> DataFrame:
+def sensor_moving_mean_3(spark: SparkSession, base_dir: str, target_rows: int = 1_000_000) -> DataFrame:
     """Three-row moving count and mean per sensor in event-time order."""
-    return moving_mean(_readings(spark, base_dir), 2, chunk_seconds)
+    return moving_mean(_readings(spark, base_dir), 2, target_rows)
 
 
 def sensor_id_filter(spark: SparkSession, base_dir: str, sensor: str = "sensor_1") -> DataFrame:

@@ -177,38 +177,39 @@ def keyed_word_publish(spark: SparkSession, base_dir: str, out_dir: str | None =
 READING_ORDER = ["arrival_ts", "src_partition", "src_offset"]
 
 
-def _flagged_readings(spark: SparkSession, base_dir: str, delay_ms: int, size: str, chunk_seconds: int) -> DataFrame:
+def _flagged_readings(spark: SparkSession, base_dir: str, delay_ms: int, size: str, target_rows: int) -> DataFrame:
     r = read_table(spark, base_dir, "readings").where(F.col("reading_ms").isNotNull())
-    r = r.withColumn("ts", epoch_to_ts("reading_ms"))
-    wm = late.with_watermark_before(r, "ts", READING_ORDER, R.time_chunk("arrival_ts", chunk_seconds), delay_ms)
+    r = R.with_adaptive_chunk(r.withColumn("ts", epoch_to_ts("reading_ms")), [], "arrival_ts", target_rows, "_arrival")
+    wm = late.with_watermark_before(r, "ts", READING_ORDER, F.col("_arrival"), delay_ms).drop("_arrival")
     return (wm.withColumn("window_late", late.window_is_late("ts", size))
               .withColumn("row_late", late.row_is_late("ts")))
 
 
 def sensor_stream_tumble_late(spark: SparkSession, base_dir: str, delay_ms: int = 1000, size: str = "10 seconds",
-                              chunk_seconds: int = 60) -> DataFrame:
+                              target_rows: int = 1_000_000) -> DataFrame:
     """Per-sensor window statistics of the readings a ``delay_ms`` watermark keeps; rows whose
     window had closed when they arrived are dropped."""
-    kept = _flagged_readings(spark, base_dir, delay_ms, size, chunk_seconds).where(~F.col("window_late"))
+    kept = _flagged_readings(spark, base_dir, delay_ms, size, target_rows).where(~F.col("window_late"))
     s = window_stats(kept, ["sensor_id"], "ts", size, "temperature")
     return s.select("sensor_id", "cnt", F.col("avg_value").alias("avg_temp"), "window_end")
 
 
 def sensor_late_row_count(spark: SparkSession, base_dir: str, delay_ms: int = 1000, size: str = "10 seconds",
-                          chunk_seconds: int = 60) -> DataFrame:
+                          target_rows: int = 1_000_000) -> DataFrame:
     """Per sensor, how many readings the watermark drops from the window statistics as late."""
-    f = _flagged_readings(spark, base_dir, delay_ms, size, chunk_seconds)
+    f = _flagged_readings(spark, base_dir, delay_ms, size, target_rows)
     return f.groupBy("sensor_id").agg(F.count(F.when(F.col("window_late"), 1)).alias("late_rows"))
 
 
 def sensor_stream_moving_mean(spark: SparkSession, base_dir: str, delay_ms: int = 1000,
-                              chunk_seconds: int = 60) -> DataFrame:
+                              target_rows: int = 1_000_000) -> DataFrame:
     """Three-row moving count and mean per sensor over the on-time readings (event time not
     behind the watermark on arrival), in event-time order; one row per on-time reading."""
-    f = _flagged_readings(spark, base_dir, delay_ms, "10 seconds", chunk_seconds).where(~F.col("row_late"))
+    f = _flagged_readings(spark, base_dir, delay_ms, "10 seconds", target_rows).where(~F.col("row_late"))
     on_time = f.select("sensor_id", "ts", "src_partition", "src_offset", "temperature")
+    on_time = R.with_adaptive_chunk(on_time, ["sensor_id"], "ts", target_rows)
     out = R.trailing_frame_mean(on_time, ["sensor_id"], ["ts", "src_partition", "src_offset"],
-                                R.time_chunk("ts", chunk_seconds), "temperature", 2)
+                                F.col("_chunk"), "temperature", 2)
     return out.select("sensor_id", "ts", "src_partition", "src_offset", "cnt", F.col("avg_value").alias("avg_temp"))
 
 

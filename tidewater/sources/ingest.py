@@ -38,9 +38,9 @@ def parse_sensor_messages(df: DataFrame, value: str = "msg_value", keep: tuple[s
     exactly three fields, a non-empty id, a decimal temperature and an integer
     timestamp fitting BIGINT, with no trimming.
     """
-    f = java_split(value, " ")
-    n = F.size(f)
-    skip = F.col(value).isNull() | is_blank(value)
+    split = df.select(*keep, F.col(value).alias("raw_value"), java_split(value, " ").alias("_f"))
+    f, n = F.col("_f"), F.size("_f")
+    skip = F.col("raw_value").isNull() | is_blank("raw_value")
     checks = [
         (n != 3, "field_count"),
         (f[0] == "", "empty_id"),
@@ -49,8 +49,8 @@ def parse_sensor_messages(df: DataFrame, value: str = "msg_value", keep: tuple[s
     ]
     status, reason = _classify(skip, checks)
     three = n == 3
-    return df.select(
-        *keep, F.col(value).alias("raw_value"), status.alias("status"), reason.alias("reason"),
+    return split.select(
+        *keep, "raw_value", status.alias("status"), reason.alias("reason"),
         F.when(three, f[0]).alias("sensor_id"),
         F.when(three, parse_decimal(f[1])).alias("temperature"),
         F.when(three, parse_long(f[2])).alias("reading_ms"))
@@ -58,19 +58,19 @@ def parse_sensor_messages(df: DataFrame, value: str = "msg_value", keep: tuple[s
 
 def parse_tuple_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Parse ``'f0 f1 f2'`` triples; f2 is a 32-bit integer. Empty and all-space lines are skipped."""
-    f = java_split(line, " ")
-    n = F.size(f)
-    skip = F.col(line).isNull() | (n == 0) | (F.col(line) == "")
+    split = df.select(*keep, F.col(line).alias("raw_line"), java_split(line, " ").alias("_f"))
+    f, n = F.col("_f"), F.size("_f")
+    skip = F.col("raw_line").isNull() | (n == 0) | (F.col("raw_line") == "")
     checks = [(n != 3, "field_count"), (parse_int(f[2]).isNull(), "bad_f2")]
     status, reason = _classify(skip, checks)
     three = n == 3
-    return df.select(*keep, F.col(line).alias("raw_line"), status.alias("status"), reason.alias("reason"),
+    return split.select(*keep, "raw_line", status.alias("status"), reason.alias("reason"),
                      F.when(three, f[0]).alias("f0"), F.when(three, f[1]).alias("f1"),
                      F.when(three, parse_int(f[2])).alias("f2"))
 
 
-def _score(field: Column) -> Column:
-    s = strip_white(field)
+def _score(stripped: str) -> Column:
+    s = F.col(stripped)
     return F.when(s.rlike(DECIMAL_TEXT), s.try_cast("float"))
 
 
@@ -81,21 +81,23 @@ def parse_score_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] =
     (no spaces), and the three scores are decimal numbers once surrounding
     white space is removed. Empty lines are skipped.
     """
-    f = java_split(line, "\t")
-    n = F.size(f)
-    skip = F.col(line).isNull() | (F.col(line) == "")
+    split = df.select(*keep, F.col(line).alias("raw_line"), java_split(line, "\t").alias("_f"))
+    split = split.select("*", *[strip_white(F.get("_f", i)).alias(f"_s{i}") for i in (4, 5, 6)])
+    f, n = F.col("_f"), F.size("_f")
+    skip = F.col("raw_line").isNull() | (F.col("raw_line") == "")
     seven = n == 7
     checks = [
         (~seven, "field_count"),
         (~f[1].rlike(INTEGER_TEXT) | parse_int(f[1]).isNull(), "bad_age"),
         (~f[3].rlike(INTEGER_TEXT) | parse_int(f[3]).isNull(), "bad_grade"),
-        (_score(f[4]).isNull() | _score(f[5]).isNull() | _score(f[6]).isNull(), "bad_score"),
+        (_score("_s4").isNull() | _score("_s5").isNull() | _score("_s6").isNull(), "bad_score"),
     ]
     status, reason = _classify(skip, checks)
     record = F.struct(
         parse_int(f[3]).alias("grade"),
-        F.struct(_score(f[4]).alias("chinese"), _score(f[5]).alias("math"), _score(f[6]).alias("english")).alias("scores"))
-    return df.select(*keep, F.col(line).alias("raw_line"), status.alias("status"), reason.alias("reason"),
+        F.struct(_score("_s4").alias("chinese"), _score("_s5").alias("math"),
+                 _score("_s6").alias("english")).alias("scores"))
+    return split.select(*keep, "raw_line", status.alias("status"), reason.alias("reason"),
                      F.when(seven, f[0]).alias("name"), F.when(seven, parse_int(f[1])).alias("age"),
                      F.when(seven, f[2]).alias("gender"), F.when(seven, record).alias("grade_and_scores"))
 

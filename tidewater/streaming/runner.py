@@ -54,14 +54,16 @@ def upsert_batches(stream: DataFrame, out_dir: str, checkpoint: str, mode: str =
                    also: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Commit each micro-batch's rows to ``out_dir/batch=<id>``; idempotent per batch id.
 
-    ``also(batch_df, batch_id)`` may deliver the same rows elsewhere (a topic,
-    a table); it must itself be idempotent on ``batch_id``.
+    ``also(committed_df, batch_id)`` may deliver the same rows elsewhere (a
+    topic, a table); it reads the committed files, so the micro-batch is computed
+    once, and it must itself be idempotent on ``batch_id``.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        path = f"{out_dir}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
         if also is not None:
-            also(batch, batch_id)
+            also(batch.sparkSession.read.parquet(path), batch_id)
 
     w = stream.writeStream.outputMode(mode).foreachBatch(commit)
     q = _start(w, checkpoint, available_now, interval)
