@@ -24,7 +24,7 @@ from tidewater.functions.text import java_split
 from tidewater.functions.timecols import epoch_to_ts
 from tidewater.operators import running as R
 from tidewater.operators.windows import window_stats, windowed_token_count
-from tidewater.session import read_table, run_dir, stream_table
+from tidewater.session import read_table, run_dir, stream_table, use_rocksdb_state
 from tidewater.sinks import topics
 from tidewater.sinks.files import _EXACT_CSV, read_delimited
 from tidewater.sources.files import read_text
@@ -102,6 +102,7 @@ def _line_tokens(lines: DataFrame) -> DataFrame:
 def _windowed_word_counts(spark: SparkSession, base_dir: str, job: str, out_dir: str | None, size: str,
                           slide: str | None, text) -> DataFrame:
     out_dir = out_dir or run_dir(spark, job)
+    use_rocksdb_state(spark)
     toks = _line_tokens(stream_table(spark, base_dir, "text_lines"))
     counts = windowed_token_count(toks, "arrival_ts", size, slide)
     counts = counts.withColumn(text[0], text[1])
@@ -143,6 +144,7 @@ def resumable_sensor_window_job(spark: SparkSession, base_dir: str, out_dir: str
                                 size: str = "10 seconds") -> DataFrame:
     """Continuous per-sensor window statistics, committed per micro-batch, resumable from its checkpoint."""
     out_dir = out_dir or run_dir(spark, "resumable_sensor_window_job")
+    use_rocksdb_state(spark)
     r = stream_table(spark, base_dir, "readings").where(F.col("reading_ms").isNotNull())
     stats = window_stats(r.withColumn("ts", epoch_to_ts("reading_ms")), ["sensor_id"], "ts", size, "temperature")
     stats = stats.select("sensor_id", "cnt", F.col("avg_value").alias("avg_temp"), "window_end")

@@ -26,14 +26,15 @@ def write_lines(df: DataFrame, path: str, mode: str = "errorifexists", files: in
     """Write a one-string-column DataFrame as text lines.
 
     ``mode`` is ``"overwrite"`` or ``"errorifexists"``. ``files`` spreads the
-    rows evenly over exactly that many files (``1`` for a single file); by
+    rows evenly over exactly that many files (``1`` for a single file) with a
+    final exchange, so everything before it keeps its own parallelism; by
     default every partition writes its own file.
     """
     if len(df.columns) != 1:
         raise ValueError("write_lines needs exactly one string column")
     out = df.select(F.col(df.columns[0]).cast("string").alias("value"))
     if files is not None:
-        out = out.repartition(files) if files > 1 else out.coalesce(1)
+        out = out.repartition(files)
     out.write.mode(mode).option("lineSep", "\n").text(path)
     return path
 
@@ -48,7 +49,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
     """Write rows as delimited text with a chosen field separator."""
     out = df
     if files is not None:
-        out = out.repartition(files) if files > 1 else out.coalesce(1)
+        out = out.repartition(files)
     out.write.mode(mode).options(**_EXACT_CSV).option("sep", sep).csv(path)
     return path
 
