@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same, duck
+from oracle_compare import assert_same, duck
 
 from tidewater.plans import changelogs as P
 from tidewater.plans import words as Wp

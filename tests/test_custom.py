@@ -1,7 +1,7 @@
 from collections import Counter
 
 import pytest
-from conftest import assert_same, duck
+from oracle_compare import assert_same, duck
 
 from tidewater.functions.fingerprint import fingerprint
 from tidewater.operators import udfs

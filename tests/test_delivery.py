@@ -1,7 +1,7 @@
 import json
 
 import pytest
-from conftest import assert_same, rows_of
+from oracle_compare import assert_same, rows_of
 
 from tidewater.plans import changelogs as C
 from tidewater.plans import delivery as P
@@ -44,7 +44,7 @@ def test_url_fixture(spark):
 def test_line_documents_round_trip(spark, request, which):
     sf = request.getfixturevalue(which)
     got = P.line_document_index(spark, sf)
-    _, lines = __import__("conftest").duck(sf, "SELECT line_id, line FROM text_lines WHERE line IS NOT NULL")
+    _, lines = __import__("oracle_compare").duck(sf, "SELECT line_id, line FROM text_lines WHERE line IS NOT NULL")
     back = sorted((r.line_id, json.loads(r.doc)["data"]) for r in got.collect())
     assert back == sorted(lines)
     assert all(list(json.loads(r.doc)) == ["data"] for r in got.limit(50).collect())
@@ -53,7 +53,7 @@ def test_line_documents_round_trip(spark, request, which):
 @pytest.mark.parametrize("n", [1, 7, 1000])
 def test_chunked_delivery(spark, sf_odd, n):
     got = P.chunked_line_delivery(spark, sf_odd, n=n)
-    _, rows = __import__("conftest").duck(sf_odd, P.CHUNKED_DELIVERY_ROWS_SQL)
+    _, rows = __import__("oracle_compare").duck(sf_odd, P.CHUNKED_DELIVERY_ROWS_SQL)
     assert rows_of(got.select("line_id", "line")) == sorted((tuple(r) for r in rows), key=repr)
     sizes = [r[1] for r in got.groupBy("chunk_id").count().collect()]
     assert all(1 <= s <= n for s in sizes)

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same
+from oracle_compare import assert_same
 
 from tidewater.operators import folds
 from tidewater.plans import records as P

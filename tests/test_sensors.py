@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same
+from oracle_compare import assert_same
 
 from tidewater.plans import sensors as P
 

@@ -77,3 +77,34 @@ def test_windowed_fold_on_stream_equals_batch(spark, tmp_path):
     exp = sorted(tuple(r) for r in folds.tuple_fold(batch, order, window=F.window("arrival_ts", "5 seconds")).collect())
     assert got == exp
     assert ("hellohello", "flinkjava", 0) in {(r[3], r[4], r[5]) for r in got}
+
+
+def test_running_count_batches_continue_after_restart(spark, tmp_path):
+    from tidewater.streaming.stateful import running_count_batches
+    letters = ["c", "a", "a", "b", "b", "c", "c", "c", "c"]
+    schema = "line_id bigint, word string, arrival_ts timestamp"
+    land = tmp_path / "land"
+
+    def land_part(name, part):
+        df = spark.createDataFrame(part, "line_id bigint, word string").withColumn(
+            "arrival_ts", F.timestamp_seconds("line_id"))
+        df.coalesce(1).write.mode("overwrite").parquet(str(land / name))
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(land))
+        running_count_batches(stream, "word", ["arrival_ts", "line_id"], "arrival_ts", ["line_id", "word"],
+                              str(tmp_path / "out"), str(tmp_path / "ck"), target_rows=2)
+
+    rows = list(enumerate(letters))
+    land_part("p0", rows[:4])
+    run()
+    land_part("p1", rows[4:])
+    run()
+    got = sorted((r.line_id, r.word, r.total) for r in spark.read.parquet(str(tmp_path / "out" / "rows")).collect())
+    assert [t for _, _, t in got] == [1, 1, 2, 1, 2, 2, 3, 4, 5]
+
+
+def test_running_word_count_stream_matches_sql(spark, sf_odd):
+    from oracle_compare import assert_same
+    from tidewater.plans import changelogs
+    assert_same(changelogs.running_word_count_stream(spark, sf_odd), sf_odd, changelogs.RUNNING_WORD_COUNT_SQL)

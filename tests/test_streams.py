@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same, rows_of
+from oracle_compare import assert_same, rows_of
 
 from tidewater.plans import streams as P
 from tidewater.plans.sensors import SENSOR_TUMBLE_STATS_SQL
@@ -29,3 +29,23 @@ def test_rerun_resumes_without_repeats(spark, sf_small, tmp_path):
     assert first == again
     batches = [p.name for p in (tmp_path / "eo" / "committed").iterdir() if p.name.startswith("batch=")]
     assert len(batches) == 1
+
+
+@pytest.mark.parametrize("job,sql", [
+    ("sensor_count_per_id_to_topic", "SENSOR_COUNT_PER_ID_SQL"),
+    ("tuple_window_fold", "TUPLE_WINDOW_FOLD_SQL"),
+    ("score_window_fold_by_english", "SCORE_WINDOW_FOLD_SQL"),
+    ("score_window_join_by_gender", "SCORE_JOIN_BY_GENDER_SQL"),
+])
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_record_streams_match_sql(spark, request, which, job, sql):
+    from tidewater.plans import records
+    sf = request.getfixturevalue(which)
+    assert_same(getattr(P, job)(spark, sf), sf, getattr(records, sql))
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_edit_stream_matches_sql(spark, request, which):
+    from tidewater.plans import edits
+    sf = request.getfixturevalue(which)
+    assert_same(P.edit_bytes_per_user_window(spark, sf), sf, edits.EDIT_BYTES_PER_USER_WINDOW_SQL)

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same, rows_of
+from oracle_compare import assert_same, rows_of
 
 from tidewater.functions.text import java_split
 from tidewater.operators import words as W

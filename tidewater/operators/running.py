@@ -61,13 +61,15 @@ def with_adaptive_chunk(df: DataFrame, keys: Sequence[str], ts: Column | str, ta
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
-                   sums: Mapping[str, Column] | None = None) -> DataFrame:
+                   sums: Mapping[str, Column] | None = None, start: DataFrame | None = None) -> DataFrame:
     """Add ``position`` (1-based row number per key in ``order``) and running sums.
 
     ``sums`` maps an output column to the expression summed from the first row
     of the key up to and including the current row. ``chunk`` must not decrease
     along ``order`` within a key. Rows tied in ``order`` get distinct positions
-    in an arbitrary order among themselves.
+    in an arbitrary order among themselves. ``start`` (keys plus ``start_n``)
+    continues earlier counts: positions begin after ``start_n`` for its keys; it
+    is joined to the small per-chunk table, never to the rows.
     """
     sums = dict(sums or {})
     keys = list(keys)
@@ -89,6 +91,12 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o_n"),
         *[F.sum(f"_t_{name}").over(before).alias(f"_o_{name}") for name in sums])
 
+    if start is not None:
+        if not keys:
+            raise ValueError("start needs key columns")
+        offsets = (offsets.join(start.select(*keys, F.col("start_n").alias("_s_n")), on=keys, how="left")
+                   .withColumn("_o_n", F.col("_o_n") + F.coalesce(F.col("_s_n"), F.lit(0)))
+                   .drop("_s_n"))
     out = local.join(offsets, on=[*keys, "_chunk"], how="inner")
     out = out.withColumn(POSITION, (F.col("_pos") + F.col("_o_n")).cast("bigint"))
     for name in sums:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_split, lower_tokens
 from tidewater.operators import running as R
-from tidewater.session import read_table
+from tidewater.session import read_table, run_dir, stream_table
+from tidewater.streaming.stateful import running_count_batches
 
 _KEPT = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
          "ELSE string_split(rtrim(line, ' '), ' ') END")
@@ -109,6 +110,18 @@ def running_word_count(spark: SparkSession, base_dir: str, target_rows: int = 1_
     return running_word_count_batch(read_table(spark, base_dir, "text_lines"), target_rows)
 
 
+def running_word_count_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                              target_rows: int = 1_000_000) -> DataFrame:
+    """Running count of each word over the line stream, one committed row per token; rerun with
+    the same ``out_dir`` to continue after a stop with the same totals."""
+    out_dir = out_dir or run_dir(spark, "running_word_count")
+    toks = _tokens(stream_table(spark, base_dir, "text_lines"), lower=False)
+    running_count_batches(toks, "word", TOKEN_ORDER, "arrival_ts", ["line_id", "pos", "word"],
+                          out_dir, f"{out_dir}/checkpoint", target_rows=target_rows)
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    return rows.select("line_id", F.col("pos").cast("int").alias("pos"), "word", "total")
+
+
 def word_count_changelog(spark: SparkSession, base_dir: str, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog ``(seq, is_add, word, count)`` of the unwindowed lower-case word count."""
     return word_count_changelog_rows(read_table(spark, base_dir, "text_lines"), target_rows)

@@ -270,7 +270,12 @@ def score_lines_concat_by_english(spark: SparkSession, base_dir: str) -> DataFra
 
 def score_window_join_by_gender(spark: SparkSession, base_dir: str, size: str = "5 seconds") -> DataFrame:
     """Raw lines per gender field and tumbling window, joined by '#' in arrival order."""
-    lines = read_table(spark, base_dir, "score_lines")
+    return join_lines_by_gender(read_table(spark, base_dir, "score_lines"), size)
+
+
+def join_lines_by_gender(lines: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """Raw score lines per third tab field and tumbling window, joined by '#' in
+    (arrival_ts, line_no) order, no trailing separator; batch or stream."""
     f = java_split("line", "\t")
     keyed = lines.where(F.size(f) >= 3).select("line_no", "arrival_ts", "line", f[2].alias("gender"))
     g = keyed.groupBy(F.window("arrival_ts", size).alias("w"), "gender").agg(

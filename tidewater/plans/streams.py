@@ -222,3 +222,70 @@ def stream_text_files(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
     runner.drain(lines, f"{out_dir}/text", f"{out_dir}/checkpoint", fmt="text", options={"lineSep": "\n"})
     return spark.read.option("lineSep", "\n").text(f"{out_dir}/text")
 
+
+
+def _commit_latest(stream: DataFrame, job: str, out_dir: str | None, keys: list[str],
+                   topic_value: str | None = None, topic_key: str | None = None) -> DataFrame:
+    """Run ``stream`` in update mode, commit every batch's changed rows (and, if asked,
+    their topic records), and return the latest committed row per key."""
+    spark = stream.sparkSession
+    out_dir = out_dir or run_dir(spark, job)
+    use_rocksdb_state(spark)
+    deliver = None
+    if topic_value:
+        def deliver(batch: DataFrame, batch_id: int) -> None:
+            recs = topics.topic_records(batch, F.col(topic_value), F.col(topic_key) if topic_key else None)
+            recs.write.mode("overwrite").parquet(f"{out_dir}/topic/batch={batch_id}")
+    runner.upsert_batches(stream, f"{out_dir}/committed", f"{out_dir}/checkpoint", also=deliver)
+    return runner.read_latest(spark, f"{out_dir}/committed", keys)
+
+
+def sensor_count_per_id_to_topic(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid messages per sensor from the topic stream; each changed count is published as an
+    ``id,count`` record; returns the final count per sensor."""
+    from tidewater.sources.ingest import parse_sensor_messages, valid_rows
+    msgs = parse_sensor_messages(stream_table(spark, base_dir, "sensor_messages"))
+    valid = valid_rows(msgs, ["src_partition", "src_offset", "sensor_id", "temperature", "reading_ms"])
+    counts = valid.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = counts.withColumn("value", F.concat_ws(",", "sensor_id", F.col("cnt").cast("string")))
+    return _commit_latest(counts, "sensor_count_per_id_to_topic", out_dir, ["sensor_id"], "value", "sensor_id")
+
+
+def edit_bytes_per_user_window(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                               size: str = "5 seconds") -> DataFrame:
+    """Bytes changed per editor and tumbling event-time window of the edit stream, no row dropped
+    as late; every changed window's ``(user,bytes)`` message is published."""
+    from tidewater.plans.edits import bytes_per_user_window
+    sums = bytes_per_user_window(stream_table(spark, base_dir, "page_edits"), size)
+    return _commit_latest(sums, "edit_bytes_per_user_window", out_dir, ["window_start", "user_name"],
+                          "message", "user_name")
+
+
+def tuple_window_fold(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      size: str = "5 seconds") -> DataFrame:
+    """The triple fold per (window, f0, f2) over the tuple-line stream, no row dropped as late."""
+    from tidewater.operators.folds import tuple_fold
+    from tidewater.sources.ingest import parse_tuple_lines, valid_rows
+    parsed = parse_tuple_lines(stream_table(spark, base_dir, "tuple_lines"), keep=("line_no", "arrival_ts"))
+    rows = valid_rows(parsed, ["line_no", "arrival_ts", "f0", "f1", "f2"])
+    folded = tuple_fold(rows, ["arrival_ts", "line_no"], window=F.window("arrival_ts", size))
+    return _commit_latest(folded, "tuple_window_fold", out_dir, ["window_start", "key_f0", "key_f2"])
+
+
+def score_window_fold_by_english(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                 size: str = "5 seconds") -> DataFrame:
+    """The nested student fold per (window, English score) over the score-line stream."""
+    from tidewater.operators.folds import student_fold
+    from tidewater.sources.ingest import parse_score_lines, valid_rows
+    parsed = parse_score_lines(stream_table(spark, base_dir, "score_lines"), keep=("line_no", "arrival_ts"))
+    rows = valid_rows(parsed, ["line_no", "name", "age", "gender", "grade_and_scores", "arrival_ts"])
+    folded = student_fold(rows, ["arrival_ts", "line_no"], window=F.window("arrival_ts", size))
+    return _commit_latest(folded, "score_window_fold_by_english", out_dir, ["window_start", "key_english"])
+
+
+def score_window_join_by_gender(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                size: str = "5 seconds") -> DataFrame:
+    """Raw score lines joined by '#' per gender field and tumbling window of the line stream."""
+    from tidewater.plans.records import join_lines_by_gender
+    joined = join_lines_by_gender(stream_table(spark, base_dir, "score_lines"), size)
+    return _commit_latest(joined, "score_window_join_by_gender", out_dir, ["window_start", "gender"])
