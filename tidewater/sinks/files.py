@@ -61,9 +61,11 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
 
 
 def declare_csv_table(spark: SparkSession, name: str, schema_ddl: str, path: str, sep: str = ",") -> str:
-    """Declare a CSV-backed table at ``path`` before anything is written to it."""
+    """Declare a CSV-backed table at ``path`` before anything is written to it.
+
+    Fails if a table of that name already exists; nothing existing is replaced.
+    """
     opts = ", ".join(f"'{k}' '{v}'" for k, v in {**_EXACT_CSV_READ, "sep": sep}.items() if k != "lineSep")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING csv OPTIONS ({opts}) LOCATION '{path}'")
     return name
 
