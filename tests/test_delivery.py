@@ -1,5 +1,7 @@
 import json
 
+from pyspark.sql import functions as F
+
 import pytest
 from oracle_compare import assert_same, rows_of
 
@@ -70,3 +72,38 @@ def test_profile_replay_is_idempotent(spark, sf_small, tmp_path):
     first = rows_of(jdbc.read_rows(spark, url, "PROFILES"))
     P.apply_profile_changes(changes.sample(0.3, seed=1), url)
     assert rows_of(jdbc.read_rows(spark, url, "PROFILES")) == first
+
+
+def test_topic_start_positions(spark, sf_small):
+    from tidewater.session import read_table
+    from tidewater.sources.topics import from_positions
+    topic = read_table(spark, sf_small, "sensor_messages")
+    got = from_positions(topic, {0: 5, 1: 100}).collect()
+    assert all(r.src_offset >= {0: 5, 1: 100}.get(r.src_partition, 0) for r in got)
+    assert len(got) == topic.where("(src_partition = 0 AND src_offset >= 5) OR (src_partition = 1 AND src_offset >= 100)"
+                                   " OR src_partition NOT IN (0, 1)").count()
+    ts = topic.agg({"publish_ts": "max"}).first()[0].isoformat()
+    assert from_positions(topic, start_ts=ts).count() >= 1
+
+
+def test_consumer_resumes_after_saved_offsets(spark, sf_small, tmp_path):
+    from tidewater.session import read_table
+    from tidewater.sources.topics import consume_from_saved
+    topic = read_table(spark, sf_small, "sensor_messages")
+    first = topic.where("src_offset < 40")
+    seen = []
+    progress = str(tmp_path / "progress")
+    consume_from_saved(first, progress, lambda df: seen.append(df.count()))
+    assert consume_from_saved(first, progress, lambda df: seen.append(df.count())) == 0
+    consume_from_saved(topic, progress, lambda df: seen.append(df.count()))
+    assert seen[0] == first.count() and seen[1] == 0 and seen[0] + seen[2] == topic.count()
+
+
+def test_landed_topic_shape(spark):
+    from tidewater.sources.topics import landed_topic
+    # Made-up connector rows with binary key and value.
+    rows = spark.createDataFrame([(bytearray(b"k"), bytearray(b"sensor_1 1.0 5"), "t", 2, 7)],
+                                 "key binary, value binary, topic string, partition int, offset long")
+    rows = rows.withColumn("timestamp", F.current_timestamp())
+    got = landed_topic(rows).first()
+    assert (got.src_partition, got.src_offset, got.msg_key, got.msg_value) == (2, 7, "k", "sensor_1 1.0 5")

@@ -49,3 +49,16 @@ def test_edit_stream_matches_sql(spark, request, which):
     from tidewater.plans import edits
     sf = request.getfixturevalue(which)
     assert_same(P.edit_bytes_per_user_window(spark, sf), sf, edits.EDIT_BYTES_PER_USER_WINDOW_SQL)
+
+
+def test_continuous_job_stops_and_resumes(spark, sf_small, tmp_path):
+    out = str(tmp_path / "job")
+    q = P.start_word_count_job(spark, sf_small, out, interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    first = rows_of(P.committed_word_counts(spark, out))
+    q = P.start_word_count_job(spark, sf_small, out, interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    assert rows_of(P.committed_word_counts(spark, out)) == first
+    assert_same(P.committed_word_counts(spark, out), sf_small, P.TUMBLING_WORD_COUNT_SQL)

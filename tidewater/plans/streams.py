@@ -99,9 +99,8 @@ def _line_tokens(lines: DataFrame) -> DataFrame:
         "line_id", "arrival_ts", F.posexplode(java_split("line")).alias("pos", "word"))
 
 
-def _windowed_word_counts(spark: SparkSession, base_dir: str, job: str, out_dir: str | None, size: str,
-                          slide: str | None, text) -> DataFrame:
-    out_dir = out_dir or run_dir(spark, job)
+def _start_windowed_word_counts(spark: SparkSession, base_dir: str, out_dir: str, size: str, slide: str | None,
+                                text, interval: str | None = None):
     use_rocksdb_state(spark)
     toks = _line_tokens(stream_table(spark, base_dir, "text_lines"))
     counts = windowed_token_count(toks, "arrival_ts", size, slide)
@@ -112,11 +111,33 @@ def _windowed_word_counts(spark: SparkSession, base_dir: str, job: str, out_dir:
         recs = topics.topic_records(batch, F.col(text[0]), F.col("word"))
         recs.write.mode("overwrite").parquet(f"{out_dir}/topic/batch={batch_id}")
 
-    runner.upsert_batches(counts, f"{out_dir}/committed", f"{out_dir}/checkpoint", also=deliver)
+    return runner.upsert_batches(counts, f"{out_dir}/committed", f"{out_dir}/checkpoint", also=deliver,
+                                 available_now=interval is None, interval=interval)
+
+
+def _windowed_word_counts(spark: SparkSession, base_dir: str, job: str, out_dir: str | None, size: str,
+                          slide: str | None, text) -> DataFrame:
+    out_dir = out_dir or run_dir(spark, job)
+    _start_windowed_word_counts(spark, base_dir, out_dir, size, slide, text)
     return runner.read_latest(spark, f"{out_dir}/committed", ["window_start", "word"]).select(
         "window_start", "window_end", "word", "count", text[0])
 
 
+def start_word_count_job(spark: SparkSession, base_dir: str, out_dir: str, size: str = "5 seconds",
+                         interval: str = "15 seconds"):
+    """Start the tumbling word count as a long-running job that checkpoints and commits every
+    ``interval``; stop it at any time and start it again with the same ``out_dir`` to resume.
+    ``committed_word_counts`` reads its committed result."""
+    msg = F.concat_ws("-", "word", F.col("count").cast("string"))
+    return _start_windowed_word_counts(spark, base_dir, out_dir, size, None, ("message", msg), interval)
+
+
+def committed_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What a word-count job has committed so far: the latest version of each (window, word)."""
+    return runner.read_latest(spark, f"{out_dir}/committed", ["window_start", "word"]).select(
+        "window_start", "window_end", "word", "count", "message")
+
+
 def tumbling_word_count_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                size: str = "5 seconds") -> DataFrame:
     """Word counts per tumbling arrival-time window from a line stream, as ``word-count`` messages
