@@ -81,3 +81,16 @@ def test_records_formatted(spark, sensors):
     got = [r[0] for r in df.select(F.concat(F.lit("T="), java_text("temperature"), F.lit(","),
                                             java_text("reading_ms"))).collect()]
     assert got == ["T=null,null", "T=85.0,5"]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_sql_window_clause_matches(spark, request, which):
+    from tidewater.session import read_table
+    sf = request.getfixturevalue(which)
+    assert_same(P.moving_mean_sql(spark, read_table(spark, sf, "readings")), sf, P.SENSOR_MOVING_MEAN_3_SQL)
+
+
+def test_positional_keys(spark):
+    from tidewater.operators.folds import positional_keys
+    df = spark.createDataFrame([("a", "b", 1)], "f0 string, f1 string, f2 int")
+    assert positional_keys(df, 0, 2) == ["f0", "f2"]

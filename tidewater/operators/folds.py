@@ -15,6 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def positional_keys(df: DataFrame, *positions: int) -> list[str]:
+    """Column names of zero-based field positions, for grouping by position (``(0, 2)``)."""
+    return [df.columns[i] for i in positions]
+
+
 def ordered_concat(value: str, order: Sequence[str], sep: str = "") -> Column:
     """``listagg(value, sep)`` in the order of ``order`` (all names, ascending)."""
     esc = sep.replace("\\", "\\\\").replace("'", "\\'")

@@ -55,6 +55,19 @@ WINDOW w AS (PARTITION BY sensor_id ORDER BY reading_ms, src_partition, src_offs
              ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
 
+# The three-row moving statistics as SQL text with a named window over a registered view.
+# Each sensor is one window partition here; ``moving_mean`` is the form that splits hot sensors.
+SPARK_MOVING_MEAN_QUERY = """
+SELECT sensor_id, timestamp_millis(reading_ms) AS ts, src_partition, src_offset,
+       count(*) OVER ow AS cnt,
+       try_divide(CAST(SUM(CAST(temperature AS DECIMAL(18,6))) OVER ow AS DOUBLE),
+                  CAST(COUNT(temperature) OVER ow AS DOUBLE)) AS avg_temp
+FROM {view}
+WHERE reading_ms IS NOT NULL
+WINDOW ow AS (PARTITION BY sensor_id ORDER BY reading_ms, src_partition, src_offset
+              ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
 SENSOR_ID_FILTER_SQL = """
 SELECT sensor_id AS id, temperature FROM readings WHERE sensor_id = 'sensor_1'
 """
@@ -146,6 +159,12 @@ def sensor_moving_mean_3(spark: SparkSession, base_dir: str, target_rows: int =
     return moving_mean(_readings(spark, base_dir), 2, target_rows)
 
 
+def moving_mean_sql(spark: SparkSession, readings: DataFrame, view: str = "sensor_readings") -> DataFrame:
+    """The three-row moving statistics written as SQL with a named ``WINDOW`` clause."""
+    readings.createOrReplaceTempView(view)
+    return spark.sql(SPARK_MOVING_MEAN_QUERY.format(view=view))
+
+
 def sensor_id_filter(spark: SparkSession, base_dir: str, sensor: str = "sensor_1") -> DataFrame:
     """id and temperature of one sensor's readings (exact id match)."""
     r = _readings(spark, base_dir)

@@ -77,13 +77,15 @@ def batch_word_count(spark: SparkSession, base_dir: str, out_dir: str | None = N
                      mode: str = "errorifexists") -> DataFrame:
     """Case-kept word count of all lines, written as text lines and as delimited text.
 
-    ``out_dir`` receives ``text/`` with one ``(word,count)`` line per word and
+    ``out_dir`` receives ``text/`` with one ``(word,count)`` line per word (each file
+    sorted by descending count) and
     ``csv/`` with ``word<sep>count`` rows. ``mode`` is ``"overwrite"`` or
     ``"errorifexists"``. Returns the counts, computed once and reused by both writes.
     """
     out_dir = out_dir or run_dir(spark, "batch_word_count")
     counts = cut_lineage(W.word_count(_lines(spark, base_dir)))
-    write_lines(counts.select(F.concat(F.lit("("), "word", F.lit(","), F.col("count").cast("string"), F.lit(")"))),
+    by_count = counts.sortWithinPartitions(F.desc("count"), "word")
+    write_lines(by_count.select(F.concat(F.lit("("), "word", F.lit(","), F.col("count").cast("string"), F.lit(")"))),
                 f"{out_dir}/text", mode=mode)
     write_delimited(counts, f"{out_dir}/csv", sep=sep, mode=mode)
     return counts

@@ -1,0 +1,76 @@
+"""Row-based moving aggregates (OVER windows) on a live stream.
+
+Spark plans window functions only on batch data. ``moving_mean_stream`` keeps,
+per key, the rows the watermark has not yet passed and the last ``preceding``
+emitted values. Whenever the watermark moves, rows at or before it are emitted
+in (event time, tie-break) order, each with the count and exact mean of itself
+and its ``preceding`` predecessors. Rows whose event time is already behind the
+watermark when they arrive are dropped as late. State per key is bounded by the
+watermark delay times the key's arrival rate plus ``preceding`` values.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+_SCALE = Decimal("0.000001")
+
+
+def _exact(v: float | None) -> Decimal | None:
+    return None if v is None or pd.isna(v) else Decimal(repr(float(v))).quantize(_SCALE, ROUND_HALF_UP)
+
+
+def moving_mean_stream(stream: DataFrame, key: str, ts: str, tie_break: Sequence[str], value: str,
+                       preceding: int = 2, delay: str = "1 second") -> DataFrame:
+    """Per-row count and exact mean over each row and its ``preceding`` predecessors per key,
+    in event-time order, on a stream with a ``delay`` watermark; append mode."""
+    tie_break = list(tie_break)
+    fields = {f.name: f.dataType.simpleString() for f in stream.schema.fields}
+    cols = [key, ts, *tie_break, value]
+    out_schema = ", ".join([f"{c} {fields[c]}" for c in [key, ts, *tie_break]] + ["cnt bigint", "avg_value double"])
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pending, tail = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], [])
+        wm = state.getCurrentWatermarkMs()
+        if not state.hasTimedOut:
+            for pdf in batches:
+                for row in pdf[cols].itertuples(index=False):
+                    t_ms = int(pd.Timestamp(row[1]).value // 1_000_000)
+                    if t_ms >= wm:
+                        pending.append([t_ms, [_plain(x) for x in row[2:-1]], _plain(row[-1]), _stamp(row[1])])
+        pending.sort(key=lambda r: (r[0], r[1]))
+        ready = [r for r in pending if r[0] <= wm]
+        pending = [r for r in pending if r[0] > wm]
+        out = []
+        for t_ms, ties, v, stamp in ready:
+            frame = tail[-preceding:] + [v] if preceding else [v]
+            vals = [_exact(x) for x in frame if x is not None]
+            mean = float(sum(vals)) / len(vals) if vals else None
+            out.append([k[0], pd.Timestamp(stamp), *ties, len(frame), mean])
+            tail = (tail + [v])[-preceding:] if preceding else []
+        if pending:
+            state.update((json.dumps(pending), json.dumps(tail)))
+            state.setTimeoutTimestamp(max(pending[0][0], wm + 1))
+        elif tail:
+            state.update((json.dumps([]), json.dumps(tail)))
+        if out:
+            yield pd.DataFrame(out, columns=[key, ts, *tie_break, "cnt", "avg_value"])
+
+    return stream.withWatermark(ts, delay).groupBy(key).applyInPandasWithState(
+        step, out_schema, "pending string, tail string", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _plain(x):
+    if x is None or (isinstance(x, float) and pd.isna(x)):
+        return None
+    return x.item() if hasattr(x, "item") else x
+
+
+def _stamp(x) -> str:
+    return pd.Timestamp(x).isoformat()
