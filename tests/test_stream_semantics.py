@@ -127,3 +127,35 @@ def test_streaming_over_window_fixture(spark, tmp_path):
     got = {(r.src_offset, r.cnt, round(r.avg_value, 4)) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert (1, 1, 30.1) in got and (3, 2, 31.6) in got
     assert not any(off in (5, 6) for off, _, _ in got)
+
+
+def test_stream_changelogs_match_sql(spark, sf_odd):
+    from oracle_compare import assert_same
+    from tidewater.plans import changelogs as C
+    assert_same(C.word_count_changelog_stream(spark, sf_odd), sf_odd, C.WORD_COUNT_CHANGELOG_SQL)
+    assert_same(C.global_mean_changelog_stream(spark, sf_odd), sf_odd, C.GLOBAL_MEAN_CHANGELOG_SQL)
+    assert_same(C.sensor_mean_changelog_stream(spark, sf_odd), sf_odd, C.SENSOR_MEAN_CHANGELOG_SQL)
+
+
+def test_mean_changelog_continues_across_batches(spark, tmp_path):
+    from tidewater.plans import changelogs as C
+    rows = [("sensor_1", 30.1, 1, 0, 1, 1), ("sensor_2", 32.1, 2, 0, 2, 2), ("sensor_1", 33.1, 3, 0, 3, 3),
+            ("sensor_1", None, 4, 0, 4, 4), ("sensor_1", 35.1, 5, 0, 5, 5), ("sensor_2", 32.1, 6, 0, 6, 6)]
+    base = str(tmp_path / "base")
+
+    def land(part):
+        df = spark.createDataFrame(part, "sensor_id string, temperature double, reading_ms bigint, "
+                                         "src_partition int, src_offset bigint, sec bigint")
+        df = df.withColumn("arrival_ts", F.timestamp_seconds("sec")).drop("sec")
+        df.coalesce(1).write.mode("append").parquet(f"{base}/readings.parquet")
+
+    out = str(tmp_path / "out")
+    land(rows[:3])
+    C.sensor_mean_changelog_stream(spark, base, out_dir=out)
+    land(rows[3:])
+    got = sorted((r.sensor_id, r.seq, r.is_add, round(r.avg_temp, 4))
+                 for r in C.sensor_mean_changelog_stream(spark, base, out_dir=out).collect())
+    assert got == [("sensor_1", 1, True, 30.1), ("sensor_1", 3, False, 30.1), ("sensor_1", 3, True, 31.6),
+                   ("sensor_1", 5, False, 31.6), ("sensor_1", 5, True, 32.7667), ("sensor_2", 2, True, 32.1)]
+    batches = sorted(p.name for p in (tmp_path / "out" / "rows").iterdir() if p.name.startswith("batch="))
+    assert batches == ["batch=0", "batch=1"]

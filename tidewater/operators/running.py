@@ -61,15 +61,19 @@ def with_adaptive_chunk(df: DataFrame, keys: Sequence[str], ts: Column | str, ta
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
-                   sums: Mapping[str, Column] | None = None, start: DataFrame | None = None) -> DataFrame:
+                   sums: Mapping[str, Column] | None = None, start: DataFrame | None = None,
+                   start_values: Mapping[str, object] | None = None) -> DataFrame:
     """Add ``position`` (1-based row number per key in ``order``) and running sums.
 
     ``sums`` maps an output column to the expression summed from the first row
     of the key up to and including the current row. ``chunk`` must not decrease
     along ``order`` within a key. Rows tied in ``order`` get distinct positions
-    in an arbitrary order among themselves. ``start`` (keys plus ``start_n``)
-    continues earlier counts: positions begin after ``start_n`` for its keys; it
-    is joined to the small per-chunk table, never to the rows.
+    in an arbitrary order among themselves.
+
+    Earlier totals can be continued: ``start`` (keys, ``start_n`` and
+    ``start_<sum name>`` columns) is joined to the small per-chunk table, never
+    to the rows; ``start_values`` (``n`` and sum names) does the same with
+    constants, for a running total without keys.
     """
     sums = dict(sums or {})
     keys = list(keys)
@@ -93,10 +97,19 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     if start is not None:
         if not keys:
-            raise ValueError("start needs key columns")
-        offsets = (offsets.join(start.select(*keys, F.col("start_n").alias("_s_n")), on=keys, how="left")
-                   .withColumn("_o_n", F.col("_o_n") + F.coalesce(F.col("_s_n"), F.lit(0)))
-                   .drop("_s_n"))
+            raise ValueError("start needs key columns; use start_values without keys")
+        seeded = [c for c in sums if f"start_{c}" in start.columns]
+        seed = start.select(*keys, F.col("start_n").alias("_s_n"), *[F.col(f"start_{c}").alias(f"_s_{c}") for c in seeded])
+        offsets = offsets.join(seed, on=keys, how="left").withColumn(
+            "_o_n", F.col("_o_n") + F.coalesce(F.col("_s_n"), F.lit(0)))
+        for c in seeded:
+            offsets = offsets.withColumn(f"_o_{c}", F.coalesce(F.col(f"_o_{c}"), F.lit(0)) + F.coalesce(F.col(f"_s_{c}"), F.lit(0)))
+        offsets = offsets.drop("_s_n", *[f"_s_{c}" for c in seeded])
+    if start_values:
+        offsets = offsets.withColumn("_o_n", F.col("_o_n") + F.lit(int(start_values.get("n", 0))))
+        for c in sums:
+            if c in start_values and start_values[c] is not None:
+                offsets = offsets.withColumn(f"_o_{c}", F.coalesce(F.col(f"_o_{c}"), F.lit(0)) + F.lit(start_values[c]))
     out = local.join(offsets, on=[*keys, "_chunk"], how="inner")
     out = out.withColumn(POSITION, (F.col("_pos") + F.col("_o_n")).cast("bigint"))
     for name in sums:
@@ -176,10 +189,13 @@ def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
         "_s": F.coalesce(exact_value(value), zero),
         "_c": F.col(value).isNotNull().cast("bigint"),
     })
-    return _mean_changelog_rows(pre, keys, seq, value)
+    return mean_changelog_entries(pre, keys, seq, value)
 
 
-def _mean_changelog_rows(pre: DataFrame, keys: Sequence[str], seq: str, value: str) -> DataFrame:
+def mean_changelog_entries(pre: DataFrame, keys: Sequence[str], seq: str, value: str) -> DataFrame:
+    """Changelog rows from running sums ``_s`` (exact) and ``_c`` (non-null count) that
+    include the current row: an add for the first value, a retraction and an add when
+    the mean moves, nothing otherwise."""
     zero = F.lit(0).cast(f"decimal(18,{MEAN_SCALE})")
     v = exact_value(value)
     s0 = F.col("_s") - F.coalesce(v, zero)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import java_split, lower_tokens
 from tidewater.operators import running as R
 from tidewater.session import read_table, run_dir, stream_table
-from tidewater.streaming.stateful import running_count_batches
+from tidewater.streaming.stateful import running_count_batches, seeded_batches
 
 _KEPT = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
          "ELSE string_split(rtrim(line, ' '), ' ') END")
@@ -165,3 +165,98 @@ def latest_documents(readings: DataFrame) -> DataFrame:
     latest = readings.groupBy("sensor_id").agg(F.max_by("temperature", order).alias("temp"))
     doc = F.to_json(F.struct(F.col("sensor_id").alias("id"), F.col("temp")), {"ignoreNullFields": "false"})
     return latest.select(F.col("sensor_id").alias("id"), "temp", doc.alias("doc"))
+
+
+def _count_changelog_entries(counted: DataFrame) -> DataFrame:
+    c = F.col(R.POSITION)
+    entries = F.when(c > 1, F.array(F.struct(F.lit(False).alias("is_add"), (c - 1).alias("count")),
+                                    F.struct(F.lit(True).alias("is_add"), c.alias("count")))) \
+        .otherwise(F.array(F.struct(F.lit(True).alias("is_add"), c.alias("count"))))
+    return counted.select("seq", "word", F.inline(entries)).select("seq", "is_add", "word", "count")
+
+
+def word_count_changelog_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                target_rows: int = 1_000_000) -> DataFrame:
+    """The word-count retract changelog over the line stream, committed per micro-batch; each
+    batch continues the global position and the per-word counts committed before it."""
+    out_dir = out_dir or run_dir(spark, "word_count_changelog")
+    toks = _tokens(stream_table(spark, base_dir, "text_lines"), lower=True)
+
+    def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
+        words = spark.read.parquet(f"{prev}/words") if prev else None
+        seq0 = spark.read.parquet(f"{prev}/seq").first()["n"] if prev else 0
+        chunked = R.with_adaptive_chunk(batch, [], "arrival_ts", target_rows)
+        seqd = R.running_totals(chunked, [], TOKEN_ORDER, F.col("_chunk"), start_values={"n": seq0})
+        seqd = R.with_adaptive_chunk(seqd.withColumnRenamed(R.POSITION, "seq"), ["word"], "arrival_ts", target_rows)
+        counted = R.running_totals(seqd, ["word"], ["seq"], F.col("_chunk"), start=words)
+        _count_changelog_entries(counted).write.mode("overwrite").parquet(rows)
+        adds = spark.read.parquet(rows).where("is_add")
+        latest = adds.groupBy("word").agg(F.max("count").alias("_b"))
+        merged = (words.join(latest, "word", "full").select("word", F.coalesce("_b", "start_n").alias("start_n"))
+                  if words is not None else latest.select("word", F.col("_b").alias("start_n")))
+        merged.write.mode("overwrite").parquet(f"{seeds}/words")
+        n = adds.agg(F.max("seq")).first()[0]
+        spark.createDataFrame([(int(n if n is not None else seq0),)], "n bigint").write.mode("overwrite").parquet(
+            f"{seeds}/seq")
+
+    seeded_batches(toks, out_dir, f"{out_dir}/checkpoint", step)
+    return spark.read.parquet(f"{out_dir}/rows").select("seq", "is_add", "word", "count")
+
+
+def mean_changelog_stream(spark: SparkSession, base_dir: str, by_sensor: bool, out_dir: str | None = None,
+                          target_rows: int = 1_000_000) -> DataFrame:
+    """The running-mean retract changelog over the reading stream (globally or per sensor),
+    committed per micro-batch and continued from the sums committed before each batch."""
+    keys = ["sensor_id"] if by_sensor else []
+    job = "sensor_mean_changelog" if by_sensor else "global_mean_changelog"
+    out_dir = out_dir or run_dir(spark, job)
+    readings = stream_table(spark, base_dir, "readings").select(*keys, "temperature", *READING_ORDER)
+    zero = F.lit(0).cast("decimal(18,6)")
+    sums = {"_s": F.coalesce(R.exact_value("temperature"), zero), "_c": F.col("temperature").isNotNull().cast("bigint")}
+
+    def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
+        seed = spark.read.parquet(f"{prev}/keys") if prev else None
+        seq0 = spark.read.parquet(f"{prev}/seq").first()["n"] if prev else 0
+        chunked = R.with_adaptive_chunk(batch, [], "arrival_ts", target_rows)
+        seqd = R.running_totals(chunked, [], READING_ORDER, F.col("_chunk"), start_values={"n": seq0})
+        seqd = R.with_adaptive_chunk(seqd.withColumnRenamed(R.POSITION, "seq"), keys, "arrival_ts", target_rows)
+        if keys:
+            pre = R.running_totals(seqd, keys, ["seq"], F.col("_chunk"), sums=sums, start=seed)
+        else:
+            g = seed.first() if seed is not None else None
+            values = {"n": g["start_n"], "_s": g["start__s"], "_c": g["start__c"]} if g else None
+            pre = R.running_totals(seqd, keys, ["seq"], F.col("_chunk"), sums=sums, start_values=values)
+        out = R.mean_changelog_entries(pre, keys, "seq", "temperature")
+        out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp")).write.mode("overwrite").parquet(rows)
+
+        here = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bn"), F.sum(sums["_s"]).alias("_bs"),
+                                        F.sum(sums["_c"]).alias("_bc"))
+        if seed is not None:
+            both = seed.join(here, keys, "full") if keys else seed.unionByName(
+                here.select(F.col("_bn").alias("start_n"), F.col("_bs").alias("start__s"), F.col("_bc").alias("start__c")))
+        else:
+            both = here.select(*keys, F.col("_bn").alias("start_n"), F.col("_bs").alias("start__s"),
+                               F.col("_bc").alias("start__c"))
+        batch_cols = {"n": "_bn", "_s": "_bs", "_c": "_bc"}
+        if keys and seed is not None:
+            merged = both.select(*keys, *[(F.coalesce(F.col(f"start_{c}"), F.lit(0)) + F.coalesce(F.col(b), F.lit(0)))
+                                          .alias(f"start_{c}") for c, b in batch_cols.items()])
+        else:
+            merged = both.groupBy(*keys).agg(*[F.sum(f"start_{c}").alias(f"start_{c}") for c in batch_cols])
+        merged = merged.withColumn("start__s", F.col("start__s").cast("decimal(28,6)"))
+        merged.write.mode("overwrite").parquet(f"{seeds}/keys")
+        n = seq0 + (here.agg(F.sum("_bn")).first()[0] or 0)
+        spark.createDataFrame([(int(n),)], "n bigint").write.mode("overwrite").parquet(f"{seeds}/seq")
+
+    seeded_batches(readings, out_dir, f"{out_dir}/checkpoint", step)
+    return spark.read.parquet(f"{out_dir}/rows").select(*keys, "seq", "is_add", "avg_temp")
+
+
+def global_mean_changelog_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running mean temperature over all readings as a retract changelog, committed per batch."""
+    return mean_changelog_stream(spark, base_dir, False, out_dir)
+
+
+def sensor_mean_changelog_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-sensor running mean temperature as a retract changelog, committed per batch."""
+    return mean_changelog_stream(spark, base_dir, True, out_dir)

@@ -47,20 +47,31 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the landed table ``name`` as a file stream.
 
-    The stream watches ``base_dir`` and picks only files named like the table,
-    so new files landing next to it are streamed too. The schema is taken from
-    the table once, never inferred per file.
+    A table stored as a folder is streamed from that folder, and part files
+    landing in it later become new micro-batches. A table stored as one file is
+    streamed from ``base_dir`` with files named ``<name>*.parquet``, so files
+    landing next to it are streamed too. The schema is taken from the table
+    once, never inferred per file.
     """
     use_utc(spark)
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(base_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)
 
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
