@@ -159,3 +159,28 @@ def test_mean_changelog_continues_across_batches(spark, tmp_path):
                    ("sensor_1", 5, False, 31.6), ("sensor_1", 5, True, 32.7667), ("sensor_2", 2, True, 32.1)]
     batches = sorted(p.name for p in (tmp_path / "out" / "rows").iterdir() if p.name.startswith("batch="))
     assert batches == ["batch=0", "batch=1"]
+
+
+def test_view_filter_on_stream(spark, sf_small, tmp_path):
+    from oracle_compare import assert_same
+    from tidewater.plans import sensors
+    from tidewater.session import stream_table
+    picked = sensors.view_filter(stream_table(spark, sf_small, "readings"), "sensor_1", view="readings_stream")
+    assert picked.isStreaming
+    runner.drain(picked, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert_same(spark.read.parquet(str(tmp_path / "out")), sf_small, sensors.SENSOR_VIEW_FILTER_SQL)
+
+
+def test_latest_documents_stream(spark, sf_odd):
+    from oracle_compare import assert_same
+    from tidewater.plans import changelogs, streams
+    assert_same(streams.sensor_latest_upsert_documents_stream(spark, sf_odd), sf_odd,
+                changelogs.SENSOR_LATEST_DOCUMENTS_SQL)
+
+
+def test_row_separator_round_trip(spark, tmp_path):
+    from tidewater.sinks.files import read_delimited, write_delimited
+    df = spark.createDataFrame([("a b", 1), ("", 2), (None, 3)], "w string, n int")
+    write_delimited(df, str(tmp_path / "c"), sep="#", line_sep=";")
+    back = read_delimited(spark, str(tmp_path / "c"), "w string, n int", sep="#", line_sep=";")
+    assert sorted(back.collect(), key=lambda r: r.n) == sorted(df.collect(), key=lambda r: r.n)

@@ -310,3 +310,22 @@ def score_window_join_by_gender(spark: SparkSession, base_dir: str, out_dir: str
     from tidewater.plans.records import join_lines_by_gender
     joined = join_lines_by_gender(stream_table(spark, base_dir, "score_lines"), size)
     return _commit_latest(joined, "score_window_join_by_gender", out_dir, ["window_start", "gender"])
+
+
+def sensor_latest_upsert_documents_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The per-sensor latest ``(id, temp)`` documents maintained from the reading stream: each
+    micro-batch upserts the documents whose latest reading changed, keyed by id; the index content."""
+    from tidewater.plans.changelogs import latest_documents
+    from tidewater.sinks import documents
+    out_dir = out_dir or run_dir(spark, "sensor_latest_upsert_documents")
+    use_rocksdb_state(spark)
+    latest = latest_documents(stream_table(spark, base_dir, "readings"))
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        documents.write_bulk(documents.bulk_bodies(batch, doc_id="id", keep=("id", "temp")),
+                             f"{out_dir}/index", batch_id)
+
+    q = (latest.writeStream.outputMode("update").foreachBatch(commit)
+         .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
+    runner.await_done(q)
+    return documents.index_content(spark, f"{out_dir}/index").select("id", "temp", "doc")

@@ -45,18 +45,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists",
-                    files: int | None = None) -> str:
-    """Write rows as delimited text with a chosen field separator."""
+                    files: int | None = None, line_sep: str = "\n") -> str:
+    """Write rows as delimited text with chosen field and row separators."""
     out = df
     if files is not None:
         out = out.repartition(files)
-    out.write.mode(mode).options(**_EXACT_CSV).option("sep", sep).csv(path)
+    out.write.mode(mode).options(**_EXACT_CSV).option("sep", sep).option("lineSep", line_sep).csv(path)
     return path
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
+                   line_sep: str = "\n") -> DataFrame:
     """Read delimited text with a declared schema (never inferred); empty fields read as null."""
-    return (spark.read.schema(schema).options(**_EXACT_CSV_READ).option("sep", sep)
+    return (spark.read.schema(schema).options(**_EXACT_CSV_READ).option("sep", sep).option("lineSep", line_sep)
             .option("mode", "PERMISSIVE").csv(path))
 
 
