@@ -62,3 +62,13 @@ def test_continuous_job_stops_and_resumes(spark, sf_small, tmp_path):
     q.stop()
     assert rows_of(P.committed_word_counts(spark, out)) == first
     assert_same(P.committed_word_counts(spark, out), sf_small, P.TUMBLING_WORD_COUNT_SQL)
+
+
+def test_pane_sliding_equals_direct_windows(spark, sf_odd):
+    from tidewater.operators.windows import sliding_token_count, windowed_token_count
+    from tidewater.plans.streams import _line_tokens
+    from tidewater.session import read_table
+    toks = _line_tokens(read_table(spark, sf_odd, "text_lines"))
+    a = rows_of(sliding_token_count(toks, "arrival_ts", "5 seconds", "1 second"))
+    b = rows_of(windowed_token_count(toks, "arrival_ts", "5 seconds", "1 second"))
+    assert a == b

@@ -40,6 +40,56 @@ def windowed_token_count(tokens: DataFrame, ts: str, size: str, slide: str | Non
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 
+_UNIT_SECONDS = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
+
+
+def _seconds(interval: str) -> int | None:
+    """Whole seconds of an interval like ``"5 seconds"``; None for other forms."""
+    parts = interval.split()
+    if len(parts) != 2 or not parts[0].isdigit() or parts[1].lower() not in _UNIT_SECONDS:
+        return None
+    return int(parts[0]) * _UNIT_SECONDS[parts[1].lower()]
+
+
+def pane_compatible(size: str, slide: str) -> bool:
+    """True when ``size`` is a whole number of ``slide`` panes, both in whole seconds."""
+    a, b = _seconds(size), _seconds(slide)
+    return bool(a and b and a % b == 0)
+
+
+def pane_token_count(tokens: DataFrame, ts: str, slide: str, word: str = "word") -> DataFrame:
+    """Occurrences of every token per pane (a tumbling window of the slide length):
+    ``pane_start``, ``word``, ``count``. Works on batch and streaming tokens."""
+    g = tokens.groupBy(F.window(ts, slide).alias("p"), F.col(word).alias("word")).agg(
+        F.count(F.lit(1)).alias("count"))
+    return g.select(F.col("p.start").alias("pane_start"), "word", "count")
+
+
+def panes_to_windows(panes: DataFrame, size: str, slide: str) -> DataFrame:
+    """Sliding-window counts from pane counts: every pane belongs to ``size / slide`` windows.
+
+    The fan-out happens after counting, on one row per (pane, word), instead
+    of on every token.
+    """
+    if not pane_compatible(size, slide):
+        raise ValueError(f"window {size!r} is not a whole number of {slide!r} panes")
+    k = _seconds(size) // _seconds(slide)
+    step = _seconds(slide)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
+                         lambda i: F.timestamp_seconds(F.unix_seconds("pane_start") - i * step))
+    fanned = panes.select(F.explode(starts).alias("window_start"), "word", "count")
+    g = fanned.groupBy("window_start", "word").agg(F.sum("count").alias("count"))
+    return g.select("window_start", F.timestamp_seconds(F.unix_seconds("window_start") + _seconds(size)).alias("window_end"),
+                    "word", "count")
+
+
+def sliding_token_count(tokens: DataFrame, ts: str, size: str, slide: str, word: str = "word") -> DataFrame:
+    """Sliding-window token counts computed through panes (batch)."""
+    if not pane_compatible(size, slide):
+        return windowed_token_count(tokens, ts, size, slide, word)
+    return panes_to_windows(pane_token_count(tokens, ts, slide, word), size, slide)
+
+
 def window_start(ts: Column | str, size: str) -> Column:
     """Start of the tumbling window of ``size`` holding ``ts``."""
     return F.window(ts, size).start

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import java_split
 from tidewater.functions.timecols import epoch_to_ts
 from tidewater.operators import running as R
-from tidewater.operators.windows import window_stats, windowed_token_count
+from tidewater.operators.windows import (pane_compatible, pane_token_count, panes_to_windows, window_stats,
+                                         windowed_token_count)
 from tidewater.session import read_table, run_dir, stream_table, use_rocksdb_state
 from tidewater.sinks import topics
 from tidewater.sinks.files import _EXACT_CSV, read_delimited
@@ -148,9 +149,24 @@ def tumbling_word_count_stream(spark: SparkSession, base_dir: str, out_dir: str
 
 def sliding_word_count_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                               size: str = "5 seconds", slide: str = "1 second") -> DataFrame:
-    """Word counts over sliding windows of a line stream, formatted ``word : count``."""
-    text = F.concat_ws(" : ", "word", F.col("count").cast("string"))
-    return _windowed_word_counts(spark, base_dir, "sliding_word_count_stream", out_dir, size, slide, ("text", text))
+    """Word counts over sliding windows of a line stream, formatted ``word : count``.
+
+    The stream keeps one count per (pane, word), where a pane is one slide
+    long; each micro-batch commits the panes it changed, and the window counts
+    are the committed pane counts summed over the ``size / slide`` panes of
+    each window. State and shuffle hold pane counts, not one row per token and
+    window.
+    """
+    if not pane_compatible(size, slide):
+        text = F.concat_ws(" : ", "word", F.col("count").cast("string"))
+        return _windowed_word_counts(spark, base_dir, "sliding_word_count_stream", out_dir, size, slide, ("text", text))
+    out_dir = out_dir or run_dir(spark, "sliding_word_count_stream")
+    use_rocksdb_state(spark)
+    panes = pane_token_count(_line_tokens(stream_table(spark, base_dir, "text_lines")), "arrival_ts", slide)
+    runner.upsert_batches(panes, f"{out_dir}/committed", f"{out_dir}/checkpoint")
+    committed = runner.read_latest(spark, f"{out_dir}/committed", ["pane_start", "word"])
+    windows = panes_to_windows(committed, size, slide)
+    return windows.withColumn("text", F.concat_ws(" : ", "word", F.col("count").cast("string")))
 
 
 def exactly_once_word_count_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
