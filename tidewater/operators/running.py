@@ -132,7 +132,8 @@ def trailing_frame_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
     The frame is computed by a native window within each (key, chunk), so the
     full rows are shuffled once. Only the first ``preceding`` rows of a chunk can
     reach into earlier chunks; they are completed from the last ``preceding``
-    rows before their chunk, which come from a small per-chunk table. Adds
+    rows before their chunk, which come from a small per-chunk table joined on
+    the partitioning the window already has. Adds
     ``cnt`` (rows in the frame) and ``avg_value`` (exact mean of the frame's
     non-null values, null if none).
     """
@@ -156,23 +157,23 @@ def trailing_frame_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
     carried = F.flatten(F.collect_list("_tail").over(earlier))
     carry = tails.select(*keys, "_chunk", carried.alias("_carry"))
 
-    heads = local.where(F.col("_pos") <= preceding).join(carry, on=[*keys, "_chunk"], how="left")
+    # Every row meets its chunk's carry on the (key, chunk) partitioning the window already has;
+    # only the first ``preceding`` rows of a chunk take anything from it.
+    joined = local.join(carry, on=[*keys, "_chunk"], how="left")
     need = F.lit(preceding) - F.col("_pos") + 1
     have = F.coalesce(F.size("_carry"), F.lit(0))
-    take = F.least(need, have)
+    take = F.when(F.col("_pos") <= preceding, F.least(need, have)).otherwise(F.lit(0))
     extra = F.when(take > 0, F.slice("_carry", have - take + 1, take)).otherwise(
         F.array().cast("array<struct<_pos:int,_v:decimal(18,6)>>"))
-    fixed = heads.select(
+    fixed = joined.select(
         *[c for c in local.columns if c not in ("_lc", "_ls", "_lv")],
         (F.col("_lc") + F.size(extra)).alias("_lc"),
         (F.col("_ls") + F.aggregate(extra, wide, lambda acc, x: (acc + F.coalesce(x["_v"], zero)).cast(
             "decimal(28,6)"))).alias("_ls"),
         (F.col("_lv") + F.size(F.filter(extra, lambda x: x["_v"].isNotNull()))).alias("_lv"))
-    rest = local.where(F.col("_pos") > preceding)
-    both = rest.unionByName(fixed)
-    return (both.withColumn("cnt", F.col("_lc").cast("bigint"))
-                .withColumn("avg_value", F.try_divide(F.col("_ls").cast("double"), F.col("_lv").cast("double")))
-                .drop("_chunk", "_v", "_pos", "_n", "_lc", "_ls", "_lv"))
+    return (fixed.withColumn("cnt", F.col("_lc").cast("bigint"))
+                 .withColumn("avg_value", F.try_divide(F.col("_ls").cast("double"), F.col("_lv").cast("double")))
+                 .drop("_chunk", "_v", "_pos", "_n", "_lc", "_ls", "_lv"))
 
 
 def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
