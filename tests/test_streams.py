@@ -72,3 +72,15 @@ def test_pane_sliding_equals_direct_windows(spark, sf_odd):
     a = rows_of(sliding_token_count(toks, "arrival_ts", "5 seconds", "1 second"))
     b = rows_of(windowed_token_count(toks, "arrival_ts", "5 seconds", "1 second"))
     assert a == b
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_ingest_tumble_upsert_stream(spark, request, which, tmp_path):
+    from tidewater.plans import delivery
+    sf = request.getfixturevalue(which)
+    out = str(tmp_path / "job")
+    assert_same(P.sensor_ingest_tumble_upsert_stream(spark, sf, out_dir=out), sf, delivery.SENSOR_WINDOW_DOCS_SQL)
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    assert quarantined.count() > 0 and set(quarantined.columns) == {"src_partition", "src_offset", "raw_value", "reason"}
+    again = P.sensor_ingest_tumble_upsert_stream(spark, sf, out_dir=out)
+    assert_same(again, sf, delivery.SENSOR_WINDOW_DOCS_SQL)

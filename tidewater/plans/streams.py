@@ -345,3 +345,30 @@ def sensor_latest_upsert_documents_stream(spark: SparkSession, base_dir: str, ou
          .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
     runner.await_done(q)
     return documents.index_content(spark, f"{out_dir}/index").select("id", "temp", "doc")
+
+
+def sensor_ingest_tumble_upsert_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                       size: str = "10 seconds") -> DataFrame:
+    """Raw messages to window statistics in a document index, as two checkpointed streams over
+    the message topic: one quarantines malformed messages batch by batch, the other keeps per
+    (sensor, window) counts and sums in the state store and upserts every changed window's
+    document by ``doc_id``. Rerun with the same ``out_dir`` to resume both."""
+    from tidewater.plans.delivery import window_docs
+    from tidewater.sinks import documents
+    from tidewater.sources.ingest import MALFORMED, parse_sensor_messages, valid_rows
+    out_dir = out_dir or run_dir(spark, "sensor_ingest_tumble_upsert")
+    use_rocksdb_state(spark)
+    parsed = parse_sensor_messages(stream_table(spark, base_dir, "sensor_messages"))
+    bad = parsed.where(F.col("status") == MALFORMED).select("src_partition", "src_offset", "raw_value", "reason")
+    runner.drain(bad, f"{out_dir}/quarantine", f"{out_dir}/checkpoint-quarantine")
+    docs = window_docs(valid_rows(parsed, ["sensor_id", "temperature", "reading_ms"]), size)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        bodies = documents.bulk_bodies(batch, doc_id="doc_id", keep=("sensor_id", "window_end", "cnt", "avg_temp"))
+        documents.write_bulk(bodies, f"{out_dir}/index", batch_id)
+
+    q = (docs.writeStream.outputMode("update").foreachBatch(upsert)
+         .option("checkpointLocation", f"{out_dir}/checkpoint-index").trigger(availableNow=True).start())
+    runner.await_done(q)
+    return documents.index_content(spark, f"{out_dir}/index").select(
+        "doc_id", "sensor_id", "window_end", "cnt", "avg_temp")
