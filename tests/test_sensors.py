@@ -60,6 +60,7 @@ def test_moving_mean_across_chunks(spark, target):
     (P.sensor_final_mean, P.SENSOR_FINAL_MEAN_SQL),
     (P.sensor_id_tokens, P.SENSOR_ID_TOKENS_SQL),
     (P.sensor_id_fingerprint, P.SENSOR_ID_FINGERPRINT_SQL),
+    (P.reading_redelivery_dedup, P.READING_DEDUP_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
 def test_sensor_jobs_match_sql(spark, request, which, job, sql):

@@ -117,6 +117,11 @@ FROM mixed
 """
 
 
+READING_DEDUP_SQL = """
+SELECT DISTINCT sensor_id, temperature, reading_ms, src_partition, src_offset, arrival_ts FROM readings
+"""
+
+
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "readings")
 
@@ -229,3 +234,13 @@ def sensor_id_fingerprint(spark: SparkSession, base_dir: str, factor: int = 3,
 def sensor_id_fingerprint_columns(readings: DataFrame, factor: int = 3) -> DataFrame:
     """The same fingerprint as a DataFrame expression, over distinct ids."""
     return readings.select("sensor_id").distinct().select("sensor_id", fingerprint("sensor_id", factor).alias("fp"))
+
+
+def reading_redelivery_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings with redelivered copies removed: one row per message position
+    (src_partition, src_offset), since a redelivery repeats the message exactly.
+
+    ``dropDuplicates`` on the position is a partial aggregate: each task keeps
+    one row per position before the shuffle.
+    """
+    return _readings(spark, base_dir).dropDuplicates(["src_partition", "src_offset"])
