@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import udfs
 from tidewater.plans.records import parsed_tuples
-from tidewater.session import read_table
+from tidewater.session import read_table, unique_name
 from tidewater.sources import ingest
 
 
@@ -34,12 +34,13 @@ def java_hash_fingerprint(factor: int):
 
 
 def user_scalar_function(spark: SparkSession, base_dir: str, factor: int = 3,
-                         name: str = "user_fingerprint", view: str = "readings_for_udf") -> DataFrame:
+                         name: str = "user_fingerprint", view: str | None = None) -> DataFrame:
     """Apply a user's parameterised Python function in a projection and, by name, from SQL.
 
     Returns every reading's position and id with ``fp`` from the projection and
     ``fp_sql`` from the SQL call; both come from the same vectorised function.
     """
+    view = view or unique_name("readings_for_udf")
     fn = udfs.scalar_function(java_hash_fingerprint(factor), "bigint")
     udfs.register_function(spark, name, fn)
     r = read_table(spark, base_dir, "readings").select("src_partition", "src_offset", "sensor_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.numbers import DECIMAL_TEXT, java_text
 from tidewater.functions.text import java_split, strip_white
 from tidewater.operators import folds
-from tidewater.session import read_table, run_dir
+from tidewater.session import read_table, run_dir, unique_name
 from tidewater.sources import ingest
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------
@@ -192,8 +192,9 @@ def sensor_json_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_table_sql_filter(spark: SparkSession, base_dir: str, sensor: str = "sensor_1",
-                           view: str = "sensor_topic") -> DataFrame:
+                           view: str | None = None) -> DataFrame:
     """One sensor's parsed messages selected with SQL over a typed view, as ``id,temperature,ms`` text."""
+    view = view or unique_name("sensor_topic")
     valid_sensor_messages(spark, base_dir).createOrReplaceTempView(view)
     safe = sensor.replace("'", "''")
     return spark.sql(

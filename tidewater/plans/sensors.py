@@ -17,7 +17,7 @@ from tidewater.functions.text import java_split
 from tidewater.functions.timecols import epoch_to_ts
 from tidewater.operators import running as R
 from tidewater.operators.windows import window_stats
-from tidewater.session import read_table
+from tidewater.session import read_table, unique_name
 
 # Exact mean of non-null temperatures, in DuckDB.
 _MEAN_SQL = "CAST(SUM(CAST(temperature AS DECIMAL(18,6))) AS DOUBLE) / COUNT(temperature)"
@@ -141,8 +141,9 @@ def sensor_tumble_stats(spark: SparkSession, base_dir: str, size: str = "10 seco
     return tumble_stats(_readings(spark, base_dir), size)
 
 
-def sensor_sql_tumble_1s(spark: SparkSession, base_dir: str, view: str = "sensor_readings") -> DataFrame:
+def sensor_sql_tumble_1s(spark: SparkSession, base_dir: str, view: str | None = None) -> DataFrame:
     """The one-second window statistics as SQL text over a registered view."""
+    view = view or unique_name("sensor_readings")
     _readings(spark, base_dir).createOrReplaceTempView(view)
     return spark.sql(SPARK_TUMBLE_1S_QUERY.format(view=view))
 
@@ -164,8 +165,9 @@ def sensor_moving_mean_3(spark: SparkSession, base_dir: str, target_rows: int =
     return moving_mean(_readings(spark, base_dir), 2, target_rows)
 
 
-def moving_mean_sql(spark: SparkSession, readings: DataFrame, view: str = "sensor_readings") -> DataFrame:
+def moving_mean_sql(spark: SparkSession, readings: DataFrame, view: str | None = None) -> DataFrame:
     """The three-row moving statistics written as SQL with a named ``WINDOW`` clause."""
+    view = view or unique_name("sensor_readings")
     readings.createOrReplaceTempView(view)
     return spark.sql(SPARK_MOVING_MEAN_QUERY.format(view=view))
 
@@ -176,8 +178,9 @@ def sensor_id_filter(spark: SparkSession, base_dir: str, sensor: str = "sensor_1
     return r.where(F.col("sensor_id") == sensor).select(F.col("sensor_id").alias("id"), "temperature")
 
 
-def view_filter(df: DataFrame, sensor: str = "sensor_1", view: str = "sensor_readings") -> DataFrame:
+def view_filter(df: DataFrame, sensor: str = "sensor_1", view: str | None = None) -> DataFrame:
     """Register ``df`` (batch or stream) as ``view`` and select one sensor's rows with SQL."""
+    view = view or unique_name("sensor_readings")
     df.createOrReplaceTempView(view)
     safe = sensor.replace("'", "''")
     return df.sparkSession.sql(SPARK_VIEW_FILTER_QUERY.format(view=view, sensor=safe))
@@ -222,8 +225,9 @@ def sensor_id_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_id_fingerprint(spark: SparkSession, base_dir: str, factor: int = 3,
-                          function_name: str = "key_fingerprint", view: str = "sensor_readings") -> DataFrame:
+                          function_name: str = "key_fingerprint", view: str | None = None) -> DataFrame:
     """32-bit fingerprint of every distinct sensor id, through a function registered for SQL."""
+    view = view or unique_name("sensor_readings")
     _readings(spark, base_dir).createOrReplaceTempView(view)
     register_fingerprint(spark, function_name)
     return spark.sql(

@@ -37,6 +37,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidewater/{job}/{uuid.uuid4().hex}"
 
 
+def unique_name(prefix: str) -> str:
+    """A session-unique name for a temporary view or table of one call."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
