@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from oracle_compare import assert_same, duck
 
 from tidewater.plans import changelogs as P
@@ -69,3 +70,35 @@ def test_heavy_hitters_within_bounds(spark, request, which):
             assert w not in got
     for w, est in got.items():
         assert abs(est - counts[w]) <= 0.001 * total
+
+
+@pytest.mark.parametrize("target", [40, 5000])
+def test_chunked_paths_match_sql(spark, sf_odd, target):
+    # Small targets force the chunked forms (a hot key and the global order cut into many chunks).
+    from tidewater.plans import streams
+    assert_same(P.sensor_mean_changelog(spark, sf_odd, target_rows=target), sf_odd, P.SENSOR_MEAN_CHANGELOG_SQL)
+    assert_same(P.word_count_changelog(spark, sf_odd, target_rows=target), sf_odd, P.WORD_COUNT_CHANGELOG_SQL)
+    assert_same(P.running_word_count(spark, sf_odd, target_rows=target), sf_odd, P.RUNNING_WORD_COUNT_SQL)
+    assert_same(streams.sensor_stream_tumble_late(spark, sf_odd, target_rows=target), sf_odd,
+                streams.SENSOR_STREAM_TUMBLE_LATE_SQL)
+    assert_same(streams.sensor_stream_moving_mean(spark, sf_odd, target_rows=target), sf_odd,
+                streams.SENSOR_STREAM_MOVING_MEAN_SQL)
+
+
+def test_chunked_stream_changelogs_match_sql(spark, sf_odd):
+    assert_same(P.word_count_changelog_stream(spark, sf_odd, target_rows=300), sf_odd, P.WORD_COUNT_CHANGELOG_SQL)
+    assert_same(P.mean_changelog_stream(spark, sf_odd, True, target_rows=300), sf_odd, P.SENSOR_MEAN_CHANGELOG_SQL)
+    assert_same(P.mean_changelog_stream(spark, sf_odd, False, target_rows=300), sf_odd, P.GLOBAL_MEAN_CHANGELOG_SQL)
+    assert_same(P.running_word_count_stream(spark, sf_odd, target_rows=300), sf_odd, P.RUNNING_WORD_COUNT_SQL)
+
+
+def test_chunk_plan_decides_by_largest_key(spark):
+    from tidewater.operators import running as R
+    df = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1)], "k string, s long").selectExpr(
+        "k", "timestamp_seconds(s) AS ts")
+    assert not R.chunk_plan(df, ["k"], "ts", 50).chunked
+    plan = R.chunk_plan(df, ["k"], "ts", 10)
+    assert plan.chunked
+    chunked, col = plan.apply(df)
+    per_key = {r.k: r.n for r in chunked.groupBy("k").agg(F.countDistinct("_chunk").alias("n")).collect()}
+    assert per_key["cold"] == 1 and per_key["hot"] >= 5

@@ -87,17 +87,20 @@ def _tokens(lines: DataFrame, lower: bool) -> DataFrame:
 
 def running_word_count_batch(lines: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """Per-token running count of each case-kept word in (arrival_ts, line_id, pos) order."""
-    toks = R.with_adaptive_chunk(_tokens(lines, lower=False), ["word"], "arrival_ts", target_rows)
-    out = R.running_totals(toks, ["word"], TOKEN_ORDER, F.col("_chunk"))
+    toks = _tokens(lines, lower=False)
+    toks, chunk = R.chunk_plan(toks, ["word"], "arrival_ts", target_rows).apply(toks)
+    out = R.running_totals(toks, ["word"], TOKEN_ORDER, chunk)
     return out.select("line_id", F.col("pos").cast("int").alias("pos"), "word", F.col(R.POSITION).alias("total"))
 
 
 def word_count_changelog_rows(lines: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog of the per-word count of lower-cased, non-empty tokens."""
-    toks = R.with_adaptive_chunk(_tokens(lines, lower=True), [], "arrival_ts", target_rows)
-    seqd = R.running_totals(toks, [], TOKEN_ORDER, F.col("_chunk")).withColumnRenamed(R.POSITION, "seq")
-    seqd = R.with_adaptive_chunk(seqd, ["word"], "arrival_ts", target_rows)
-    counted = R.running_totals(seqd, ["word"], ["seq"], F.col("_chunk"))
+    toks = _tokens(lines, lower=True)
+    by_word = R.chunk_plan(toks, ["word"], "arrival_ts", target_rows)
+    toks, chunk = R.chunk_plan(toks, [], "arrival_ts", target_rows).apply(toks)
+    seqd = R.running_totals(toks, [], TOKEN_ORDER, chunk).withColumnRenamed(R.POSITION, "seq")
+    seqd, chunk = by_word.apply(seqd)
+    counted = R.running_totals(seqd, ["word"], ["seq"], chunk)
     c = F.col(R.POSITION)
     entries = F.when(c > 1, F.array(F.struct(F.lit(False).alias("is_add"), (c - 1).alias("count")),
                                     F.struct(F.lit(True).alias("is_add"), c.alias("count")))) \
@@ -127,16 +130,15 @@ def word_count_changelog(spark: SparkSession, base_dir: str, target_rows: int =
     return word_count_changelog_rows(read_table(spark, base_dir, "text_lines"), target_rows)
 
 
-def _reading_seq(readings: DataFrame, target_rows: int) -> DataFrame:
-    chunked = R.with_adaptive_chunk(readings, [], "arrival_ts", target_rows)
-    return R.running_totals(chunked, [], READING_ORDER, F.col("_chunk")).withColumnRenamed(R.POSITION, "seq")
-
-
 def mean_changelog_rows(readings: DataFrame, by_sensor: bool, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog of the running exact mean temperature, globally or per sensor."""
     keys = ["sensor_id"] if by_sensor else []
-    seqd = R.with_adaptive_chunk(_reading_seq(readings, target_rows), keys, "arrival_ts", target_rows)
-    out = R.mean_changelog(seqd, keys, ["seq"], F.col("_chunk"), "temperature")
+    overall = R.chunk_plan(readings, [], "arrival_ts", target_rows)
+    per_key = R.chunk_plan(readings, keys, "arrival_ts", target_rows) if keys else overall
+    chunked, chunk = overall.apply(readings)
+    seqd = R.running_totals(chunked, [], READING_ORDER, chunk).withColumnRenamed(R.POSITION, "seq")
+    seqd, chunk = per_key.apply(seqd)
+    out = R.mean_changelog(seqd, keys, ["seq"], chunk, "temperature")
     return out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp"))
 
 
@@ -185,10 +187,11 @@ def word_count_changelog_stream(spark: SparkSession, base_dir: str, out_dir: str
     def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
         words = spark.read.parquet(f"{prev}/words") if prev else None
         seq0 = spark.read.parquet(f"{prev}/seq").first()["n"] if prev else 0
-        chunked = R.with_adaptive_chunk(batch, [], "arrival_ts", target_rows)
-        seqd = R.running_totals(chunked, [], TOKEN_ORDER, F.col("_chunk"), start_values={"n": seq0})
-        seqd = R.with_adaptive_chunk(seqd.withColumnRenamed(R.POSITION, "seq"), ["word"], "arrival_ts", target_rows)
-        counted = R.running_totals(seqd, ["word"], ["seq"], F.col("_chunk"), start=words)
+        by_word = R.chunk_plan(batch, ["word"], "arrival_ts", target_rows)
+        chunked, chunk = R.chunk_plan(batch, [], "arrival_ts", target_rows).apply(batch)
+        seqd = R.running_totals(chunked, [], TOKEN_ORDER, chunk, start_values={"n": seq0})
+        seqd, chunk = by_word.apply(seqd.withColumnRenamed(R.POSITION, "seq"))
+        counted = R.running_totals(seqd, ["word"], ["seq"], chunk, start=words)
         _count_changelog_entries(counted).write.mode("overwrite").parquet(rows)
         adds = spark.read.parquet(rows).where("is_add")
         latest = adds.groupBy("word").agg(F.max("count").alias("_b"))
@@ -217,15 +220,17 @@ def mean_changelog_stream(spark: SparkSession, base_dir: str, by_sensor: bool, o
     def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
         seed = spark.read.parquet(f"{prev}/keys") if prev else None
         seq0 = spark.read.parquet(f"{prev}/seq").first()["n"] if prev else 0
-        chunked = R.with_adaptive_chunk(batch, [], "arrival_ts", target_rows)
-        seqd = R.running_totals(chunked, [], READING_ORDER, F.col("_chunk"), start_values={"n": seq0})
-        seqd = R.with_adaptive_chunk(seqd.withColumnRenamed(R.POSITION, "seq"), keys, "arrival_ts", target_rows)
+        overall = R.chunk_plan(batch, [], "arrival_ts", target_rows)
+        per_key = R.chunk_plan(batch, keys, "arrival_ts", target_rows) if keys else overall
+        chunked, chunk = overall.apply(batch)
+        seqd = R.running_totals(chunked, [], READING_ORDER, chunk, start_values={"n": seq0})
+        seqd, chunk = per_key.apply(seqd.withColumnRenamed(R.POSITION, "seq"))
         if keys:
-            pre = R.running_totals(seqd, keys, ["seq"], F.col("_chunk"), sums=sums, start=seed)
+            pre = R.running_totals(seqd, keys, ["seq"], chunk, sums=sums, start=seed)
         else:
             g = seed.first() if seed is not None else None
             values = {"n": g["start_n"], "_s": g["start__s"], "_c": g["start__c"]} if g else None
-            pre = R.running_totals(seqd, keys, ["seq"], F.col("_chunk"), sums=sums, start_values=values)
+            pre = R.running_totals(seqd, keys, ["seq"], chunk, sums=sums, start_values=values)
         out = R.mean_changelog_entries(pre, keys, "seq", "temperature")
         out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp")).write.mode("overwrite").parquet(rows)
 

@@ -153,9 +153,9 @@ def moving_mean(readings: DataFrame, preceding: int = 2, target_rows: int = 1_00
     in (ts, src_partition, src_offset) order; a hot sensor is cut into time chunks of about
     ``target_rows`` rows so it stays spread over many tasks."""
     timed = _timed(readings).select("sensor_id", "ts", "src_partition", "src_offset", "temperature")
-    timed = R.with_adaptive_chunk(timed, ["sensor_id"], "ts", target_rows)
+    timed, chunk = R.chunk_plan(timed, ["sensor_id"], "ts", target_rows).apply(timed)
     out = R.trailing_frame_mean(timed, ["sensor_id"], ["ts", "src_partition", "src_offset"],
-                                F.col("_chunk"), "temperature", preceding)
+                                chunk, "temperature", preceding)
     return out.select("sensor_id", "ts", "src_partition", "src_offset", "cnt",
                       F.col("avg_value").alias("avg_temp"))
 
