@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import MEAN_SCALE
+from tidewater.session import cut_lineage
 
 POSITION = "position"
 
@@ -77,21 +78,20 @@ class ChunkPlan:
 
 
 def chunk_plan(df: DataFrame, keys: Sequence[str], ts: str, target_rows: int = 1_000_000) -> ChunkPlan:
-    """Measure the largest key of ``df`` and decide the chunking.
+    """Measure per-key row counts and time ranges of ``df`` and decide the chunking.
 
-    One aggregate job reads the largest per-key row count. Only when a key is
-    above ``target_rows`` is the per-key table of counts and time ranges (one
-    row per key) planned, to be joined where the plan is applied; without keys
-    the three numbers are read on the driver.
+    One pass builds the per-key table (one row per key) and writes it to the
+    shared checkpoint folder; its largest count decides the plan, and applying
+    the plan joins the written table instead of scanning the input again.
+    Without keys the three numbers are read on the driver.
     """
     keys = tuple(keys)
     t = F.unix_micros(F.col(ts))
     cols = [F.count(F.lit(1)).alias("_cn"), F.min(t).alias("_lo"), F.max(t).alias("_hi")]
     if keys:
-        largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cn")).agg(F.max("_cn")).first()[0] or 0
-        if largest <= target_rows:
-            return ChunkPlan(keys, ts, target_rows)
-        return ChunkPlan(keys, ts, target_rows, stats=df.groupBy(*keys).agg(*cols))
+        stats = cut_lineage(df.groupBy(*keys).agg(*cols), "chunk_stats")
+        largest = stats.agg(F.max("_cn")).first()[0] or 0
+        return ChunkPlan(keys, ts, target_rows, stats=stats if largest > target_rows else None)
     row = df.agg(*cols).first()
     if (row["_cn"] or 0) <= target_rows:
         return ChunkPlan(keys, ts, target_rows)

@@ -90,8 +90,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_STATE)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so a lost executor re-reads it
-    instead of recomputing the whole lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "materialised") -> DataFrame:
+    """Write ``df`` once as a table in a new folder of the shared checkpoint folder and read it
+    back, so later use (and a lost executor) re-reads it instead of recomputing its lineage."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
