@@ -27,7 +27,7 @@ from tidewater.operators.windows import (pane_compatible, pane_token_count, pane
                                          windowed_token_count)
 from tidewater.session import read_table, run_dir, stream_table, use_rocksdb_state
 from tidewater.sinks import topics
-from tidewater.sinks.files import _EXACT_CSV, read_delimited
+from tidewater.sinks.files import EXACT_CSV_WRITE, read_delimited
 from tidewater.sources.files import read_text
 from tidewater.streaming import late, runner
 
@@ -194,7 +194,7 @@ def word_pairs_to_csv_stream(spark: SparkSession, base_dir: str, sep: str = ",",
     out_dir = out_dir or run_dir(spark, "word_pairs_to_csv_stream")
     pairs = _line_tokens(stream_table(spark, base_dir, "text_lines")).select(
         "word", F.lit(1).cast("int").alias("one"))
-    runner.drain(pairs, f"{out_dir}/csv", f"{out_dir}/checkpoint", fmt="csv", options={**_EXACT_CSV, "sep": sep})
+    runner.drain(pairs, f"{out_dir}/csv", f"{out_dir}/checkpoint", fmt="csv", options={**EXACT_CSV_WRITE, "sep": sep})
     return read_delimited(spark, f"{out_dir}/csv", "word string, one int", sep)
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_EXACT_CSV = {
+EXACT_CSV_WRITE = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
     "header": "false",
 }
 # On read, only an unquoted empty field is null; a quoted empty field stays "".
-_EXACT_CSV_READ = {**_EXACT_CSV, "nullValue": "\u0000"}
+EXACT_CSV_READ = {**EXACT_CSV_WRITE, "nullValue": "\u0000"}
 
 
 def write_lines(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> str:
@@ -50,14 +50,14 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
     out = df
     if files is not None:
         out = out.repartition(files)
-    out.write.mode(mode).options(**_EXACT_CSV).option("sep", sep).option("lineSep", line_sep).csv(path)
+    out.write.mode(mode).options(**EXACT_CSV_WRITE).option("sep", sep).option("lineSep", line_sep).csv(path)
     return path
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
                    line_sep: str = "\n") -> DataFrame:
     """Read delimited text with a declared schema (never inferred); empty fields read as null."""
-    return (spark.read.schema(schema).options(**_EXACT_CSV_READ).option("sep", sep).option("lineSep", line_sep)
+    return (spark.read.schema(schema).options(**EXACT_CSV_READ).option("sep", sep).option("lineSep", line_sep)
             .option("mode", "PERMISSIVE").csv(path))
 
 
@@ -66,7 +66,7 @@ def declare_csv_table(spark: SparkSession, name: str, schema_ddl: str, path: str
 
     Fails if a table of that name already exists; nothing existing is replaced.
     """
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in {**_EXACT_CSV_READ, "sep": sep}.items() if k != "lineSep")
+    opts = ", ".join(f"'{k}' '{v}'" for k, v in {**EXACT_CSV_READ, "sep": sep}.items() if k != "lineSep")
     spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING csv OPTIONS ({opts}) LOCATION '{path}'")
     return name
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.sinks.files import _EXACT_CSV_READ
+from tidewater.sinks.files import EXACT_CSV_READ
 
 SENSOR_FILE_SCHEMA = "id STRING, temperature DOUBLE, timestamp BIGINT"
 
@@ -26,5 +26,5 @@ def read_sensor_files(spark: SparkSession, path: str, sep: str = ",", streaming:
     Empty fields read as null; ids keep their spaces and case.
     """
     reader = spark.readStream if streaming else spark.read
-    return (reader.schema(schema).options(**_EXACT_CSV_READ).option("sep", sep)
+    return (reader.schema(schema).options(**EXACT_CSV_READ).option("sep", sep)
             .option("mode", "PERMISSIVE").csv(path))
