@@ -84,3 +84,13 @@ def test_ingest_tumble_upsert_stream(spark, request, which, tmp_path):
     assert quarantined.count() > 0 and set(quarantined.columns) == {"src_partition", "src_offset", "raw_value", "reason"}
     again = P.sensor_ingest_tumble_upsert_stream(spark, sf, out_dir=out)
     assert_same(again, sf, delivery.SENSOR_WINDOW_DOCS_SQL)
+
+
+def test_keyed_publish_routes_equal_keys_together(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+    out = str(tmp_path / "pub")
+    P.keyed_word_publish(spark, sf_small, out_dir=out, writers=4)
+    files_per_key = (spark.read.parquet(f"{out}/topic").select("key", F.input_file_name().alias("f"))
+                     .groupBy("key").agg(F.countDistinct("f").alias("n")))
+    assert files_per_key.where("n > 1").count() == 0
+    assert files_per_key.count() > 100
