@@ -2,9 +2,10 @@
 
 A running total per key in a given order is usually written as a window
 partitioned by the key. That sends every row of a key to one task, which does
-not survive a key holding a third of all rows. Here the ordered rows of each
-key are cut into chunks (a deterministic, order-monotone column such as a time
-bucket):
+not survive a key holding a third of all rows. ``chunk_plan`` first measures
+the keys. When one holds more rows than a target, the ordered rows of every key
+are cut into time chunks sized from the key's own count (a deterministic,
+order-monotone column):
 
 1. every (key, chunk) is numbered and summed by its own window task;
 2. per-(key, chunk) totals, one row each, are turned into prefix offsets;
@@ -31,12 +32,6 @@ from tidewater.session import cut_lineage
 POSITION = "position"
 
 
-def time_chunk(ts: Column | str, seconds: int = 60) -> Column:
-    """Chunk number of a timestamp: whole ``seconds``-long buckets since the epoch."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("bigint")
-
-
 @dataclass(frozen=True)
 class ChunkPlan:
     """How to cut each key's rows into time chunks, measured once on the input.
