@@ -184,3 +184,19 @@ def test_row_separator_round_trip(spark, tmp_path):
     write_delimited(df, str(tmp_path / "c"), sep="#", line_sep=";")
     back = read_delimited(spark, str(tmp_path / "c"), "w string, n int", sep="#", line_sep=";")
     assert sorted(back.collect(), key=lambda r: r.n) == sorted(df.collect(), key=lambda r: r.n)
+
+
+def test_live_late_counts_follow_batch_watermark(spark, tmp_path):
+    from tidewater.streaming.late import committed_late_counts, late_counts_stream
+    rows = [("sensor_1", 30.1, 1905884465030), ("sensor_2", 32.1, 1905884466030),
+            ("sensor_1", 33.1, 1905884468030), ("sensor_3", 31.1, 1905884469030),
+            ("sensor_1", 35.1, 1905884461030), ("sensor_4", 36.1, 1905884455030)]
+    land = str(tmp_path / "land")
+    _land_one_file_per_batch(spark, rows, SENSOR_SCHEMA, land)
+    stream = (spark.readStream.schema(SENSOR_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(land))
+    timed = stream.withColumn("ts", epoch_to_ts("reading_ms"))
+    late_counts_stream(timed, "sensor_id", "ts", "10 seconds", 1000, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = {r.sensor_id: (r.late_rows, r.rows) for r in committed_late_counts(spark, str(tmp_path / "out"),
+                                                                              "sensor_id").collect()}
+    assert got == {"sensor_1": (0, 3), "sensor_2": (0, 1), "sensor_3": (0, 1), "sensor_4": (1, 1)}

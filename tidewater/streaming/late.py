@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def with_watermark_before(df: DataFrame, ts: str, order: Sequence[str], chunk: Column | None,
@@ -52,3 +53,44 @@ def window_is_late(ts: str, size: str, watermark: str = "watermark") -> Column:
 def row_is_late(ts: str, watermark: str = "watermark") -> Column:
     """True where the row's own event time was behind the watermark when it arrived."""
     return F.coalesce(F.col(ts) < F.col(watermark), F.lit(False))
+
+
+def late_counts_stream(stream: DataFrame, key: str, ts: str, size: str, delay_ms: int, out_dir: str,
+                       checkpoint: str) -> StreamingQuery:
+    """Count, per key, rows that arrive after their window has closed, on a live stream.
+
+    The watermark advances per micro-batch as Spark's does: a batch is judged
+    against the maximum event time of all earlier batches less ``delay_ms``, and
+    a row is late when its tumbling window of ``size`` ends at or before it.
+    Every batch commits the cumulative ``late_rows`` and ``rows`` per key;
+    ``committed_late_counts`` reads the latest.
+    """
+    from tidewater.streaming.stateful import seeded_batches
+
+    def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
+        spark = batch.sparkSession
+        wm = spark.read.parquet(f"{prev}/watermark").first()["wm_us"] if prev else None
+        late = (F.window(ts, size).end <= F.timestamp_micros(F.lit(wm))) if wm is not None else F.lit(False)
+        here = batch.groupBy(key).agg(F.count(F.when(late, 1)).alias("_late"), F.count(F.lit(1)).alias("_rows"))
+        if prev:
+            old = spark.read.parquet(f"{prev}/counts")
+            merged = old.join(here, key, "full").select(
+                key, (F.coalesce("late_rows", F.lit(0)) + F.coalesce("_late", F.lit(0))).alias("late_rows"),
+                (F.coalesce("rows", F.lit(0)) + F.coalesce("_rows", F.lit(0))).alias("rows"))
+        else:
+            merged = here.select(key, F.col("_late").alias("late_rows"), F.col("_rows").alias("rows"))
+        merged.write.mode("overwrite").parquet(f"{seeds}/counts")
+        spark.read.parquet(f"{seeds}/counts").write.mode("overwrite").parquet(rows)
+        top = batch.agg(F.max(F.unix_micros(F.col(ts)))).first()[0]
+        marks = [m for m in (wm, None if top is None else top - delay_ms * 1000) if m is not None]
+        spark.createDataFrame([(max(marks) if marks else None,)], "wm_us bigint").write.mode("overwrite").parquet(
+            f"{seeds}/watermark")
+
+    return seeded_batches(stream, out_dir, checkpoint, step)
+
+
+def committed_late_counts(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
+    """The latest committed cumulative late and total row counts per key."""
+    from tidewater.streaming.runner import read_latest
+
+    return read_latest(spark, f"{out_dir}/rows", [key])
