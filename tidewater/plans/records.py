@@ -15,6 +15,7 @@ from tidewater.functions.numbers import DECIMAL_TEXT, java_text
 from tidewater.functions.text import java_split, strip_white
 from tidewater.operators import folds
 from tidewater.session import read_table, run_dir, unique_name
+from tidewater.sinks.topics import land_records
 from tidewater.sources import ingest
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------
@@ -184,22 +185,26 @@ def sensor_line_ingest(spark: SparkSession, base_dir: str, quarantine_dir: str |
     return ingest.valid_rows(parsed, SENSOR_COLUMNS)
 
 
-def sensor_json_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyed JSON records ``{"id", "temperature", "timestamp"}`` for an output topic."""
+def sensor_json_publish(spark: SparkSession, base_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """Keyed JSON records ``{"id", "temperature", "timestamp"}`` published to an output topic;
+    returns the published records."""
     v = valid_sensor_messages(spark, base_dir)
     value = F.to_json(F.struct(F.col("sensor_id").alias("id"), "temperature", F.col("reading_ms").alias("timestamp")))
-    return v.select("src_partition", "src_offset", F.col("sensor_id").alias("key"), value.alias("value"))
+    records = v.select("src_partition", "src_offset", F.col("sensor_id").alias("key"), value.alias("value"))
+    return land_records(records, topic_dir or run_dir(spark, "sensor_json_publish"))
 
 
 def topic_table_sql_filter(spark: SparkSession, base_dir: str, sensor: str = "sensor_1",
-                           view: str | None = None) -> DataFrame:
-    """One sensor's parsed messages selected with SQL over a typed view, as ``id,temperature,ms`` text."""
+                           view: str | None = None, topic_dir: str | None = None) -> DataFrame:
+    """One sensor's parsed messages selected with SQL over a typed view of the input topic and
+    published as ``id,temperature,ms`` text to a different output topic; returns what was published."""
     view = view or unique_name("sensor_topic")
     valid_sensor_messages(spark, base_dir).createOrReplaceTempView(view)
     safe = sensor.replace("'", "''")
-    return spark.sql(
+    picked = spark.sql(
         f"SELECT src_partition, src_offset, concat_ws(',', sensor_id, CAST(temperature AS STRING), "
         f"CAST(reading_ms AS STRING)) AS value FROM {view} WHERE sensor_id = '{safe}'")
+    return land_records(picked, topic_dir or run_dir(spark, "topic_table_sql_filter"))
 
 
 def sensor_count_per_id(spark: SparkSession, base_dir: str) -> DataFrame:

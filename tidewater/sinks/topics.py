@@ -38,3 +38,10 @@ def publish_stream(records: DataFrame, servers: str, topic: str, checkpoint: str
             .option("kafka.bootstrap.servers", servers).option("topic", topic)
             .option("checkpointLocation", checkpoint).outputMode(output_mode)
             .trigger(processingTime=trigger).start())
+
+
+def land_records(records: DataFrame, folder: str) -> DataFrame:
+    """Publish records to a landed output topic: a folder of Parquet files replayable as a
+    topic (key, value and any position columns), written once; returns what was published."""
+    records.write.mode("errorifexists").parquet(folder)
+    return records.sparkSession.read.parquet(folder)
