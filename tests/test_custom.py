@@ -95,3 +95,25 @@ def test_split_udtf_matches_native(spark):
     native = sorted(tuple(r) for r in df.select("s", F.explode(java_split("s", "_")).alias("word"))
                     .select("s", "word", F.length("word").alias("wlen")).collect())
     assert got == native
+
+
+def test_hot_group_is_summarised_per_task(spark):
+    import pandas as pd
+    # One dominant group spread over eight partitions, plus a cold one.
+    df = spark.range(0, 8000, numPartitions=8).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN 'cold' ELSE 'hot' END AS k", "id % 7 AS v")
+
+    def partial(pdf: pd.DataFrame) -> pd.DataFrame:
+        g = pdf.groupby("k").agg(n=("v", "size"), s=("v", "sum")).reset_index()
+        g["parts"] = 1
+        return g
+
+    def final(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [int(pdf["n"].sum())], "s": [int(pdf["s"].sum())],
+                             "parts": [int(pdf["parts"].sum())]})
+
+    got = {r.k: r for r in udfs.combine_groups(df, ["k"], partial, "k string, n long, s long, parts long",
+                                               final, "k string, n long, s long, parts long").collect()}
+    assert got["hot"].n == 7920 and got["cold"].n == 80
+    assert got["hot"].s == sum(i % 7 for i in range(8000) if i % 100)
+    assert got["hot"].parts >= 8
