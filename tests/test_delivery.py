@@ -107,3 +107,16 @@ def test_landed_topic_shape(spark):
     rows = rows.withColumn("timestamp", F.current_timestamp())
     got = landed_topic(rows).first()
     assert (got.src_partition, got.src_offset, got.msg_key, got.msg_value) == (2, 7, "k", "sensor_1 1.0 5")
+
+
+def test_chunk_ids_repeat_on_redelivery(spark, tmp_path):
+    from tidewater.sinks.chunked import deliver_in_chunks
+    sent = []
+    df = spark.range(0, 2500, numPartitions=3).selectExpr("id AS line_id", "CAST(id AS STRING) AS line")
+    first = sorted(tuple(r) for r in deliver_in_chunks(df, lambda cid, t: sent.append(cid), 400).collect())
+    again = sorted(tuple(r) for r in deliver_in_chunks(df, lambda cid, t: sent.append(cid), 400).collect())
+    assert first == again
+    sizes = {}
+    for chunk_id, _, _ in first:
+        sizes[chunk_id] = sizes.get(chunk_id, 0) + 1
+    assert all(1 <= n <= 400 for n in sizes.values()) and sum(sizes.values()) == 2500
