@@ -60,7 +60,7 @@ def _questions(shards: int):
         counted = np.repeat(docs["counted"].to_numpy(bool), np.diff(np.r_[starts, len(one)]))
         keys, place = np.unique(np.r_[one, two], return_inverse=True)
         n = np.bincount(place, np.r_[counted, counted], len(keys)).astype("<u4")
-        cuts = np.searchsorted(keys, np.arange(shards, dtype=np.uint64) * np.uint64(2 ** 64 // shards))
+        cuts = np.searchsorted(keys, np.array([s * 2 ** 64 // shards for s in range(shards)], np.uint64))
         spans = [(s, a, b) for s, (a, b) in enumerate(zip(cuts, np.r_[cuts[1:], len(keys)], strict=True)) if b > a]
         return pd.DataFrame({"block": block[0], "shard": [s for s, _, _ in spans], "weighed": bool(docs["weighed"].iloc[0]),
                              "keys": [_pack(keys[a:b]) for _, a, b in spans], "n": [n[a:b].tobytes() for _, a, b in spans]})
