@@ -95,3 +95,10 @@ def test_positional_keys(spark):
     from tidewater.operators.folds import positional_keys
     df = spark.createDataFrame([("a", "b", 1)], "f0 string, f1 string, f2 int")
     assert positional_keys(df, 0, 2) == ["f0", "f2"]
+
+
+def test_means_hold_for_very_small_and_very_large_values(spark):
+    from tidewater.functions.numbers import exact_mean
+    for value in (2e-7, 1e15, 30.1):
+        got = spark.createDataFrame([(value,), (value,), (None,)], "v double").agg(exact_mean("v")).first()[0]
+        assert got == pytest.approx(value, rel=1e-12)

@@ -92,7 +92,7 @@ def test_running_count_batches_continue_after_restart(spark, tmp_path):
 
     def run():
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(land))
-        running_count_batches(stream, "word", ["arrival_ts", "line_id"], "arrival_ts", ["line_id", "word"],
+        running_count_batches(stream, "word", ["arrival_ts", "line_id"], ["line_id", "word"],
                               str(tmp_path / "out"), str(tmp_path / "ck"), target_rows=2)
 
     rows = list(enumerate(letters))

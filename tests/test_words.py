@@ -1,5 +1,6 @@
 import pytest
 from oracle_compare import assert_same, rows_of
+from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_split
 from tidewater.operators import words as W
@@ -72,3 +73,10 @@ def test_top_k_ties_by_code_point(spark):
     got = [(r.rank, r.word, r["count"]) for r in W.top_k(W.word_count(df), 3).collect()]
     assert got == [(1, "B", 1), (2, "a", 1), (3, "b", 1)]
     assert W.top_k(W.word_count(df), 10).count() == 4
+
+
+def test_long_runs_of_spaces_split_in_linear_time(spark):
+    from tidewater.functions.text import java_split, strip_white
+    text = "a" + " " * 100_000 + "b  "
+    row = spark.createDataFrame([(text,)], "t string").select(F.size(java_split("t")).alias("n"), F.length(strip_white("t")).alias("m")).first()
+    assert (row.n, row.m) == (100_001, 100_002)

@@ -37,22 +37,25 @@ def parse_decimal(col: Column | str, to: str = "double") -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(to))
 
 
-# Means are summed exactly in decimal so the result does not depend on how rows
-# are spread over partitions or on the order partial sums are merged.
+# Sums are exact in decimal to this many places, so the result does not depend on how
+# rows are spread over partitions or on the order partial sums are merged.
 MEAN_SCALE = 6
 
 
-def exact_mean(col: Column | str) -> Column:
-    """Mean of the non-null values, summed exactly; null when there are none."""
+def exact_sum(col: Column | str) -> Column:
+    """Sum of non-null values as a double, for every double.
+
+    Values are summed in decimal. What a decimal of six places leaves over, all of
+    a very large value and the end of a very small one, is summed beside it.
+    """
     c = _c(col)
-    total = F.sum(c.cast(f"decimal(18,{MEAN_SCALE})"))
-    return F.try_divide(total.cast("double"), F.count(c).cast("double"))
+    part = F.coalesce(c.try_cast(f"decimal(18,{MEAN_SCALE})"), F.when(c.isNotNull(), F.lit(0).cast(f"decimal(18,{MEAN_SCALE})")))
+    return F.sum(part).cast("double") + F.sum(c - part.cast("double"))
 
 
-def exact_sum(col: Column | str) -> Column:
-    """Sum of non-null values computed in decimal, returned as double."""
-    c = _c(col)
-    return F.sum(c.cast(f"decimal(18,{MEAN_SCALE})")).cast("double")
+def exact_mean(col: Column | str) -> Column:
+    """Mean of the non-null values from their ``exact_sum``; null when there are none."""
+    return F.try_divide(exact_sum(col), F.count(_c(col)).cast("double"))
 
 
 def java_text(col: Column | str) -> Column:

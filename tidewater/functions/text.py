@@ -27,9 +27,11 @@ def java_split(col: Column | str, sep: str = " ") -> Column:
     ``" a  b  "`` gives ``["", "a", "", "b"]``, ``""`` gives ``[""]`` and ``"  "``
     gives ``[]``. A null input stays null (and explodes to no rows).
     """
+    if len(sep) != 1:
+        raise ValueError("the separator is one character")
     c = F.col(col) if isinstance(col, str) else col
     pat = regex_quote(sep)
-    stripped = F.regexp_replace(c, f"(?:{pat})+\\z", "")
+    stripped = F.rtrim(c, F.lit(sep))
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pat, -1)))
@@ -69,4 +71,4 @@ def is_blank(col: Column | str) -> Column:
 def strip_white(col: Column | str) -> Column:
     """Remove surrounding white space, carriage returns and tabs included."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^{WHITE}+|{WHITE}+\\z", "")
+    return F.btrim(c, F.lit(" \t\n\u000b\f\r"))

@@ -2,26 +2,23 @@
 
 A running total per key in a given order is usually written as a window
 partitioned by the key. That sends every row of a key to one task, which does
-not survive a key holding a third of all rows. ``chunk_plan`` first measures
-the keys. When one holds more rows than a target, the ordered rows of every key
-are cut into time chunks sized from the key's own count (a deterministic,
-order-monotone column):
-
-1. every (key, chunk) is numbered and summed by its own window task;
-2. per-(key, chunk) totals, one row each, are turned into prefix offsets;
-3. the offsets are joined back, so a row's total is its chunk-local total plus
-   everything before its chunk.
-
-Only the small per-chunk table is ordered per key; the full rows are shuffled
-once, on (key, chunk). When every key is within the target, one window per key
-is already bounded and is used directly. Keys must be non-null; a global running
-total uses no key.
+not survive a key holding a third of all rows. ``ordered_parts`` therefore
+splits the rows by range on (keys, order), whatever their number, and writes
+them once:
+
+1. every (key, part) is numbered and summed by its own window task;
+2. per-(key, part) totals, one row each, are turned into prefix offsets;
+3. the offsets are joined back, so a row's total is its part's own total plus
+   everything before its part.
+
+Parts have about equal numbers of rows, also where many rows share one time or
+one lies far off, and only the small per-part table is ordered per key. Keys
+must be non-null; a global running total uses no key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,68 +29,22 @@ from tidewater.session import cut_lineage
 POSITION = "position"
 
 
-@dataclass(frozen=True)
-class ChunkPlan:
-    """How to cut each key's rows into time chunks, measured once on the input.
-
-    ``chunked`` is False when no key (or, without keys, the whole input) has
-    more than ``target_rows`` rows: then a plain window per key is already
-    bounded per task and no chunk column is needed. Otherwise ``apply`` adds a
-    chunk number that cuts each key's time range into pieces of about
-    ``target_rows`` rows; keys below the target keep a single chunk.
-    """
-
-    keys: tuple[str, ...]
-    ts: str
-    target_rows: int
-    stats: DataFrame | None = None
-    values: tuple[int, int, int] | None = None
-    name: str = "_chunk"
-
-    @property
-    def chunked(self) -> bool:
-        return self.stats is not None or self.values is not None
-
-    def apply(self, df: DataFrame) -> tuple[DataFrame, Column | None]:
-        """``df`` with the chunk column, and that column (None when not chunked)."""
-        if not self.chunked:
-            return df, None
-        t = F.unix_micros(F.col(self.ts))
-        if self.stats is not None:
-            base = df.join(self.stats, on=list(self.keys), how="inner")
-            lo, hi, n = F.col("_lo"), F.col("_hi"), F.col("_cn")
-        else:
-            base = df
-            lo, hi, n = (F.lit(v) for v in self.values)
-        lo, hi = lo.cast("bigint"), hi.cast("bigint")
-        span = (hi - lo + 1).cast("double")
-        width = F.greatest(F.lit(1), F.ceil(span * float(self.target_rows) / n.cast("double"))).cast("bigint")
-        out = base.withColumn(self.name, F.coalesce(F.floor((t - lo) / width), F.lit(-1)).cast("bigint"))
-        return out.drop("_cn", "_lo", "_hi"), F.col(self.name)
-
+def ordered_parts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  target_rows: int = 1_000_000) -> tuple[DataFrame, Column]:
+    """``df`` split by range on ``keys`` and ``order``, and the column with the part's number.
 
-def chunk_plan(df: DataFrame, keys: Sequence[str], ts: str, target_rows: int = 1_000_000) -> ChunkPlan:
-    """Measure per-key row counts and time ranges of ``df`` and decide the chunking.
-
-    One pass builds the per-key table (one row per key) and writes it to the
-    shared checkpoint folder; its largest count decides the plan, and applying
-    the plan joins the written table instead of scanning the input again.
-    Without keys the three numbers are read on the driver.
+    The number never falls along ``order`` within a key. Range bounds come from a
+    sample, so the rows are written once and everything after reads the same
+    parts. There are at least as many parts as shuffle partitions, and more
+    where these would hold over ``target_rows`` rows.
     """
-    keys = tuple(keys)
-    t = F.unix_micros(F.col(ts))
-    cols = [F.count(F.lit(1)).alias("_cn"), F.min(t).alias("_lo"), F.max(t).alias("_hi")]
-    if keys:
-        stats = cut_lineage(df.groupBy(*keys).agg(*cols), "chunk_stats")
-        largest = stats.agg(F.max("_cn")).first()[0] or 0
-        return ChunkPlan(keys, ts, target_rows, stats=stats if largest > target_rows else None)
-    row = df.agg(*cols).first()
-    if (row["_cn"] or 0) <= target_rows:
-        return ChunkPlan(keys, ts, target_rows)
-    return ChunkPlan(keys, ts, target_rows, values=(row["_lo"] or 0, row["_hi"] or 0, max(row["_cn"], 1)))
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(least, df.count() // target_rows + 1)
+    split = df.repartitionByRange(parts, *keys, *order).withColumn("_chunk", F.spark_partition_id())
+    return cut_lineage(split, "ordered_parts"), F.col("_chunk")
 
 
-def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column | None,
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
                    sums: Mapping[str, Column] | None = None, start: DataFrame | None = None,
                    start_values: Mapping[str, object] | None = None) -> DataFrame:
     """Add ``position`` (1-based row number per key in ``order``) and running sums.
@@ -110,8 +61,6 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     sums = dict(sums or {})
     keys = list(keys)
-    if chunk is None:
-        return _plain_running_totals(df, keys, order, sums, start, start_values)
     base = df.withColumn("_chunk", chunk)
     for name, expr in sums.items():
         base = base.withColumn(f"_v_{name}", expr)
@@ -154,39 +103,13 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return out.drop(*drop)
 
 
-def _plain_running_totals(df: DataFrame, keys: list[str], order: Sequence[Column | str],
-                          sums: dict[str, Column], start: DataFrame | None,
-                          start_values: Mapping[str, object] | None) -> DataFrame:
-    """Running totals with one window per key, for inputs whose keys are all within the chunk
-    target (checked by ``chunk_plan``), so no task holds more than that many rows."""
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    frame = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df.withColumn(POSITION, F.row_number().over(ordered).cast("bigint"))
-    for name, expr in sums.items():
-        out = out.withColumn(name, F.coalesce(F.sum(expr).over(frame), F.lit(0)))
-    if start is not None:
-        seeded = [c for c in sums if f"start_{c}" in start.columns]
-        seed = start.select(*keys, F.col("start_n").alias("_s_n"), *[F.col(f"start_{c}").alias(f"_s_{c}") for c in seeded])
-        out = out.join(seed, on=keys, how="left").withColumn(
-            POSITION, F.col(POSITION) + F.coalesce(F.col("_s_n"), F.lit(0)))
-        for c in seeded:
-            out = out.withColumn(c, F.col(c) + F.coalesce(F.col(f"_s_{c}"), F.lit(0)))
-        out = out.drop("_s_n", *[f"_s_{c}" for c in seeded])
-    if start_values:
-        out = out.withColumn(POSITION, F.col(POSITION) + F.lit(int(start_values.get("n", 0))))
-        for c in sums:
-            if c in start_values and start_values[c] is not None:
-                out = out.withColumn(c, F.col(c) + F.lit(start_values[c]))
-    return out
-
-
 def exact_value(col: Column | str) -> Column:
     """A double as an exact decimal for running sums."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast(f"decimal(18,{MEAN_SCALE})")
 
 
-def trailing_frame_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column | None,
+def trailing_frame_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
                         value: str, preceding: int = 2) -> DataFrame:
     """Count and mean of ``value`` over each row and its ``preceding`` predecessors per key.
 
@@ -199,12 +122,6 @@ def trailing_frame_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
     non-null values, null if none).
     """
     keys = list(keys)
-    if chunk is None:
-        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-preceding, Window.currentRow)
-        v = exact_value(value)
-        return (df.withColumn("cnt", F.count(F.lit(1)).over(frame))
-                  .withColumn("avg_value", F.try_divide(F.sum(v).over(frame).cast("double"),
-                                                        F.count(v).over(frame).cast("double"))))
     zero = F.lit(0).cast(f"decimal(18,{MEAN_SCALE})")
     wide = F.lit(0).cast(f"decimal(28,{MEAN_SCALE})")
     base = df.withColumn("_chunk", chunk).withColumn("_v", exact_value(value))
@@ -243,7 +160,7 @@ def trailing_frame_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
                  .drop("_chunk", "_v", "_pos", "_n", "_lc", "_ls", "_lv"))
 
 
-def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column | None,
+def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
                    value: str, seq: str = "seq") -> DataFrame:
     """Retract changelog of the running mean of ``value`` per key.
 

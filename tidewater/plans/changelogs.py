@@ -88,7 +88,7 @@ def _tokens(lines: DataFrame, lower: bool) -> DataFrame:
 def running_word_count_batch(lines: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """Per-token running count of each case-kept word in (arrival_ts, line_id, pos) order."""
     toks = _tokens(lines, lower=False)
-    toks, chunk = R.chunk_plan(toks, ["word"], "arrival_ts", target_rows).apply(toks)
+    toks, chunk = R.ordered_parts(toks, ["word"], TOKEN_ORDER, target_rows)
     out = R.running_totals(toks, ["word"], TOKEN_ORDER, chunk)
     return out.select("line_id", F.col("pos").cast("int").alias("pos"), "word", F.col(R.POSITION).alias("total"))
 
@@ -96,16 +96,10 @@ def running_word_count_batch(lines: DataFrame, target_rows: int = 1_000_000) ->
 def word_count_changelog_rows(lines: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog of the per-word count of lower-cased, non-empty tokens."""
     toks = _tokens(lines, lower=True)
-    by_word = R.chunk_plan(toks, ["word"], "arrival_ts", target_rows)
-    toks, chunk = R.chunk_plan(toks, [], "arrival_ts", target_rows).apply(toks)
+    toks, chunk = R.ordered_parts(toks, [], TOKEN_ORDER, target_rows)
     seqd = R.running_totals(toks, [], TOKEN_ORDER, chunk).withColumnRenamed(R.POSITION, "seq")
-    seqd, chunk = by_word.apply(seqd)
-    counted = R.running_totals(seqd, ["word"], ["seq"], chunk)
-    c = F.col(R.POSITION)
-    entries = F.when(c > 1, F.array(F.struct(F.lit(False).alias("is_add"), (c - 1).alias("count")),
-                                    F.struct(F.lit(True).alias("is_add"), c.alias("count")))) \
-        .otherwise(F.array(F.struct(F.lit(True).alias("is_add"), c.alias("count"))))
-    return counted.select("seq", "word", F.inline(entries)).select("seq", "is_add", "word", "count")
+    seqd, chunk = R.ordered_parts(seqd, ["word"], ["seq"], target_rows)
+    return _count_changelog_entries(R.running_totals(seqd, ["word"], ["seq"], chunk))
 
 
 def running_word_count(spark: SparkSession, base_dir: str, target_rows: int = 1_000_000) -> DataFrame:
@@ -119,7 +113,7 @@ def running_word_count_stream(spark: SparkSession, base_dir: str, out_dir: str |
     the same ``out_dir`` to continue after a stop with the same totals."""
     out_dir = out_dir or run_dir(spark, "running_word_count")
     toks = _tokens(stream_table(spark, base_dir, "text_lines"), lower=False)
-    running_count_batches(toks, "word", TOKEN_ORDER, "arrival_ts", ["line_id", "pos", "word"],
+    running_count_batches(toks, "word", TOKEN_ORDER, ["line_id", "pos", "word"],
                           out_dir, f"{out_dir}/checkpoint", target_rows=target_rows)
     rows = spark.read.parquet(f"{out_dir}/rows")
     return rows.select("line_id", F.col("pos").cast("int").alias("pos"), "word", "total")
@@ -133,11 +127,9 @@ def word_count_changelog(spark: SparkSession, base_dir: str, target_rows: int =
 def mean_changelog_rows(readings: DataFrame, by_sensor: bool, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog of the running exact mean temperature, globally or per sensor."""
     keys = ["sensor_id"] if by_sensor else []
-    overall = R.chunk_plan(readings, [], "arrival_ts", target_rows)
-    per_key = R.chunk_plan(readings, keys, "arrival_ts", target_rows) if keys else overall
-    chunked, chunk = overall.apply(readings)
+    chunked, chunk = R.ordered_parts(readings, [], READING_ORDER, target_rows)
     seqd = R.running_totals(chunked, [], READING_ORDER, chunk).withColumnRenamed(R.POSITION, "seq")
-    seqd, chunk = per_key.apply(seqd)
+    seqd, chunk = R.ordered_parts(seqd, keys, ["seq"], target_rows)
     out = R.mean_changelog(seqd, keys, ["seq"], chunk, "temperature")
     return out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp"))
 
@@ -187,10 +179,9 @@ def word_count_changelog_stream(spark: SparkSession, base_dir: str, out_dir: str
     def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
         words = spark.read.parquet(f"{prev}/words") if prev else None
         seq0 = spark.read.parquet(f"{prev}/seq").first()["n"] if prev else 0
-        by_word = R.chunk_plan(batch, ["word"], "arrival_ts", target_rows)
-        chunked, chunk = R.chunk_plan(batch, [], "arrival_ts", target_rows).apply(batch)
+        chunked, chunk = R.ordered_parts(batch, [], TOKEN_ORDER, target_rows)
         seqd = R.running_totals(chunked, [], TOKEN_ORDER, chunk, start_values={"n": seq0})
-        seqd, chunk = by_word.apply(seqd.withColumnRenamed(R.POSITION, "seq"))
+        seqd, chunk = R.ordered_parts(seqd.withColumnRenamed(R.POSITION, "seq"), ["word"], ["seq"], target_rows)
         counted = R.running_totals(seqd, ["word"], ["seq"], chunk, start=words)
         _count_changelog_entries(counted).write.mode("overwrite").parquet(rows)
         adds = spark.read.parquet(rows).where("is_add")
@@ -220,11 +211,9 @@ def mean_changelog_stream(spark: SparkSession, base_dir: str, by_sensor: bool, o
     def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
         seed = spark.read.parquet(f"{prev}/keys") if prev else None
         seq0 = spark.read.parquet(f"{prev}/seq").first()["n"] if prev else 0
-        overall = R.chunk_plan(batch, [], "arrival_ts", target_rows)
-        per_key = R.chunk_plan(batch, keys, "arrival_ts", target_rows) if keys else overall
-        chunked, chunk = overall.apply(batch)
+        chunked, chunk = R.ordered_parts(batch, [], READING_ORDER, target_rows)
         seqd = R.running_totals(chunked, [], READING_ORDER, chunk, start_values={"n": seq0})
-        seqd, chunk = per_key.apply(seqd.withColumnRenamed(R.POSITION, "seq"))
+        seqd, chunk = R.ordered_parts(seqd.withColumnRenamed(R.POSITION, "seq"), keys, ["seq"], target_rows)
         if keys:
             pre = R.running_totals(seqd, keys, ["seq"], chunk, sums=sums, start=seed)
         else:
@@ -234,7 +223,7 @@ def mean_changelog_stream(spark: SparkSession, base_dir: str, by_sensor: bool, o
         out = R.mean_changelog_entries(pre, keys, "seq", "temperature")
         out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp")).write.mode("overwrite").parquet(rows)
 
-        here = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bn"), F.sum(sums["_s"]).alias("_bs"),
+        here = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bn"), F.sum(sums["_s"]).alias("_bs"),
                                         F.sum(sums["_c"]).alias("_bc"))
         if seed is not None:
             both = seed.join(here, keys, "full") if keys else seed.unionByName(

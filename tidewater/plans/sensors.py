@@ -150,10 +150,10 @@ def sensor_sql_tumble_1s(spark: SparkSession, base_dir: str, view: str | None =
 
 def moving_mean(readings: DataFrame, preceding: int = 2, target_rows: int = 1_000_000) -> DataFrame:
     """Count and exact mean over each reading and its ``preceding`` predecessors per sensor,
-    in (ts, src_partition, src_offset) order; a hot sensor is cut into time chunks of about
-    ``target_rows`` rows so it stays spread over many tasks."""
+    in (ts, src_partition, src_offset) order; rows are split by range into parts of at
+    most about ``target_rows`` rows, so a hot sensor is spread over many tasks."""
     timed = _timed(readings).select("sensor_id", "ts", "src_partition", "src_offset", "temperature")
-    timed, chunk = R.chunk_plan(timed, ["sensor_id"], "ts", target_rows).apply(timed)
+    timed, chunk = R.ordered_parts(timed, ["sensor_id"], ["ts", "src_partition", "src_offset"], target_rows)
     out = R.trailing_frame_mean(timed, ["sensor_id"], ["ts", "src_partition", "src_offset"],
                                 chunk, "temperature", preceding)
     return out.select("sensor_id", "ts", "src_partition", "src_offset", "cnt",

@@ -219,7 +219,7 @@ READING_ORDER = ["arrival_ts", "src_partition", "src_offset"]
 def _flagged_readings(spark: SparkSession, base_dir: str, delay_ms: int, size: str, target_rows: int) -> DataFrame:
     r = read_table(spark, base_dir, "readings").where(F.col("reading_ms").isNotNull())
     r = r.withColumn("ts", epoch_to_ts("reading_ms"))
-    r, chunk = R.chunk_plan(r, [], "arrival_ts", target_rows).apply(r)
+    r, chunk = R.ordered_parts(r, [], READING_ORDER, target_rows)
     wm = late.with_watermark_before(r, "ts", READING_ORDER, chunk, delay_ms)
     return (wm.withColumn("window_late", late.window_is_late("ts", size))
               .withColumn("row_late", late.row_is_late("ts")))
@@ -247,9 +247,7 @@ def sensor_stream_moving_mean(spark: SparkSession, base_dir: str, delay_ms: int
     behind the watermark on arrival), in event-time order; one row per on-time reading."""
     f = _flagged_readings(spark, base_dir, delay_ms, "10 seconds", target_rows).where(~F.col("row_late"))
     on_time = f.select("sensor_id", "ts", "src_partition", "src_offset", "temperature")
-    raw = read_table(spark, base_dir, "readings").where(F.col("reading_ms").isNotNull())
-    plan = R.chunk_plan(raw.withColumn("ts", epoch_to_ts("reading_ms")), ["sensor_id"], "ts", target_rows)
-    on_time, chunk = plan.apply(on_time)
+    on_time, chunk = R.ordered_parts(on_time, ["sensor_id"], ["ts", "src_partition", "src_offset"], target_rows)
     out = R.trailing_frame_mean(on_time, ["sensor_id"], ["ts", "src_partition", "src_offset"],
                                 chunk, "temperature", 2)
     return out.select("sensor_id", "ts", "src_partition", "src_offset", "cnt", F.col("avg_value").alias("avg_temp"))

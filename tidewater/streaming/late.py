@@ -22,17 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def with_watermark_before(df: DataFrame, ts: str, order: Sequence[str], chunk: Column | None,
+def with_watermark_before(df: DataFrame, ts: str, order: Sequence[str], chunk: Column,
                           delay_ms: int) -> DataFrame:
     """Add ``watermark``: max ``ts`` of all rows strictly before this one in ``order``, less ``delay_ms``.
 
-    ``chunk`` None means the input is within one chunk's size (see ``chunk_plan``),
-    so a single ordered window is bounded.
+    ``chunk`` numbers parts that follow each other in ``order`` (see ``ordered_parts``).
     """
-    if chunk is None:
-        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.max(F.unix_micros(F.col(ts))).over(before)
-        return df.withColumn("watermark", F.when(seen.isNotNull(), F.timestamp_micros(seen - F.lit(delay_ms * 1000))))
     base = df.withColumn("_chunk", chunk).withColumn("_t", F.unix_micros(F.col(ts)))
     local = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     with_local = base.withColumn("_lmax", F.max("_t").over(local))
