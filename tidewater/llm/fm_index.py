@@ -56,7 +56,10 @@ class FMIndex:
         """Per phrase (one row of equal length each) the range of rows whose suffixes start with it."""
         low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), self.size)
         for word in phrases.T[::-1]:
+            known = word < 1 << self.levels
+            word = np.where(known, word, 0)
             low, high = self.first[word] + self.rank(word, low), self.first[word] + self.rank(word, high)
+            high = np.where(known, high, low)
         return low, np.maximum(high, low)
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

@@ -203,10 +203,10 @@ def train_labeller(pages: list[list[tuple[list[str], str, float]]], steps: int =
                 kind = WANTED if n in WANTED else UNWANTED if n in UNWANTED else None
                 swap[n] = str(r.choice(kind)) if kind and r.random() < 0.7 else n
             names = [[swap[n] for n in around] for around, _, _ in pages[k]]
-            # A few paragraphs at the end of the text move to an unwanted part, as comments would look.
+            # Often a few paragraphs at the start or end move to an unwanted part, as notices or comments would look.
             wanted = [i for i, around in enumerate(names) if named_label(around)]
-            moved = str(r.choice(UNWANTED))
-            for i in wanted[len(wanted) - int(r.integers(0, max(len(wanted), 2) // 2 + 1)):] if r.random() < 0.5 else []:
+            moved, some = str(r.choice(UNWANTED)), int(r.integers(0, max(len(wanted), 2) // 2 + 1))
+            for i in (wanted[:some] if r.random() < 0.5 else wanted[len(wanted) - some:]) if r.random() < 0.7 else []:
                 names[i] = [moved if n in WANTED else n for n in names[i]]
             chosen.append(vectors[k].copy())
             chosen[-1][:, :PATH] = [_around(tuple(n)) for n in names]
