@@ -5,7 +5,8 @@ run of lines at one level is a passage, normalised and hashed. What a message
 says itself (level 0) is indexed by passage; the first message that said a passage
 owns it. A message replies to the owner of the passage it quotes at level 1 with
 the fewest copies. Following replies upwards by doubling finds the start of every
-conversation, so a thread of a thousand messages takes ten steps.
+conversation, so a thread of a thousand messages takes ten steps, and messages that
+have reached it take no further part.
 """
 
 from __future__ import annotations
@@ -63,13 +64,14 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     found = each.where("level = 1").join(owners, "hash").where(F.col("owner") < F.col("message_id"))
     replies = found.groupBy("message_id").agg(F.min_by("owner", F.struct("copies", -F.col("owner"))).alias("reply_to"))
     # ``up`` is the message ``depth`` replies above; looking up its own ``up`` doubles the distance.
-    above = cut_lineage(parts.select("message_id").join(replies, "message_id", "left").select(
-        "message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("up"), F.col("reply_to").isNotNull().cast("bigint").alias("depth")), "replies")
-    while True:
-        higher = above.where("depth > 0").select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        if above.where("depth > 0").join(higher, "up", "left_semi").isEmpty():
-            break
-        above = cut_lineage(above.join(higher, "up", "left").select(
-            "message_id", "reply_to", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "replies")
+    rising = cut_lineage(replies.select("message_id", "reply_to", F.col("reply_to").alias("up"), F.lit(1).cast("bigint").alias("depth")), "replies")
+    settled = rising.where("false")
+    while not rising.isEmpty():
+        higher = settled.union(rising).select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        above = cut_lineage(rising.join(higher, "up", "left").select(
+            "message_id", "reply_to", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("next").isNull().alias("at_start")), "replies")
+        settled, rising = settled.union(above.where("at_start").drop("at_start")), above.where("NOT at_start").drop("at_start")
     own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["passage"]), "\n\n")
-    return parts.join(above, "message_id").select("message_id", "reply_to", F.col("up").alias("conversation_id"), "depth", own.alias("text"))
+    return parts.join(settled, "message_id", "left").select(
+        "message_id", "reply_to", F.coalesce("up", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), own.alias("text"))
