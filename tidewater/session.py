@@ -2,9 +2,9 @@
 
 Jobs never pick a machine-local scratch folder on their own. Everything a job
 writes (sink output, stream checkpoints, cut lineage) goes below the shared
-folder the cluster names in ``spark.checkpoint.dir``. Only when that setting is
-absent, as in a test session, is a fresh temporary folder taken and registered
-as the session's checkpoint folder.
+folder the cluster names in ``spark.checkpoint.dir``. Only a session on one
+machine may leave that out, as tests do: a fresh temporary folder is then taken
+and registered as its checkpoint folder. A cluster without one gets an error.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         base = tempfile.mkdtemp(prefix="tidewater-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
@@ -64,8 +66,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
 
     A table stored as a folder is streamed from that folder, and part files
     landing in it later become new micro-batches. A table stored as one file is
-    streamed from ``base_dir`` with files named ``<name>*.parquet``, so files
-    landing next to it are streamed too. The schema is taken from the table
+    streamed alone, whatever lies next to it. The schema is taken from the table
     once, never inferred per file.
     """
     use_utc(spark)
@@ -76,7 +77,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,6 +13,12 @@ the index holds afterwards: every id-less document, and the last document per id
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,3 +56,26 @@ def index_content(spark: SparkSession, folder: str) -> DataFrame:
     last = F.max_by(F.struct(*cols), F.struct("batch", "ord")).alias("_d")
     keyed = landed.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(last).select("_d.*")
     return anon.unionByName(keyed)
+
+
+BodySender = Callable[[int, str], None]
+
+
+def send_bulk(docs: DataFrame, index: str, kind: str, send: BodySender | None = None, n: int = 1000) -> DataFrame:
+    """Bulk requests (``request_id, docs, body``) of at most ``n`` JSON documents from the only column of ``docs``.
+
+    Each body is handed to ``send(request_id, body)`` inside the tasks. A retried
+    task sends its requests again under the same ids.
+    """
+    action = json.dumps({"index": {"_index": index, "_type": kind}})
+
+    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        texts = (text for batch in batches for text in batch.column(0).to_pylist())
+        for number, some in enumerate(batched(texts, n), first):
+            body = "".join(f"{action}\n{text}\n" for text in some)
+            if send:
+                send(number, body)
+            yield pa.RecordBatch.from_pydict({"request_id": [number], "docs": pa.array([len(some)], pa.int32()), "body": [body]})
+
+    return docs.mapInArrow(requests, "request_id bigint, docs int, body string")

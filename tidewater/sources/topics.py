@@ -70,19 +70,24 @@ def saved_positions(spark: SparkSession, progress_dir: str) -> dict[int, int]:
     return {r.src_partition: r.n for r in nxt.collect()}
 
 
-def consume_from_saved(topic: DataFrame, progress_dir: str, deliver: Callable[[DataFrame], None]) -> int:
+def consume_from_saved(topic: DataFrame, progress_dir: str, deliver: Callable[[DataFrame], None],
+                       start_offsets: dict[int, int] | None = None, start_ts: str | None = None) -> int:
     """Deliver the messages after the committed progress, then commit the new progress.
 
+    The first run, which has no progress yet, begins at ``start_offsets`` or ``start_ts``.
+
     Returns how many partitions advanced. If ``deliver`` fails nothing is
     committed, so the next run delivers the same messages again.
     """
     spark = topic.sparkSession
-    new = from_positions(topic, saved_positions(spark, progress_dir))
+    new = from_positions(topic, saved_positions(spark, progress_dir) or start_offsets, start_ts)
+    # The ends are fixed first: messages that arrive while delivering belong to the next run.
+    ends = {r["src_partition"]: r["next_offset"] for r in
+            new.groupBy("src_partition").agg((F.max("src_offset") + 1).alias("next_offset")).collect()}
+    if ends:
+        stops = F.create_map(*[F.lit(x) for end in ends.items() for x in end])
+        new = new.where(F.col("src_offset") < stops[F.col("src_partition")])
     deliver(new)
-    progress = new.groupBy("src_partition").agg((F.max("src_offset") + 1).alias("next_offset"))
-    progress = progress.persist()
-    advanced = progress.count()
-    if advanced:
-        progress.write.mode("append").parquet(progress_dir)
-    progress.unpersist()
-    return advanced
+    if ends:
+        spark.createDataFrame(list(ends.items()), "src_partition int, next_offset bigint").write.mode("append").parquet(progress_dir)
+    return len(ends)
