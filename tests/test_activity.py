@@ -74,3 +74,18 @@ def test_topic_reading_goes_on_where_it_stopped(spark, sf_small, tmp_path):
     assert D.topic_offset_resume(spark, sf_small, start_offsets={0: 10}, out_dir=out).where("src_partition = 0 AND src_offset < 10").isEmpty()
     again = D.topic_offset_resume(spark, sf_small, out_dir=out)
     assert again.isEmpty() and "msg_value" in again.columns
+
+
+def test_few_lines_still_fill_all_files(spark, tmp_path):
+    from tidewater.sinks.files import read_lines, write_lines
+    out = str(tmp_path / "lines")
+    write_lines(spark.createDataFrame([("a",), ("b",)], "line string"), out, files=8)
+    assert len(list((tmp_path / "lines").glob("part-*"))) == 8
+    assert read_lines(spark, out).count() == 2
+
+
+def test_user_function_keeps_all_digits_beside_a_null(spark):
+    from tidewater.operators.udfs import scalar_function
+    big = scalar_function(lambda text: 2**53 + 1, "bigint")
+    rows = spark.createDataFrame([("a",), (None,)], "s string").coalesce(1).select(big("s").alias("n")).collect()
+    assert [r.n for r in rows] == [2**53 + 1, None]

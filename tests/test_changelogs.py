@@ -75,14 +75,9 @@ def test_heavy_hitters_within_bounds(spark, request, which):
 @pytest.mark.parametrize("target", [5000])
 def test_chunked_paths_match_sql(spark, sf_odd, target):
     # A small target splits a hot key and the global order into more parts.
-    from tidewater.plans import streams
     assert_same(P.sensor_mean_changelog(spark, sf_odd, target_rows=target), sf_odd, P.SENSOR_MEAN_CHANGELOG_SQL)
     assert_same(P.word_count_changelog(spark, sf_odd, target_rows=target), sf_odd, P.WORD_COUNT_CHANGELOG_SQL)
     assert_same(P.running_word_count(spark, sf_odd, target_rows=target), sf_odd, P.RUNNING_WORD_COUNT_SQL)
-    assert_same(streams.sensor_stream_tumble_late(spark, sf_odd, target_rows=target), sf_odd,
-                streams.SENSOR_STREAM_TUMBLE_LATE_SQL)
-    assert_same(streams.sensor_stream_moving_mean(spark, sf_odd, target_rows=target), sf_odd,
-                streams.SENSOR_STREAM_MOVING_MEAN_SQL)
 
 
 def test_chunked_stream_changelogs_match_sql(spark, sf_odd):

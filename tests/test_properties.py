@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans import changelogs, custom, delivery, records, sensors, streams, words
+from tidewater.plans import activity, changelogs, custom, delivery, records, sensors, streams, words
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonMapInArrow",
                 "MapInArrow", "FlatMapGroupsInArrow")
@@ -13,8 +13,8 @@ NATIVE_JOBS = [
     sensors.sensor_id_fingerprint, sensors.sensor_records_formatted, sensors.sensor_id_tokens,
     records.sensor_json_publish, records.tuple_fold_by_key, records.score_fold_by_english,
     records.score_lines_concat_by_english, changelogs.running_word_count, changelogs.sensor_mean_changelog,
-    changelogs.word_count_changelog, delivery.url_www_filter, streams.sensor_stream_tumble_late,
-    streams.sensor_late_row_count, custom.sensor_final_mean,
+    changelogs.word_count_changelog, delivery.url_www_filter, activity.sensor_silence_report,
+    activity.profile_history, activity.url_host_traffic, activity.trending_words_hourly, custom.sensor_final_mean,
 ]
 
 

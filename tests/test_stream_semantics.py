@@ -110,23 +110,22 @@ def test_running_word_count_stream_matches_sql(spark, sf_odd):
     assert_same(changelogs.running_word_count_stream(spark, sf_odd), sf_odd, changelogs.RUNNING_WORD_COUNT_SQL)
 
 
-def test_streaming_over_window_fixture(spark, tmp_path):
-    from tidewater.streaming.over import moving_mean_stream
-    rows = [("sensor_1", 30.1, 1905884465030, 0, 1), ("sensor_2", 32.1, 1905884466030, 0, 2),
-            ("sensor_1", 33.1, 1905884468030, 0, 3), ("sensor_3", 31.1, 1905884469030, 0, 4),
-            ("sensor_1", 35.1, 1905884461030, 0, 5), ("sensor_4", 36.1, 1905884455030, 0, 6),
-            ("sentinel", 0.0, 4102444800000, 0, 7)]
+def test_late_readings_are_dropped_and_counted(spark, tmp_path):
+    from tidewater.plans import streams
     schema = "sensor_id string, temperature double, reading_ms bigint, src_partition int, src_offset bigint"
-    land = str(tmp_path / "land")
-    _land_one_file_per_batch(spark, rows, schema, land)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(land))
-    timed = stream.withColumn("ts", epoch_to_ts("reading_ms"))
-    over = moving_mean_stream(timed, "sensor_id", "ts", ["src_partition", "src_offset"], "temperature")
-    runner.drain(over, str(tmp_path / "out"), str(tmp_path / "ck"))
-    got = {(r.src_offset, r.cnt, round(r.avg_value, 4)) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
-    assert (1, 1, 30.1) in got and (3, 2, 31.6) in got
-    assert not any(off in (5, 6) for off, _, _ in got)
+    base = str(tmp_path / "base")
+    parts = [[("sensor_1", 30.1, 1905884465030, 0, 1), ("sensor_2", 32.1, 1905884466030, 0, 2), ("sensor_1", 33.1, 1905884468030, 0, 3)],
+             [("sensor_1", 35.1, 1905884461030, 0, 5), ("sensor_4", 36.1, 1905884455030, 0, 6), ("sensor_1", 31.0, 1905884469030, 0, 7)]]
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{base}/readings.parquet")
+        stats = streams.sensor_stream_tumble_late(spark, base, out_dir=str(tmp_path / "stats"))
+        late = streams.sensor_late_row_count(spark, base, out_dir=str(tmp_path / "late"))
+        means = streams.sensor_stream_moving_mean(spark, base, out_dir=str(tmp_path / "means"))
+    # Offset 6 lies in a window that had closed; offset 5 is behind the watermark, but its window was open.
+    assert {(r.sensor_id, r.cnt) for r in stats.collect()} == {("sensor_1", 4), ("sensor_2", 1)}
+    assert {(r.sensor_id, r.late_rows) for r in late.collect()} == {("sensor_1", 0), ("sensor_2", 0), ("sensor_4", 1)}
+    assert {(r.src_offset, r.cnt, round(r.avg_temp, 4)) for r in means.collect()} == {
+        (1, 1, 30.1), (2, 1, 32.1), (3, 2, 31.6), (7, 3, 31.4)}
 
 
 def test_stream_changelogs_match_sql(spark, sf_odd):

@@ -12,9 +12,6 @@ from tidewater.plans.sensors import SENSOR_TUMBLE_STATS_SQL
     (P.resumable_sensor_window_job, SENSOR_TUMBLE_STATS_SQL),
     (P.word_pairs_to_csv_stream, P.WORD_PAIRS_SQL),
     (P.keyed_word_publish, P.KEYED_WORD_PUBLISH_SQL),
-    (P.sensor_stream_tumble_late, P.SENSOR_STREAM_TUMBLE_LATE_SQL),
-    (P.sensor_late_row_count, P.SENSOR_LATE_ROW_COUNT_SQL),
-    (P.sensor_stream_moving_mean, P.SENSOR_STREAM_MOVING_MEAN_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
 def test_stream_jobs_match_sql(spark, request, which, job, sql):

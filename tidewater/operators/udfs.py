@@ -34,7 +34,8 @@ def scalar_function(fn: Callable[[Any], Any], return_type: DataType | str) -> Ca
     def apply(values: pd.Series) -> pd.Series:
         uniq = pd.unique(values.dropna())
         mapping = {v: fn(v) for v in uniq}
-        return values.map(mapping)
+        # As objects: beside a null, pandas would turn whole numbers into doubles.
+        return pd.Series([None if pd.isna(v) else mapping[v] for v in values], dtype=object)
 
     return apply
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.operators.counters import with_counters
 from tidewater.session import read_table
@@ -46,7 +46,7 @@ def read_edit_json(spark: SparkSession, path: str, schema: StructType | str = ED
     Lines that do not fit the schema keep their raw text in ``_corrupt_record``
     instead of silently turning into nulls; ``typed_edits`` separates them.
     """
-    full = f"{schema}, _corrupt_record STRING" if isinstance(schema, str) else schema.add("_corrupt_record", "string")
+    full = f"{schema}, _corrupt_record STRING" if isinstance(schema, str) else StructType([*schema.fields, StructField("_corrupt_record", StringType())])
     reader = spark.readStream if streaming else spark.read
     return (reader.schema(full).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX").json(path))

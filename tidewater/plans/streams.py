@@ -10,9 +10,8 @@ Windowed counts that must not drop late rows run without a watermark in update
 mode; every micro-batch commits the windows it changed and the committed
 result is the latest version of each window.
 
-The watermark jobs compute what a one-second bounded-out-of-orderness watermark
-drops, with the watermark advancing over arrival order (see
-``tidewater.streaming.late``).
+The watermark jobs drop what arrives more than a second behind the latest event
+time of earlier micro-batches.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ from tidewater.functions.text import java_split
 from tidewater.functions.timecols import epoch_to_ts
 from tidewater.operators import running as R
 from tidewater.operators.windows import (pane_compatible, pane_token_count, panes_to_windows, window_stats,
-                                         windowed_token_count)
-from tidewater.session import read_table, run_dir, stream_table, use_rocksdb_state
+                                         windowed_token_count, with_watermark)
+from tidewater.session import run_dir, stream_table, use_rocksdb_state
 from tidewater.sinks import topics
 from tidewater.sinks.files import EXACT_CSV_WRITE, read_delimited
 from tidewater.sources.files import read_text
@@ -61,40 +60,6 @@ SELECT line_id, (generate_subscripts(t, 1) - 1)::INTEGER AS pos, unnest(t) AS ke
 FROM (SELECT line_id, {_KEPT} AS t FROM text_lines WHERE line IS NOT NULL AND NOT contains(line, '$$'))
 """
 
-_WM = """
-WITH ev AS (
-  SELECT sensor_id, temperature, reading_ms, src_partition, src_offset, arrival_ts,
-         make_timestamp(reading_ms * 1000) AS ts,
-         max(reading_ms) OVER (ORDER BY arrival_ts, src_partition, src_offset
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS wm_ms
-  FROM readings WHERE reading_ms IS NOT NULL),
-flagged AS (
-  SELECT *, coalesce((reading_ms // 10000 + 1) * 10000 <= wm_ms, false) AS window_late,
-            coalesce(reading_ms < wm_ms, false) AS row_late
-  FROM ev)
-"""
-
-SENSOR_STREAM_TUMBLE_LATE_SQL = _WM + """
-SELECT sensor_id, count(*)::BIGINT AS cnt,
-       CAST(SUM(CAST(temperature AS DECIMAL(18,6))) AS DOUBLE) / COUNT(temperature) AS avg_temp,
-       make_timestamp((reading_ms // 10000 + 1) * 10000000) AS window_end
-FROM flagged WHERE NOT window_late
-GROUP BY sensor_id, reading_ms // 10000
-"""
-
-SENSOR_LATE_ROW_COUNT_SQL = _WM + """
-SELECT sensor_id, (count(*) FILTER (WHERE window_late))::BIGINT AS late_rows FROM flagged GROUP BY sensor_id
-"""
-
-SENSOR_STREAM_MOVING_MEAN_SQL = _WM + """
-SELECT sensor_id, ts, src_partition, src_offset, count(*) OVER w AS cnt,
-       CAST(SUM(CAST(temperature AS DECIMAL(18,6))) OVER w AS DOUBLE) / NULLIF(COUNT(temperature) OVER w, 0) AS avg_temp
-FROM flagged WHERE NOT row_late
-WINDOW w AS (PARTITION BY sensor_id ORDER BY reading_ms, src_partition, src_offset
-             ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
-"""
-
-
 def _line_tokens(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line").isNotNull()).select(
         "line_id", "arrival_ts", F.posexplode(java_split("line")).alias("pos", "word"))
@@ -213,44 +178,43 @@ def keyed_word_publish(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/topic")
 
 
-READING_ORDER = ["arrival_ts", "src_partition", "src_offset"]
+def _timed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    readings = stream_table(spark, base_dir, "readings").where(F.col("reading_ms").isNotNull())
+    return readings.withColumn("ts", epoch_to_ts("reading_ms"))
 
 
-def _flagged_readings(spark: SparkSession, base_dir: str, delay_ms: int, size: str, target_rows: int) -> DataFrame:
-    r = read_table(spark, base_dir, "readings").where(F.col("reading_ms").isNotNull())
-    r = r.withColumn("ts", epoch_to_ts("reading_ms"))
-    r, chunk = R.ordered_parts(r, [], READING_ORDER, target_rows)
-    wm = late.with_watermark_before(r, "ts", READING_ORDER, chunk, delay_ms)
-    return (wm.withColumn("window_late", late.window_is_late("ts", size))
-              .withColumn("row_late", late.row_is_late("ts")))
-
-
-def sensor_stream_tumble_late(spark: SparkSession, base_dir: str, delay_ms: int = 1000, size: str = "10 seconds",
-                              target_rows: int = 1_000_000) -> DataFrame:
-    """Per-sensor window statistics of the readings a ``delay_ms`` watermark keeps; rows whose
-    window had closed when they arrived are dropped."""
-    kept = _flagged_readings(spark, base_dir, delay_ms, size, target_rows).where(~F.col("window_late"))
-    s = window_stats(kept, ["sensor_id"], "ts", size, "temperature")
-    return s.select("sensor_id", "cnt", F.col("avg_value").alias("avg_temp"), "window_end")
+def sensor_stream_tumble_late(spark: SparkSession, base_dir: str, delay: str = "1 second", size: str = "10 seconds",
+                              out_dir: str | None = None) -> DataFrame:
+    """Per-sensor window statistics of the reading stream under a watermark ``delay`` behind the
+    latest event time: readings whose window had closed before their micro-batch are dropped."""
+    timed = with_watermark(_timed_readings(spark, base_dir), "ts", delay)
+    stats = window_stats(timed, ["sensor_id"], "ts", size, "temperature").select(
+        "sensor_id", "cnt", F.col("avg_value").alias("avg_temp"), "window_end")
+    return _commit_latest(stats, "sensor_stream_tumble_late", out_dir, ["sensor_id", "window_end"])
 
 
 def sensor_late_row_count(spark: SparkSession, base_dir: str, delay_ms: int = 1000, size: str = "10 seconds",
-                          target_rows: int = 1_000_000) -> DataFrame:
-    """Per sensor, how many readings the watermark drops from the window statistics as late."""
-    f = _flagged_readings(spark, base_dir, delay_ms, size, target_rows)
-    return f.groupBy("sensor_id").agg(F.count(F.when(F.col("window_late"), 1)).alias("late_rows"))
+                          out_dir: str | None = None) -> DataFrame:
+    """Per sensor, how many readings of the stream the watermark drops from the window statistics as late."""
+    out_dir = out_dir or run_dir(spark, "sensor_late_row_count")
+    late.late_counts_stream(_timed_readings(spark, base_dir), "sensor_id", "ts", size, delay_ms, f"{out_dir}/counts", f"{out_dir}/checkpoint")
+    return late.committed_late_counts(spark, f"{out_dir}/counts", "sensor_id").select("sensor_id", "late_rows")
 
 
-def sensor_stream_moving_mean(spark: SparkSession, base_dir: str, delay_ms: int = 1000,
+def sensor_stream_moving_mean(spark: SparkSession, base_dir: str, delay_ms: int = 1000, out_dir: str | None = None,
                               target_rows: int = 1_000_000) -> DataFrame:
-    """Three-row moving count and mean per sensor over the on-time readings (event time not
-    behind the watermark on arrival), in event-time order; one row per on-time reading."""
-    f = _flagged_readings(spark, base_dir, delay_ms, "10 seconds", target_rows).where(~F.col("row_late"))
-    on_time = f.select("sensor_id", "ts", "src_partition", "src_offset", "temperature")
-    on_time, chunk = R.ordered_parts(on_time, ["sensor_id"], ["ts", "src_partition", "src_offset"], target_rows)
-    out = R.trailing_frame_mean(on_time, ["sensor_id"], ["ts", "src_partition", "src_offset"],
-                                chunk, "temperature", 2)
-    return out.select("sensor_id", "ts", "src_partition", "src_offset", "cnt", F.col("avg_value").alias("avg_temp"))
+    """Three-row moving count and mean per sensor over the on-time readings of the stream, in event-time order.
+
+    The stream commits the readings that are not behind the watermark; frames are formed over
+    all committed readings, so none waits for a watermark that a finished input never reaches.
+    """
+    out_dir = out_dir or run_dir(spark, "sensor_stream_moving_mean")
+    order = ["ts", "src_partition", "src_offset"]
+    timed = _timed_readings(spark, base_dir).select("sensor_id", *order, "temperature")
+    late.on_time_stream(timed, "ts", delay_ms, f"{out_dir}/on_time", f"{out_dir}/checkpoint")
+    on_time, chunk = R.ordered_parts(spark.read.parquet(f"{out_dir}/on_time/rows").drop("batch"), ["sensor_id"], order, target_rows)
+    means = R.trailing_frame_mean(on_time, ["sensor_id"], order, chunk, "temperature", 2)
+    return means.select("sensor_id", *order, "cnt", F.col("avg_value").alias("avg_temp"))
 
 
 def stream_text_files(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:

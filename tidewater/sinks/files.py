@@ -36,9 +36,19 @@ def write_lines(df: DataFrame, path: str, mode: str = "errorifexists", files: in
     if files is not None:
         out = out.repartition(files)
     out.write.mode(mode).option("lineSep", "\n").text(path)
+    if files is not None:
+        _add_empty_files(df.sparkSession, path, files)
     return path
 
 
+def _add_empty_files(spark: SparkSession, path: str, files: int) -> None:
+    """Bring the part files at ``path`` up to ``files``: Spark leaves out those without a row."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for number in range(len(fs.globStatus(hadoop.Path(f"{path}/part-*"))), files):
+        fs.create(hadoop.Path(f"{path}/part-{number:05d}-empty.txt")).close()
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text lines back, split at ``\\n`` only."""
     return spark.read.option("lineSep", "\n").text(path)

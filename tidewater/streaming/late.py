@@ -1,53 +1,45 @@
-"""Event-time watermarks over arrival order, and the rows they drop.
+"""Rows that arrive behind a stream's watermark.
 
-A bounded-out-of-orderness watermark trails the largest event time seen so far
-by ``delay``. A row arriving when the watermark has already passed it is late:
+The watermark trails the largest event time of all earlier micro-batches by a
+fixed delay, as Spark's own does. A row is late
 
-* for a window aggregation, when its window has closed (window end at or before
-  the watermark): the rule of a streaming tumbling-window job;
-* for a row-based (OVER) operator, when its own event time is before the watermark.
+* for a window aggregation, when its window ends at or before the watermark;
+* for a row-based frame, when its own event time is before the watermark.
 
-``with_watermark_before`` computes, for every row, the watermark in force when
-it arrived: the maximum event time over all rows strictly earlier in arrival
-order, minus ``delay``. The running maximum is computed per arrival chunk and
-combined with the maxima of all earlier chunks, so it never runs in one task.
+Spark drops late rows without naming them. These jobs carry the watermark from
+batch to batch beside their output, so late rows can be counted by key or left out
+of frames that Spark only plans on committed data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.streaming.runner import read_latest
+from tidewater.streaming.stateful import seeded_batches
 
-def with_watermark_before(df: DataFrame, ts: str, order: Sequence[str], chunk: Column,
-                          delay_ms: int) -> DataFrame:
-    """Add ``watermark``: max ``ts`` of all rows strictly before this one in ``order``, less ``delay_ms``.
 
-    ``chunk`` numbers parts that follow each other in ``order`` (see ``ordered_parts``).
-    """
-    base = df.withColumn("_chunk", chunk).withColumn("_t", F.unix_micros(F.col(ts)))
-    local = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    with_local = base.withColumn("_lmax", F.max("_t").over(local))
-    maxima = base.groupBy("_chunk").agg(F.max("_t").alias("_cmax"))
-    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = maxima.select("_chunk", F.max("_cmax").over(earlier).alias("_pmax"))
-    j = with_local.join(prior, "_chunk")
-    seen = F.greatest(F.col("_lmax"), F.col("_pmax"))
-    wm = F.when(seen.isNotNull(), F.timestamp_micros(seen - F.lit(delay_ms * 1000)))
-    return j.withColumn("watermark", wm).drop("_chunk", "_t", "_lmax", "_pmax")
+def _watermark(spark: SparkSession, seeds: str | None) -> int | None:
+    return spark.read.parquet(f"{seeds}/watermark").first()["wm_us"] if seeds else None
 
 
-def window_is_late(ts: str, size: str, watermark: str = "watermark") -> Column:
-    """True where the row's tumbling window of ``size`` had closed when it arrived."""
-    return F.coalesce(F.window(ts, size).end <= F.col(watermark), F.lit(False))
+def _save_watermark(batch: DataFrame, ts: str, delay_ms: int, before: int | None, seeds: str) -> None:
+    top = batch.agg(F.max(F.unix_micros(F.col(ts)))).first()[0]
+    marks = [m for m in (before, None if top is None else top - delay_ms * 1000) if m is not None]
+    batch.sparkSession.createDataFrame([(max(marks, default=None),)], "wm_us bigint").write.mode("overwrite").parquet(f"{seeds}/watermark")
 
 
-def row_is_late(ts: str, watermark: str = "watermark") -> Column:
-    """True where the row's own event time was behind the watermark when it arrived."""
-    return F.coalesce(F.col(ts) < F.col(watermark), F.lit(False))
+def on_time_stream(stream: DataFrame, ts: str, delay_ms: int, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Commit the rows of ``stream`` whose event time is not behind the watermark to ``out_dir/rows``."""
+    def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
+        mark = _watermark(batch.sparkSession, prev)
+        kept = batch if mark is None else batch.where(F.col(ts) >= F.timestamp_micros(F.lit(mark)))
+        kept.write.mode("overwrite").parquet(rows)
+        _save_watermark(batch, ts, delay_ms, mark, seeds)
+
+    return seeded_batches(stream, out_dir, checkpoint, step)
 
 
 def late_counts_stream(stream: DataFrame, key: str, ts: str, size: str, delay_ms: int, out_dir: str,
@@ -60,11 +52,9 @@ def late_counts_stream(stream: DataFrame, key: str, ts: str, size: str, delay_ms
     Every batch commits the cumulative ``late_rows`` and ``rows`` per key;
     ``committed_late_counts`` reads the latest.
     """
-    from tidewater.streaming.stateful import seeded_batches
-
     def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
         spark = batch.sparkSession
-        wm = spark.read.parquet(f"{prev}/watermark").first()["wm_us"] if prev else None
+        wm = _watermark(spark, prev)
         late = (F.window(ts, size).end <= F.timestamp_micros(F.lit(wm))) if wm is not None else F.lit(False)
         here = batch.groupBy(key).agg(F.count(F.when(late, 1)).alias("_late"), F.count(F.lit(1)).alias("_rows"))
         if prev:
@@ -76,16 +66,11 @@ def late_counts_stream(stream: DataFrame, key: str, ts: str, size: str, delay_ms
             merged = here.select(key, F.col("_late").alias("late_rows"), F.col("_rows").alias("rows"))
         merged.write.mode("overwrite").parquet(f"{seeds}/counts")
         spark.read.parquet(f"{seeds}/counts").write.mode("overwrite").parquet(rows)
-        top = batch.agg(F.max(F.unix_micros(F.col(ts)))).first()[0]
-        marks = [m for m in (wm, None if top is None else top - delay_ms * 1000) if m is not None]
-        spark.createDataFrame([(max(marks) if marks else None,)], "wm_us bigint").write.mode("overwrite").parquet(
-            f"{seeds}/watermark")
+        _save_watermark(batch, ts, delay_ms, wm, seeds)
 
     return seeded_batches(stream, out_dir, checkpoint, step)
 
 
 def committed_late_counts(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
     """The latest committed cumulative late and total row counts per key."""
-    from tidewater.streaming.runner import read_latest
-
     return read_latest(spark, f"{out_dir}/rows", [key])
