@@ -144,6 +144,20 @@ def test_quotation_threads(spark):
     assert got == {1: (None, 1, 0, "Hello all"), 2: (1, 1, 1, "Hi"), 3: (2, 1, 2, "Bye"), 4: (None, 4, 0, "New"), 5: (None, 5, 0, ""), 6: (1, 1, 1, "Hi")}
 
 
+def test_quotes_belong_to_the_latest_earlier_message(spark):
+    # Invented mail turns: two conversations open alike, and a message says again what it quotes.
+    rows = [(1, "Good morning"), (2, "> Good morning\n\nFirst"), (3, "Good morning"), (4, "> good morning\n\nGood morning"), (5, "> Good morning\n\nLast")]
+    got = {r.message_id: (r.reply_to, r.conversation_id) for r in quotes.link_quotations(spark.createDataFrame(rows, "message_id bigint, text string")).collect()}
+    assert got == {1: (None, 1), 2: (1, 1), 3: (None, 3), 4: (3, 3), 5: (4, 3)}
+
+
+def test_latest_sayings_of_a_passage_in_many_parts(spark):
+    rows = [(i, int(i % 3 > 0), i % 2 * 5) for i in range(400)] + [(7, 1, 9)]
+    got = {(r.message_id, r.hash): r.said_by for r in quotes.latest_sayings(spark.createDataFrame(rows, "message_id bigint, level int, hash bigint")).collect()}
+    want = {(i, h): max((m for m, v, x in rows if not v and x == h and m < i), default=None) for i, level, h in rows if level}
+    assert got == {k: v for k, v in want.items() if v is not None}
+
+
 def test_pipeline_runs_over_odd_rows(spark, data_dir):
     import corpus_pipeline
     assert Path(corpus_pipeline.__file__).exists()

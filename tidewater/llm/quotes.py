@@ -2,18 +2,19 @@
 
 A message quotes others in lines that start with ``>``, one sign per level. Each
 run of lines at one level is a passage, normalised and hashed. What a message
-says itself (level 0) is indexed by passage; the first message that said a passage
-owns it. A message replies to the owner of the passage it quotes at level 1 with
-the fewest copies. Following replies upwards by doubling finds the start of every
+says itself (level 0) is looked up by passage: a quote belongs to the latest earlier
+message that said it. A message replies to the one found for the passage it quotes at
+level 1 with the fewest copies. Following replies upwards by doubling finds the start of every
 conversation, so a thread of a thousand messages takes ten steps, and messages that
 have reached it take no further part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.running import ordered_parts
 from tidewater.session import cut_lineage
 
 
@@ -47,6 +48,26 @@ def passage_hash(passage: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(passage, r"\s+", " "))))
 
 
+def latest_sayings(passages: DataFrame) -> DataFrame:
+    """The quoted rows of ``passages`` (``message_id, level, hash``) that an earlier message said, with the latest such message as ``said_by``
+    and the number of times any message said it as ``copies``.
+
+    All rows are read once in order of passage and message. The order is split by
+    range, so a passage that very many messages say or quote is spread over many
+    tasks; each part takes over the last saying of the parts before it.
+    """
+    rows, part = ordered_parts(passages, ["hash"], ["message_id"])
+    rows = rows.withColumn("part", part)
+    saying = F.when(F.col("level") == 0, F.struct("hash", "message_id"))
+    # Sayings rise along the order, so the largest so far is the last one. A message's quotes come before what it says itself.
+    so_far = Window.partitionBy("part").orderBy("hash", "message_id", F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("part").agg(F.max(saying).alias("last")).select("part", F.max("last").over(before).alias("carried"))
+    last = rows.withColumn("here", F.max(saying).over(so_far)).where("level > 0").join(F.broadcast(carried), "part").withColumn("last", F.coalesce("here", "carried"))
+    copies = rows.groupBy("hash", "part").agg(F.count(saying).alias("copies")).withColumn("copies", F.sum("copies").over(Window.partitionBy("hash")))
+    return last.where("last.hash = hash").join(copies, ["hash", "part"]).select("message_id", "level", "hash", F.col("last.message_id").alias("said_by"), "copies")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """``message_id, reply_to, conversation_id, depth, text`` for every row of ``messages``.
 
@@ -58,11 +79,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """
     parts = cut_lineage(messages.where("message_id IS NOT NULL").select("message_id", quoted_passages(F.col("text")).alias("passages")), "passages")
     parts = parts.dropDuplicates(["message_id"])
-    level = F.col("p.level")
-    each = parts.select("message_id", F.explode("passages").alias("p")).select("message_id", level.alias("level"), passage_hash(F.col("p.passage")).alias("hash"))
-    owners = each.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("owner"), F.count("*").alias("copies"))
-    found = each.where("level = 1").join(owners, "hash").where(F.col("owner") < F.col("message_id"))
-    replies = found.groupBy("message_id").agg(F.min_by("owner", F.struct("copies", -F.col("owner"))).alias("reply_to"))
+    each = parts.select("message_id", F.explode("passages").alias("p")).select("message_id", F.col("p.level").alias("level"), passage_hash(F.col("p.passage")).alias("hash"))
+    found = latest_sayings(each.where("level <= 1"))
+    replies = found.groupBy("message_id").agg(F.min_by("said_by", F.struct("copies", -F.col("said_by"))).alias("reply_to"))
     # ``up`` is the message ``depth`` replies above; looking up its own ``up`` doubles the distance.
     rising = cut_lineage(replies.select("message_id", "reply_to", F.col("reply_to").alias("up"), F.lit(1).cast("bigint").alias("depth")), "replies")
     settled = rising.where("false")
