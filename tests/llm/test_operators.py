@@ -151,6 +151,13 @@ def test_quotes_belong_to_the_latest_earlier_message(spark):
     assert got == {1: (None, 1), 2: (1, 1), 3: (None, 3), 4: (3, 3), 5: (4, 3)}
 
 
+def test_deeper_quotes_stand_in_for_a_missing_parent(spark):
+    # Invented mail turns: message 2 is empty, and what message 4 answers is missing.
+    rows = [(1, "Opening"), (2, "> Opening\n\n"), (3, ">> Opening\n> \n\nStill here"), (4, ">>> Opening\n>> Still here\n> lost\n\nMe too"), (5, ">> Opening\n> Me too\n\nEnd")]
+    got = {r.message_id: (r.reply_to, r.conversation_id, r.depth) for r in quotes.link_quotations(spark.createDataFrame(rows, "message_id bigint, text string")).collect()}
+    assert got == {1: (None, 1, 0), 2: (1, 1, 1), 3: (1, 1, 1), 4: (3, 1, 2), 5: (4, 1, 3)}
+
+
 def test_latest_sayings_of_a_passage_in_many_parts(spark):
     rows = [(i, int(i % 3 > 0), i % 2 * 5) for i in range(400)] + [(7, 1, 9)]
     got = {(r.message_id, r.hash): r.said_by for r in quotes.latest_sayings(spark.createDataFrame(rows, "message_id bigint, level int, hash bigint")).collect()}

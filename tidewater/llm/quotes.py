@@ -4,9 +4,12 @@ A message quotes others in lines that start with ``>``, one sign per level. Each
 run of lines at one level is a passage, normalised and hashed. What a message
 says itself (level 0) is looked up by passage: a quote belongs to the latest earlier
 message that said it. A message replies to the one found for the passage it quotes at
-level 1 with the fewest copies. Following replies upwards by doubling finds the start of every
-conversation, so a thread of a thousand messages takes ten steps, and messages that
-have reached it take no further part.
+the lowest level that finds any, and there for the passage with the fewest copies. So a
+reply to an empty or missing message still joins the conversation it quotes.
+
+Following replies upwards by doubling finds the start of every conversation, so a
+thread of a thousand messages takes ten steps, and messages that have reached it take
+no further part.
 """
 
 from __future__ import annotations
@@ -80,8 +83,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parts = cut_lineage(messages.where("message_id IS NOT NULL").select("message_id", quoted_passages(F.col("text")).alias("passages")), "passages")
     parts = parts.dropDuplicates(["message_id"])
     each = parts.select("message_id", F.explode("passages").alias("p")).select("message_id", F.col("p.level").alias("level"), passage_hash(F.col("p.passage")).alias("hash"))
-    found = latest_sayings(each.where("level <= 1"))
-    replies = found.groupBy("message_id").agg(F.min_by("said_by", F.struct("copies", -F.col("said_by"))).alias("reply_to"))
+    replies = latest_sayings(each).groupBy("message_id").agg(F.min_by("said_by", F.struct("level", "copies", -F.col("said_by"))).alias("reply_to"))
     # ``up`` is the message ``depth`` replies above; looking up its own ``up`` doubles the distance.
     rising = cut_lineage(replies.select("message_id", "reply_to", F.col("reply_to").alias("up"), F.lit(1).cast("bigint").alias("depth")), "replies")
     settled = rising.where("false")
