@@ -78,6 +78,15 @@ def test_main_text_of_a_page():
     assert html_text.page_blocks(None) == []
 
 
+def test_all_words_and_all_parts_of_a_page_count():
+    one, two = html_text.block_vectors([(["p"], "word " * 600 + last, 0.0) for last in ("here", "gone")])
+    assert (one != two).any()
+    # Only the last block is in a part with a name.
+    pages = [[([], "text", 0.0)] * 5 + [(["footer"], "text", 0.0)]] * 4
+    net = html_text.train_labeller(pages, steps=10, max_blocks=3)
+    assert any((a != b).any() for a, b in zip(net.weights, html_text.BlockLabeller().weights, strict=True))
+
+
 def test_base_score_and_blocks_do_not_matter(docs):
     few, many = ({(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in ngram_lm.score_texts(docs, docs.doc_id < 8, size).collect()} for size in (10**7, 900))
     assert few == many and (1, 1, 1) in {r[:3] for r in few}

@@ -95,11 +95,14 @@ def page_blocks(html: str | None) -> list[tuple[list[str], str, float]]:
     return parser.blocks
 
 
+@lru_cache(1 << 16)
+def _word_hash(word: str) -> int:
+    return crc32(word.encode())
+
+
 def _hashed(words: Iterable[str], size: int) -> np.ndarray:
-    out = np.zeros(size, np.float32)
-    for w in words:
-        h = crc32(w.encode())
-        out[h % size] += 1 if h >> 16 & 1 else -1
+    h = np.fromiter(map(_word_hash, words), np.int64)
+    out = np.bincount(h % size, (h >> 16 & 1) * 2 - 1, size).astype(np.float32)
     return out / max(float(np.linalg.norm(out)), 1e-6)
 
 
@@ -109,8 +112,8 @@ def _around(names: tuple[str, ...]) -> np.ndarray:
 
 
 def block_vectors(blocks: list[tuple[list[str], str, float]]) -> np.ndarray:
-    """One row per block: hashed names around it, hashed words, its length and its share of links."""
-    rows = [np.r_[_around(tuple(names)), _hashed(text[:2000].lower().split()[:50], WORDS), np.log1p(len(text)) / 8, linked]
+    """One row per block: hashed names around it, all its words hashed, its length and its share of links."""
+    rows = [np.r_[_around(tuple(names)), _hashed(text.lower().split(), WORDS), np.log1p(len(text)) / 8, linked]
             for names, text, linked in blocks]
     return np.array(rows, np.float32).reshape(-1, PATH + WORDS + 2)
 
@@ -189,26 +192,32 @@ class BlockLabeller:
                 np.einsum("tbh,tb->h", both, error)[:, None]]
 
 
-def train_labeller(pages: list[list[tuple[list[str], str, float]]], steps: int = 600, size: int = 16, seed: int = 7) -> BlockLabeller:
-    """Fit a labeller to the blocks of pages that name their parts, with Adam."""
+def train_labeller(pages: list[list[tuple[list[str], str, float]]], steps: int = 600, size: int = 16, seed: int = 7, max_blocks: int = 200) -> BlockLabeller:
+    """Fit a labeller to the blocks of pages that name their parts, with Adam.
+
+    Every step reads ``size`` pages. Of a page with more than ``max_blocks`` blocks it reads
+    that many in a row from a random place, so all parts of long pages take part.
+    """
     r, net = np.random.default_rng(seed), BlockLabeller(seed)
-    pages = [p[:200] for p in pages if any(named_label(n) is not None for n, _, _ in p)]
+    pages = [p for p in pages if any(named_label(n) is not None for n, _, _ in p)]
     vectors = [block_vectors(p) for p in pages]
     mean, spread = [np.zeros_like(w) for w in net.weights], [np.zeros_like(w) for w in net.weights]
     for step in range(1, steps + 1 if pages else 1):
         chosen, labels = [], []
         for k in r.integers(len(pages), size=size):
+            first = int(r.integers(len(pages[k]) - max_blocks + 1)) if len(pages[k]) > max_blocks else 0
+            page = pages[k][first:first + max_blocks]
             swap: dict[str, str] = {}
-            for n in sorted({n for names, _, _ in pages[k] for n in names}):
+            for n in sorted({n for names, _, _ in page for n in names}):
                 kind = WANTED if n in WANTED else UNWANTED if n in UNWANTED else None
                 swap[n] = str(r.choice(kind)) if kind and r.random() < 0.7 else n
-            names = [[swap[n] for n in around] for around, _, _ in pages[k]]
+            names = [[swap[n] for n in around] for around, _, _ in page]
             # Often a few paragraphs at the start or end move to an unwanted part, as notices or comments would look.
             wanted = [i for i, around in enumerate(names) if named_label(around)]
             moved, some = str(r.choice(UNWANTED)), int(r.integers(0, max(len(wanted), 2) // 2 + 1))
             for i in (wanted[:some] if r.random() < 0.5 else wanted[len(wanted) - some:]) if r.random() < 0.7 else []:
                 names[i] = [moved if n in WANTED else n for n in names[i]]
-            chosen.append(vectors[k].copy())
+            chosen.append(vectors[k][first:first + max_blocks].copy())
             chosen[-1][:, :PATH] = [_around(tuple(n)) for n in names]
             labels.append(np.array([-1 if (v := named_label(n)) is None else v for n in names]))
         for w, g, m, s in zip(net.weights, net.probabilities(chosen, labels), mean, spread, strict=True):
@@ -218,10 +227,14 @@ def train_labeller(pages: list[list[tuple[list[str], str, float]]], steps: int =
     return net
 
 
-def fit_labeller(pages: DataFrame, sample: int = 300) -> BlockLabeller:
-    """Train on at most about ``sample`` of the ``pages`` (``page_id, html``), chosen by a hash of the id."""
+def fit_labeller(pages: DataFrame, sample: int = 300, max_chars: int = 200_000) -> BlockLabeller:
+    """Train on at most about ``sample`` of the ``pages`` (``page_id, html``), chosen by a hash of the id.
+
+    The sample is held in memory, so pages of ``max_chars`` characters or more are not trained
+    on. This bounds training only: the labeller reads pages of any length whole.
+    """
     share = min(1.0, sample / max(pages.count(), 1))
-    chosen = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(share * 1_000_000)).where(F.length("html") < 200_000)
+    chosen = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(share * 1_000_000)).where(F.length("html") < max_chars)
     return train_labeller([page_blocks(r["html"]) for r in chosen.select("page_id", "html").orderBy("page_id").toLocalIterator()])
 
 
