@@ -111,6 +111,14 @@ def test_contamination_in_one_or_many_blocks(spark, docs, none):
     assert contamination.drop_contaminated(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_every_document_keeps_its_row_in_one_or_many_blocks(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (None, "x a b y"), (None, "nothing"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, "a b"), (2, "b c"), (3, "d")], "item_id bigint, text string")
+    one, many = (Counter((r.doc_id, r.n_words, tuple(map(tuple, r.spans)), tuple(r["items"])) for r in contamination.benchmark_passages(docs, bench, block_chars=n).collect()) for n in (10**6, 1))
+    assert one == many == Counter([(1, 4, ((0, 4),), (1, 2, 3))] * 2 + [(None, 4, ((1, 3),), (1,)), (None, 1, (), ()), (2, 0, (), ())])
+
+
 def contamination_spans(row):
     return {w for s in row.spans for w in range(s.start, s.stop)}
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,11 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.fm_index import FMIndex
-from tidewater.session import read_table
+from tidewater.session import cut_lineage, read_table
 
 #: Letters A-Z become small; ASCII digits, small letters and all bytes beyond ASCII stay; the rest separates words.
 _WORD_BYTES = bytes(c if chr(c).isalnum() and c < 128 or c > 127 else 32 for c in range(256)).lower()
-RESULT = "doc_id bigint, n_words bigint, spans array<struct<start:bigint,stop:bigint>>, items array<bigint>"
+RESULT = "row_id bigint, doc_id bigint, n_words bigint, spans array<struct<start:bigint,stop:bigint>>, items array<bigint>"
 _INDEXED_CHARS = 8_000_000
 
 
@@ -112,8 +113,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     ``spans`` are ranges of words, sorted and apart from each other; ``items`` the
     ``item_id`` of the items found. An item of fewer words than ``window`` is
     searched whole; null and wordless texts on either side have nothing to find.
-    Items without an id are found but not listed. With several blocks of
-    benchmark text, equal ``doc_id`` are taken for one document.
+    Items without an id are found but not listed. Every row of ``docs`` has one
+    row here, also where ``doc_id`` is repeated or null.
     """
     def search(phrases):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,21 +122,28 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
                 ends = np.cumsum([len(t or "") for t in frame["text"]]) // _INDEXED_CHARS
                 for _, part in frame.groupby(ends, sort=False):
                     found = search_texts(list(part["text"]), phrases.value)
-                    yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_words": [n for n, _, _ in found],
+                    yield pd.DataFrame({"row_id": part["row_id"].to_numpy(), "doc_id": part["doc_id"].to_numpy(), "n_words": [n for n, _, _ in found],
                                         "spans": [[{"start": a, "stop": b} for a, b in s.tolist()] for _, s, _ in found],
                                         "items": [sorted(i) for _, _, i in found]})
         return run
 
-    blocks = [docs.select("doc_id", "text").mapInPandas(search(docs.sparkSession.sparkContext.broadcast(p)), RESULT)
-              for p in _phrase_blocks(benchmark, window, block_chars)]
-    found = blocks[0]
-    for more in blocks[1:]:
-        found = found.union(more)
+    blocks = [docs.sparkSession.sparkContext.broadcast(p) for p in _phrase_blocks(benchmark, window, block_chars)]
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text")
     if len(blocks) == 1:
-        return found
-    joined = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
+        return rows.mapInPandas(search(blocks[0]), RESULT).drop("row_id")
+    # Written once, so that a row has the same number in the search for every block.
+    rows = cut_lineage(rows, "numbered_documents")
+    found = reduce(DataFrame.union, [rows.mapInPandas(search(p), RESULT) for p in blocks])
+    joined = found.groupBy("row_id").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
                                          F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return joined
+    return joined.mapInPandas(_merge_finds, RESULT).drop("row_id")
+
+
+def _merge_finds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows whose spans come from several blocks, with overlapping and touching ones made one."""
+    for frame in batches:
+        spans = [_merge(np.array([(x["start"], x["stop"]) for x in s])).tolist() if len(s) else [] for s in frame["spans"]]
+        yield frame.assign(spans=[[{"start": a, "stop": b} for a, b in s] for s in spans])
 
 
 def words_found(spans: Column) -> Column:
