@@ -182,6 +182,15 @@ def test_latest_sayings_of_a_passage_in_many_parts(spark):
     assert got == {k: v for k, v in want.items() if v is not None}
 
 
+def test_rows_are_removed_by_themselves_not_by_id(spark):
+    long = " ".join(f"t{i}" for i in range(400))
+    rows = [(None, "a b c"), (1, "a b c"), (1, "clean words here"), (2, long), (None, long), (3, long), (3, "some other text")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, "a b c")], "item_id bigint, text string")
+    assert Counter(map(tuple, contamination.drop_contaminated(docs, bench).collect())) == Counter(rows[2:])
+    assert Counter(map(tuple, simhash.drop_near_duplicates(docs).collect())) == Counter([rows[1], rows[2], rows[3], rows[6]])
+
+
 def test_pipeline_runs_over_odd_rows(spark, data_dir):
     import corpus_pipeline
     assert Path(corpus_pipeline.__file__).exists()

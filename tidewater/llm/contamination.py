@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.fm_index import FMIndex
-from tidewater.session import cut_lineage, read_table
+from tidewater.session import cut_lineage, number_rows, read_table
 
 #: Letters A-Z become small; ASCII digits, small letters and all bytes beyond ASCII stay; the rest separates words.
 _WORD_BYTES = bytes(c if chr(c).isalnum() and c < 128 or c > 127 else 32 for c in range(256)).lower()
@@ -161,9 +161,10 @@ def contaminated(n_words: Column, n_hit: Column) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, all columns unchanged."""
-    found = benchmark_passages(docs, benchmark)
-    bad = found.where(contaminated(F.col("n_words"), words_found(F.col("spans")))).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    rows = number_rows(docs)
+    found = benchmark_passages(rows.select(F.col("row_id").alias("doc_id"), "text"), benchmark)
+    bad = found.where(contaminated(F.col("n_words"), words_found(F.col("spans")))).select(F.col("doc_id").alias("row_id"))
+    return rows.join(bad, "row_id", "left_anti").select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.session import cut_lineage, read_table
+from tidewater.session import cut_lineage, number_rows, read_table
 
 WIDTH = 31
 
@@ -153,10 +153,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest ``doc_id``; all columns unchanged."""
-    groups = near_duplicates(docs, shingle, distance)
-    others = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    """One document of each group of near duplicates, the one with the smallest ``doc_id``; all columns unchanged.
+
+    Rows are told apart by themselves, so ``doc_id`` may be repeated or null; a row without one is kept only where no other has one.
+    """
+    rows = number_rows(docs)
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), shingle, distance).select(F.col("doc_id").alias("row_id"), "component_id")
+    first = F.min_by("row_id", F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
+    kept = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(first.alias("row_id")).select("row_id")
+    return rows.join(kept, "row_id", "left_semi").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

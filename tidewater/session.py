@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -97,3 +98,8 @@ def cut_lineage(df: DataFrame, name: str = "materialised") -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def number_rows(df: DataFrame) -> DataFrame:
+    """``df`` written once with a number of its own for every row, ``row_id``, that later reads share."""
+    return cut_lineage(df.withColumn("row_id", F.monotonically_increasing_id()), "numbered_rows")
