@@ -1,5 +1,6 @@
 """Personal data in texts made up for the tests: plain patterns as a reference, disguises by what they hide."""
 
+import hashlib
 import re
 import time
 
@@ -77,3 +78,14 @@ def test_column_of_spans(spark):
     found = [[tuple(s) for s in r[0]] for r in docs.orderBy("doc_id").select(P.personal_data(docs.text)).collect()]
     assert found == [[], [], *[[(2, 14, "email", False), (19, 36, "email", True)]] * 2]
     assert docs.limit(0).select(P.personal_data(docs.text)).count() == 0
+
+
+def test_report_of_a_table(spark, tmp_path):
+    texts = [None, "ann@site.org, +49 30 1234567 and 10.0.0.1", "bob [at] site.org or 4111 1111 1111 1111"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in P.document_personal_data(spark, str(tmp_path)).collect():
+        plain = sorted(reference(texts[r.doc_id] or ""))
+        listed = ",".join(f"{P.KINDS[k]}:{s}:{e}" for s, k, e in plain)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[1] == kind for s in plain) for kind in range(4)]
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert r.spans == (listed if r.doc_id < 2 else f"email:0:17,{listed}")

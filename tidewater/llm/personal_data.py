@@ -199,6 +199,10 @@ def personal_data(text: Column) -> Column:
     return find(text)
 
 
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -208,5 +212,4 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     found = read_table(spark, base_dir, "documents").select("doc_id", personal_data(F.col("text")).alias("found"))
     plain = F.filter("found", lambda s: ~s["disguised"])
     return found.select(
-        "doc_id", *[F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS],
-        F.sha2(_listed(plain).cast("binary"), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+        "doc_id", *[_count(plain, k) for k in KINDS], F.sha2(_listed(plain).cast("binary"), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
