@@ -2,11 +2,13 @@
 
 import os
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm import contamination, html_text, languages, ngram_lm, packing, quality, quotes, simhash, token_counts, toxicity
 from tidewater.llm.fm_index import FMIndex
@@ -196,3 +198,13 @@ def test_pipeline_runs_over_odd_rows(spark, data_dir):
     assert Path(corpus_pipeline.__file__).exists()
     packed = corpus_pipeline.run(spark, f"{data_dir}/odd")
     assert packed.count() > 0 and packed.selectExpr("max(offset + length)").first()[0] <= 2048
+
+
+@pytest.mark.parametrize("text", [">" * 100_000 + " deep", "> \t" * 50_000 + "deep", "\n".join(f"{'>' * (i // 7 % 3)} line {i}" for i in range(100_000)), "same\n" * 100_000])
+def test_quotes_of_very_long_messages(spark, text):
+    start = time.perf_counter()
+    found = spark.createDataFrame([(text,)], "text string").select(quotes.quoted_passages(F.col("text"))).first()[0]
+    assert time.perf_counter() - start < 20
+    signs = [re.match(r"[ \t>]*", line)[0] for line in text.split("\n")]
+    assert "\n".join(p.passage for p in found) == "\n".join(line[len(s):] for line, s in zip(text.split("\n"), signs, strict=True) if line[len(s):])
+    assert max(p.level for p in found) == max(s.count(">") for s in signs)

@@ -14,6 +14,8 @@ no further part.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,25 +27,33 @@ def quoted_passages(text: Column) -> Column:
     """Runs of lines at one quote level, as an array of ``level, passage`` in text order.
 
     White space between signs is ignored, and blank lines end a passage without
-    being one.
+    being one. Time grows with the length of the text, however many lines or signs it has.
     """
-    signs = r"^[ \t]*(?:>[ \t]*)*"
+    signs = r"^[ \t>]*"
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), lambda x: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(x, signs, 0), "[^>]", "")).alias("level"), F.regexp_replace(x, signs, "").alias("passage")))
-    # Lines with equal level and text in them join the passage before; it sits in ``last`` until it ends.
-    none = F.struct(F.lit(-1).alias("level"), F.lit("").alias("passage"))
-    start = F.struct(F.array().cast("array<struct<level:int,passage:string>>").alias("done"), none.alias("last"))
 
-    def close(a: Column) -> Column:
-        return F.when(a["last"]["level"] >= 0, F.concat(a["done"], F.array(a["last"]))).otherwise(a["done"])
+    def blank(line: Column) -> Column:
+        return F.trim(line["passage"]) == ""
+
+    def starts(lines: Column) -> Column:
+        def new(line: Column, at: Column) -> Column:
+            before = F.get(lines, at - 1)
+            return F.when((at == 0) | blank(line) | blank(before) | (line["level"] != before["level"]), at)
+        return F.filter(F.transform(lines, new), lambda at: at.isNotNull())
+
+    def passages(lines: Column, starts: Column) -> Column:
+        def joined(at: Column, k: Column) -> Column:
+            run = F.slice(lines, at + 1, F.coalesce(F.get(starts, k + 1), F.size(lines)) - at)
+            return F.struct(F.get(lines, at)["level"].alias("level"), F.array_join(F.transform(run, lambda x: x["passage"]), "\n").alias("passage"))
+        return F.filter(F.transform(starts, joined), lambda p: ~blank(p))
+
+    return _bound(lines, lambda x: _bound(starts(x), lambda at: passages(x, at)))
 
-    def add(a: Column, x: Column) -> Column:
-        blank, same = F.trim(x["passage"]) == "", x["level"] == a["last"]["level"]
-        joined = F.struct(x["level"].alias("level"), F.concat(a["last"]["passage"], F.lit("\n"), x["passage"]).alias("passage"))
-        return F.when(same & ~blank, F.struct(a["done"].alias("done"), joined.alias("last"))).otherwise(
-            F.struct(close(a).alias("done"), F.when(blank, none).otherwise(x).alias("last")))
 
-    return F.aggregate(lines, start, add, close)
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, also where ``use`` needs it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def passage_hash(passage: Column) -> Column:
