@@ -8,6 +8,8 @@ caught by ``try_cast``. All checks are native expressions.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,20 +39,45 @@ def parse_decimal(col: Column | str, to: str = "double") -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(to))
 
 
-# Sums are exact in decimal to this many places, so the result does not depend on how
-# rows are spread over partitions or on the order partial sums are merged.
-MEAN_SCALE = 6
+# A double is summed in parts by magnitude, so that no sum depends on how rows are spread over
+# partitions or on the order in which partial sums are merged.
+_UNIT = 22
 
 
-def exact_sum(col: Column | str) -> Column:
-    """Sum of non-null values as a double, for every double.
+def exact_parts(col: Column | str) -> dict[str, Column]:
+    """A double as three summands that can be added up, in aggregates and windows, without rounding.
 
-    Values are summed in decimal. What a decimal of six places leaves over, all of
-    a very large value and the end of a very small one, is summed beside it.
+    ``coarse`` holds it to six decimal places (up to 10^20), ``fine`` what that rounding
+    left over, in whole units of 10^-22. ``rest`` is a plain double for what neither can hold: larger values,
+    infinities, NaN and digits behind the 22nd place; it is 0 for all others. All are null for a null.
     """
-    c = _c(col)
-    part = F.coalesce(c.try_cast(f"decimal(18,{MEAN_SCALE})"), F.when(c.isNotNull(), F.lit(0).cast(f"decimal(18,{MEAN_SCALE})")))
-    return F.sum(part).cast("double") + F.sum(c - part.cast("double"))
+    c = _c(col).cast("double")
+    coarse, exact = c.try_cast("decimal(26,6)"), c.try_cast(f"decimal(35,{_UNIT})")
+    # Shifted in two steps, as a decimal type has no room for all places of both factors.
+    left = (exact - coarse.try_cast(f"decimal(35,{_UNIT})")).cast(f"decimal({_UNIT},{_UNIT})")
+    fine = ((left * F.lit(10**11)).cast("decimal(18,11)") * F.lit(10**11)).cast("decimal(18,0)")
+    rest = F.when(coarse.isNull(), c).when(exact.cast("double") != c, c - exact.cast("double")).otherwise(F.when(c.isNotNull(), 0.0))
+    some = c.isNotNull()
+    return {"coarse": F.when(some, F.coalesce(coarse, F.lit(0).cast("decimal(26,6)"))),
+            "fine": F.when(some, F.coalesce(fine, F.lit(0).cast("decimal(18,0)"))), "rest": rest}
+
+
+def parts_value(parts: Mapping[str, Column]) -> Column:
+    """The double that (sums of) ``exact_parts`` stand for."""
+    return parts["coarse"].cast("double") + parts["fine"].cast("double") / F.lit(10.0**_UNIT) + parts["rest"]
+
+
+def same_value(a: Mapping[str, Column], b: Mapping[str, Column]) -> Column:
+    """Whether two (sums of) ``exact_parts`` stand for the same number, compared without rounding."""
+    coarse, fine = (a["coarse"] - b["coarse"]).cast("decimal(38,6)"), (a["fine"] - b["fine"]).cast("decimal(38,0)")
+    per_step = F.lit(10 ** (_UNIT - 6))
+    steps = ((fine - fine % per_step) / per_step).cast("decimal(38,6)") / F.lit(10**6)
+    return (fine % per_step == 0) & (coarse + steps == 0) & (a["rest"] == b["rest"])
+
+
+def exact_sum(col: Column | str) -> Column:
+    """Sum of non-null values as a double, for every double."""
+    return parts_value({k: F.sum(p) for k, p in exact_parts(col).items()})
 
 
 def exact_mean(col: Column | str) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tidewater.functions.numbers import exact_sum
+
 
 def with_counters(df: DataFrame, name: str = "counters", **counters: Column) -> tuple[DataFrame, Observation]:
     """``df`` unchanged plus an observation of ``counters`` (name -> aggregate expression)."""
@@ -22,6 +24,6 @@ def reading_counters() -> dict[str, Column]:
     """Rows seen, total of non-null temperatures, and rows with a null temperature."""
     return {
         "rows": F.count(F.lit(1)),
-        "temp_sum": F.sum(F.col("temperature").cast("decimal(18,6)")).cast("double"),
+        "temp_sum": exact_sum("temperature"),
         "null_temps": F.count(F.when(F.col("temperature").isNull(), 1)),
     }

@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.numbers import MEAN_SCALE
+from tidewater.functions.numbers import exact_parts, parts_value, same_value
 from tidewater.session import cut_lineage
 
 POSITION = "position"
@@ -33,14 +33,14 @@ def ordered_parts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   target_rows: int = 1_000_000) -> tuple[DataFrame, Column]:
     """``df`` split by range on ``keys`` and ``order``, and the column with the part's number.
 
-    The number never falls along ``order`` within a key. Range bounds come from a
-    sample, so the rows are written once and everything after reads the same
-    parts. There are at least as many parts as shuffle partitions, and more
-    where these would hold over ``target_rows`` rows.
+    The number never falls along ``order`` within a key. ``df`` is worked out and
+    written once; its rows are counted, sampled for the bounds of the ranges and
+    split from there, and everything after reads the same parts. There are at least as many parts as
+    shuffle partitions, and more where these would hold over ``target_rows`` rows.
     """
-    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(least, df.count() // target_rows + 1)
-    split = df.repartitionByRange(parts, *keys, *order).withColumn("_chunk", F.spark_partition_id())
+    rows = cut_lineage(df, "unordered")
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // target_rows + 1)
+    split = rows.repartitionByRange(parts, *keys, *order).withColumn("_chunk", F.spark_partition_id())
     return cut_lineage(split, "ordered_parts"), F.col("_chunk")
 
 
@@ -103,17 +103,15 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return out.drop(*drop)
 
 
-def exact_value(col: Column | str) -> Column:
-    """A double as an exact decimal for running sums."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(f"decimal(18,{MEAN_SCALE})")
+#: Types wide enough for sums of ``exact_parts``.
+_WIDE = {"coarse": "decimal(38,6)", "fine": "decimal(38,0)", "rest": "double"}
 
 
 def trailing_frame_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
                         value: str, preceding: int = 2) -> DataFrame:
     """Count and mean of ``value`` over each row and its ``preceding`` predecessors per key.
 
-    The frame is computed by a native window within each (key, chunk), so the
+    Frames are gathered by a native window within each (key, chunk), so the
     full rows are shuffled once. Only the first ``preceding`` rows of a chunk can
     reach into earlier chunks; they are completed from the last ``preceding``
     rows before their chunk, which come from a small per-chunk table joined on
@@ -122,42 +120,42 @@ def trailing_frame_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
     non-null values, null if none).
     """
     keys = list(keys)
-    zero = F.lit(0).cast(f"decimal(18,{MEAN_SCALE})")
-    wide = F.lit(0).cast(f"decimal(28,{MEAN_SCALE})")
-    base = df.withColumn("_chunk", chunk).withColumn("_v", exact_value(value))
+    base = df.withColumn("_chunk", chunk).withColumn("_v", F.struct(*[part.alias(k) for k, part in exact_parts(value).items()]))
     ordered = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    frame = ordered.rowsBetween(-preceding, Window.currentRow)
     local = base.select(
         "*", F.row_number().over(ordered).alias("_pos"),
         F.count(F.lit(1)).over(Window.partitionBy(*keys, "_chunk")).alias("_n"),
-        F.count(F.lit(1)).over(frame).alias("_lc"),
-        F.coalesce(F.sum("_v").over(frame), zero).alias("_ls"),
-        F.count("_v").over(frame).alias("_lv"))
+        F.collect_list("_v").over(ordered.rowsBetween(-preceding, Window.currentRow)).alias("_frame"))
 
     tails = (local.where(F.col("_pos") > F.col("_n") - preceding)
              .groupBy(*keys, "_chunk")
              .agg(F.sort_array(F.collect_list(F.struct("_pos", "_v"))).alias("_tail")))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(-preceding, -1)
-    carried = F.flatten(F.collect_list("_tail").over(earlier))
+    carried = F.transform(F.flatten(F.collect_list("_tail").over(earlier)), lambda x: x["_v"])
     carry = tails.select(*keys, "_chunk", carried.alias("_carry"))
 
     # Every row meets its chunk's carry on the (key, chunk) partitioning the window already has;
     # only the first ``preceding`` rows of a chunk take anything from it.
     joined = local.join(carry, on=[*keys, "_chunk"], how="left")
-    need = F.lit(preceding) - F.col("_pos") + 1
     have = F.coalesce(F.size("_carry"), F.lit(0))
-    take = F.when(F.col("_pos") <= preceding, F.least(need, have)).otherwise(F.lit(0))
-    extra = F.when(take > 0, F.slice("_carry", have - take + 1, take)).otherwise(
-        F.array().cast("array<struct<_pos:int,_v:decimal(18,6)>>"))
-    fixed = joined.select(
-        *[c for c in local.columns if c not in ("_lc", "_ls", "_lv")],
-        (F.col("_lc") + F.size(extra)).alias("_lc"),
-        (F.col("_ls") + F.aggregate(extra, wide, lambda acc, x: (acc + F.coalesce(x["_v"], zero)).cast(
-            "decimal(28,6)"))).alias("_ls"),
-        (F.col("_lv") + F.size(F.filter(extra, lambda x: x["_v"].isNotNull()))).alias("_lv"))
-    return (fixed.withColumn("cnt", F.col("_lc").cast("bigint"))
-                 .withColumn("avg_value", F.try_divide(F.col("_ls").cast("double"), F.col("_lv").cast("double")))
-                 .drop("_chunk", "_v", "_pos", "_n", "_lc", "_ls", "_lv"))
+    take = F.least(F.lit(preceding) - F.col("_pos") + 1, have)
+    frame = joined.withColumn("_frame", F.when(take > 0, F.concat(F.slice("_carry", have - take + 1, take), "_frame")).otherwise(F.col("_frame")))
+    total = {k: _array_sum("_frame", k, wide) for k, wide in _WIDE.items()}
+    present = F.size(F.filter("_frame", lambda x: x["rest"].isNotNull()))
+    return (frame.withColumn("cnt", F.size("_frame").cast("bigint"))
+                 .withColumn("avg_value", F.try_divide(parts_value(total), present.cast("double")))
+                 .drop("_chunk", "_v", "_pos", "_n", "_frame", "_carry"))
+
+
+def _array_sum(array: str, field: str, wide: str) -> Column:
+    zero = F.lit(0).cast(wide)
+    return F.aggregate(array, zero, lambda total, x: (total + F.coalesce(x[field], zero)).cast(wide))
+
+
+def mean_sums(value: str) -> dict[str, Column]:
+    """The summands of a running mean of ``value``, for ``running_totals``: its exact parts and the count of non-null values."""
+    parts = {f"_{k}": F.coalesce(part, F.lit(0).cast(_WIDE[k])) for k, part in exact_parts(value).items()}
+    return {**parts, "_c": F.col(value).isNotNull().cast("bigint")}
 
 
 def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
@@ -169,26 +167,18 @@ def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     that moves the mean (compared as exact fractions) emits a retraction of the
     old mean and an add of the new one, both with the row's ``seq``.
     """
-    zero = F.lit(0).cast(f"decimal(18,{MEAN_SCALE})")
-    pre = running_totals(df, keys, order, chunk, sums={
-        "_s": F.coalesce(exact_value(value), zero),
-        "_c": F.col(value).isNotNull().cast("bigint"),
-    })
-    return mean_changelog_entries(pre, keys, seq, value)
+    return mean_changelog_entries(running_totals(df, keys, order, chunk, sums=mean_sums(value)), keys, seq, value)
 
 
 def mean_changelog_entries(pre: DataFrame, keys: Sequence[str], seq: str, value: str) -> DataFrame:
-    """Changelog rows from running sums ``_s`` (exact) and ``_c`` (non-null count) that
-    include the current row: an add for the first value, a retraction and an add when
-    the mean moves, nothing otherwise."""
-    zero = F.lit(0).cast(f"decimal(18,{MEAN_SCALE})")
-    v = exact_value(value)
-    s0 = F.col("_s") - F.coalesce(v, zero)
-    c0 = F.col("_c") - F.lit(1)
+    """Changelog rows from the running ``mean_sums`` that include the current row: an add for
+    the first value, a retraction and an add when the mean moves, nothing otherwise."""
+    own, now = exact_parts(value), {k: F.col(f"_{k}") for k in _WIDE}
+    before, c0 = {k: now[k] - own[k] for k in now}, F.col("_c") - F.lit(1)
     first = c0 == 0
-    moved = (c0 > 0) & (v * c0 != s0)
-    new_mean = (F.col("_s").cast("double") / F.col("_c").cast("double"))
-    old_mean = F.try_divide(s0.cast("double"), c0.cast("double"))
+    moved = (c0 > 0) & ~same_value({k: own[k] * c0 for k in own}, before)
+    new_mean = parts_value(now) / F.col("_c").cast("double")
+    old_mean = F.try_divide(parts_value(before), c0.cast("double"))
     live = pre.where(F.col(value).isNotNull() & (first | moved))
     entries = F.when(first, F.array(F.struct(F.lit(True).alias("is_add"), new_mean.alias("avg_value")))).otherwise(
         F.array(F.struct(F.lit(False).alias("is_add"), old_mean.alias("avg_value")),

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tidewater.functions.numbers import exact_parts, parts_value
+
 
 def scalar_function(fn: Callable[[Any], Any], return_type: DataType | str) -> Callable[..., Column]:
     """A vectorised pandas UDF applying ``fn`` to every non-null value."""
@@ -130,6 +132,6 @@ class UserAggregate:
 def mean_aggregate(value: str) -> UserAggregate:
     """Mean of non-null values from an exact (sum, count) accumulator; null, never NaN, when empty."""
     return UserAggregate(
-        accumulators={"sum": F.sum(F.col(value).cast("decimal(18,6)")), "count": F.count(value)},
-        finish=lambda a: F.try_divide(a["sum"].cast("double"), a["count"].cast("double")),
+        accumulators={**{k: F.sum(part) for k, part in exact_parts(value).items()}, "count": F.count(value)},
+        finish=lambda a: F.try_divide(parts_value(a), a["count"].cast("double")),
     )

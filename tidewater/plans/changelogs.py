@@ -205,8 +205,7 @@ def mean_changelog_stream(spark: SparkSession, base_dir: str, by_sensor: bool, o
     job = "sensor_mean_changelog" if by_sensor else "global_mean_changelog"
     out_dir = out_dir or run_dir(spark, job)
     readings = stream_table(spark, base_dir, "readings").select(*keys, "temperature", *READING_ORDER)
-    zero = F.lit(0).cast("decimal(18,6)")
-    sums = {"_s": F.coalesce(R.exact_value("temperature"), zero), "_c": F.col("temperature").isNotNull().cast("bigint")}
+    sums = R.mean_sums("temperature")
 
     def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
         seed = spark.read.parquet(f"{prev}/keys") if prev else None
@@ -218,28 +217,17 @@ def mean_changelog_stream(spark: SparkSession, base_dir: str, by_sensor: bool, o
             pre = R.running_totals(seqd, keys, ["seq"], chunk, sums=sums, start=seed)
         else:
             g = seed.first() if seed is not None else None
-            values = {"n": g["start_n"], "_s": g["start__s"], "_c": g["start__c"]} if g else None
+            values = {"n": g["start_n"], **{name: g[f"start_{name}"] for name in sums}} if g else None
             pre = R.running_totals(seqd, keys, ["seq"], chunk, sums=sums, start_values=values)
         out = R.mean_changelog_entries(pre, keys, "seq", "temperature")
         out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp")).write.mode("overwrite").parquet(rows)
 
-        here = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bn"), F.sum(sums["_s"]).alias("_bs"),
-                                        F.sum(sums["_c"]).alias("_bc"))
-        if seed is not None:
-            both = seed.join(here, keys, "full") if keys else seed.unionByName(
-                here.select(F.col("_bn").alias("start_n"), F.col("_bs").alias("start__s"), F.col("_bc").alias("start__c")))
-        else:
-            both = here.select(*keys, F.col("_bn").alias("start_n"), F.col("_bs").alias("start__s"),
-                               F.col("_bc").alias("start__c"))
-        batch_cols = {"n": "_bn", "_s": "_bs", "_c": "_bc"}
-        if keys and seed is not None:
-            merged = both.select(*keys, *[(F.coalesce(F.col(f"start_{c}"), F.lit(0)) + F.coalesce(F.col(b), F.lit(0)))
-                                          .alias(f"start_{c}") for c, b in batch_cols.items()])
-        else:
-            merged = both.groupBy(*keys).agg(*[F.sum(f"start_{c}").alias(f"start_{c}") for c in batch_cols])
-        merged = merged.withColumn("start__s", F.col("start__s").cast("decimal(28,6)"))
+        here = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("start_n"), *[F.sum(col).alias(f"start_{name}") for name, col in sums.items()])
+        both = seed.unionByName(here) if seed is not None else here
+        # Sums of sums would grow in type from batch to batch.
+        merged = both.groupBy(*keys).agg(*[F.sum(c).cast(here.schema[c].dataType).alias(c) for c in here.columns if c not in keys])
         merged.write.mode("overwrite").parquet(f"{seeds}/keys")
-        n = seq0 + (here.agg(F.sum("_bn")).first()[0] or 0)
+        n = seq0 + (here.agg(F.sum("start_n")).first()[0] or 0)
         spark.createDataFrame([(int(n),)], "n bigint").write.mode("overwrite").parquet(f"{seeds}/seq")
 
     seeded_batches(readings, out_dir, f"{out_dir}/checkpoint", step)
