@@ -110,24 +110,50 @@ def test_running_word_count_stream_matches_sql(spark, sf_odd):
     assert_same(changelogs.running_word_count_stream(spark, sf_odd), sf_odd, changelogs.RUNNING_WORD_COUNT_SQL)
 
 
+SENSOR_TOPIC = "sensor_id string, temperature double, reading_ms bigint, src_partition int, src_offset bigint"
+
+
+def _land_and_run(spark, tmp_path, parts, *jobs):
+    """Land each part and resume all jobs after it; their results after the last."""
+    base = str(tmp_path / "base")
+    for part in parts:
+        spark.createDataFrame(part, SENSOR_TOPIC).coalesce(1).write.mode("append").parquet(f"{base}/readings.parquet")
+        found = [job(spark, base, out_dir=str(tmp_path / job.__name__)) for job in jobs]
+    return [df.collect() for df in found]
+
+
 def test_late_readings_are_dropped_and_counted(spark, tmp_path):
     from tidewater.plans import streams
-    schema = "sensor_id string, temperature double, reading_ms bigint, src_partition int, src_offset bigint"
-    base = str(tmp_path / "base")
     parts = [[("sensor_1", 30.1, 1905884465030, 0, 1), ("sensor_2", 32.1, 1905884466030, 0, 2), ("sensor_1", 33.1, 1905884468030, 0, 3)],
-             [("sensor_1", 35.1, 1905884461030, 0, 5), ("sensor_4", 36.1, 1905884455030, 0, 6), ("sensor_1", 31.0, 1905884469030, 0, 7)]]
-    for part in parts:
-        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{base}/readings.parquet")
-        stats = streams.sensor_stream_tumble_late(spark, base, out_dir=str(tmp_path / "stats"))
-        late = streams.sensor_late_row_count(spark, base, out_dir=str(tmp_path / "late"))
-        means = streams.sensor_stream_moving_mean(spark, base, out_dir=str(tmp_path / "means"))
+             [("sensor_1", 35.1, 1905884461030, 0, 5), ("sensor_4", 36.1, 1905884455030, 0, 6), ("sensor_1", 31.0, 1905884469030, 0, 7)],
+             [(None, None, 1905884479030, 0, 8)]]
+    stats, late, means = _land_and_run(spark, tmp_path, parts, streams.sensor_stream_tumble_late, streams.sensor_late_row_count, streams.sensor_stream_moving_mean)
     # Offset 6 lies in a window that had closed; offset 5 is behind the watermark, but its window was open.
-    assert {(r.sensor_id, r.cnt) for r in stats.collect()} == {("sensor_1", 4), ("sensor_2", 1)}
-    assert {(r.sensor_id, r.late_rows) for r in late.collect()} == {("sensor_1", 0), ("sensor_2", 0), ("sensor_4", 1)}
-    assert {(r.src_offset, r.cnt, round(r.avg_temp, 4)) for r in means.collect()} == {
+    assert {(r.sensor_id, r.cnt) for r in stats} == {("sensor_1", 4), ("sensor_2", 1)}
+    assert {(r.sensor_id, r.late_rows) for r in late} == {("sensor_1", 0), ("sensor_2", 0), ("sensor_4", 1)}
+    assert {(r.src_offset, r.cnt, round(r.avg_temp, 4)) for r in means} == {
         (1, 1, 30.1), (2, 1, 32.1), (3, 2, 31.6), (7, 3, 31.4)}
 
 
+def test_late_counts_over_several_batches(spark, tmp_path):
+    from tidewater.plans import streams
+    rows = [("sensor_1", 65), ("sensor_2", 66), ("sensor_1", 68), ("sensor_3", 69), ("sensor_1", 61), ("sensor_4", 55), ("sensor_3", 95), ("sensor_3", 64)]
+    parts = [[(s, 30.0, 1905884400030 + t * 1000, 0, i)] for i, (s, t) in enumerate(rows)]
+    (late,) = _land_and_run(spark, tmp_path, parts, streams.sensor_late_row_count)
+    assert {r.sensor_id: r.late_rows for r in late} == {"sensor_1": 0, "sensor_2": 0, "sensor_3": 1, "sensor_4": 1}
+
+
+def test_frames_wait_for_the_watermark_and_outlast_restarts(spark, tmp_path):
+    from tidewater.plans import streams
+    # Event seconds and temperatures per landing. The watermark is one second behind the latest of the landings before.
+    landings = [[(10, 10.0), (12, 12.0), (11, 11.0)], [(12, 12.0), (13, 13.0), (13, None)], [(9, 9.0), (13, 13.0), (14, 14.0)], [(12, 12.0), (30, 30.0)]]
+    parts = [[("s", v, 1000 * t, 0, 10 * k + i) for i, (t, v) in enumerate(part)] for k, part in enumerate(landings)]
+    (means,) = _land_and_run(spark, tmp_path, parts, streams.sensor_stream_moving_mean)
+    # Offsets 20 and 30 came too late, offset 31 still waits.
+    assert {r.src_offset: (r.cnt, round(r.avg_temp, 3)) for r in means} == {
+        0: (1, 10.0), 2: (2, 10.5), 1: (3, 11.0), 10: (3, 11.667), 11: (3, 12.333), 12: (3, 12.5), 21: (3, 13.0), 22: (3, 13.5)}
+
+
 def test_stream_changelogs_match_sql(spark, sf_odd):
     from oracle_compare import assert_same
     from tidewater.plans import changelogs as C
@@ -183,19 +209,3 @@ def test_row_separator_round_trip(spark, tmp_path):
     write_delimited(df, str(tmp_path / "c"), sep="#", line_sep=";")
     back = read_delimited(spark, str(tmp_path / "c"), "w string, n int", sep="#", line_sep=";")
     assert sorted(back.collect(), key=lambda r: r.n) == sorted(df.collect(), key=lambda r: r.n)
-
-
-def test_live_late_counts_follow_batch_watermark(spark, tmp_path):
-    from tidewater.streaming.late import committed_late_counts, late_counts_stream
-    rows = [("sensor_1", 30.1, 1905884465030), ("sensor_2", 32.1, 1905884466030),
-            ("sensor_1", 33.1, 1905884468030), ("sensor_3", 31.1, 1905884469030),
-            ("sensor_1", 35.1, 1905884461030), ("sensor_4", 36.1, 1905884455030)]
-    land = str(tmp_path / "land")
-    _land_one_file_per_batch(spark, rows, SENSOR_SCHEMA, land)
-    stream = (spark.readStream.schema(SENSOR_SCHEMA).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(land))
-    timed = stream.withColumn("ts", epoch_to_ts("reading_ms"))
-    late_counts_stream(timed, "sensor_id", "ts", "10 seconds", 1000, str(tmp_path / "out"), str(tmp_path / "ck"))
-    got = {r.sensor_id: (r.late_rows, r.rows) for r in committed_late_counts(spark, str(tmp_path / "out"),
-                                                                              "sensor_id").collect()}
-    assert got == {"sensor_1": (0, 3), "sensor_2": (0, 1), "sensor_3": (0, 1), "sensor_4": (1, 1)}

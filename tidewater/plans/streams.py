@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_split
 from tidewater.functions.timecols import epoch_to_ts
-from tidewater.operators import running as R
 from tidewater.operators.windows import (pane_compatible, pane_token_count, panes_to_windows, window_stats,
                                          windowed_token_count, with_watermark)
 from tidewater.session import run_dir, stream_table, use_rocksdb_state
 from tidewater.sinks import topics
 from tidewater.sinks.files import EXACT_CSV_WRITE, read_delimited
 from tidewater.sources.files import read_text
-from tidewater.streaming import late, runner
+from tidewater.streaming import runner
+from tidewater.streaming.frames import trailing_frames_stream
 
 _KEPT = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
          "ELSE string_split(rtrim(line, ' '), ' ') END")
@@ -190,31 +190,34 @@ def sensor_stream_tumble_late(spark: SparkSession, base_dir: str, delay: str = "
     timed = with_watermark(_timed_readings(spark, base_dir), "ts", delay)
     stats = window_stats(timed, ["sensor_id"], "ts", size, "temperature").select(
         "sensor_id", "cnt", F.col("avg_value").alias("avg_temp"), "window_end")
-    return _commit_latest(stats, "sensor_stream_tumble_late", out_dir, ["sensor_id", "window_end"])
+    return _commit_latest(stats, "sensor_stream_tumble_late", out_dir, ["sensor_id", "window_end"]).where("sensor_id IS NOT NULL")
 
 
-def sensor_late_row_count(spark: SparkSession, base_dir: str, delay_ms: int = 1000, size: str = "10 seconds",
+def sensor_late_row_count(spark: SparkSession, base_dir: str, delay: str = "1 second", size: str = "10 seconds",
                           out_dir: str | None = None) -> DataFrame:
-    """Per sensor, how many readings of the stream the watermark drops from the window statistics as late."""
+    """Per sensor, how many readings of the stream the watermark drops from the window statistics as late.
+
+    Spark drops late rows without naming them, so they are all timed readings less those that
+    the windows kept. Both are counted as streams and resume from ``out_dir``.
+    """
     out_dir = out_dir or run_dir(spark, "sensor_late_row_count")
-    late.late_counts_stream(_timed_readings(spark, base_dir), "sensor_id", "ts", size, delay_ms, f"{out_dir}/counts", f"{out_dir}/checkpoint")
-    return late.committed_late_counts(spark, f"{out_dir}/counts", "sensor_id").select("sensor_id", "late_rows")
+    kept = sensor_stream_tumble_late(spark, base_dir, delay, size, f"{out_dir}/kept").groupBy("sensor_id").agg(F.sum("cnt").alias("kept"))
+    counts = _timed_readings(spark, base_dir).where("sensor_id IS NOT NULL").groupBy("sensor_id").agg(F.count(F.lit(1)).alias("seen"))
+    seen = _commit_latest(counts, "sensor_late_row_count", f"{out_dir}/seen", ["sensor_id"])
+    return seen.join(kept, "sensor_id", "left").select("sensor_id", (F.col("seen") - F.coalesce("kept", F.lit(0))).alias("late_rows"))
 
 
-def sensor_stream_moving_mean(spark: SparkSession, base_dir: str, delay_ms: int = 1000, out_dir: str | None = None,
-                              target_rows: int = 1_000_000) -> DataFrame:
+def sensor_stream_moving_mean(spark: SparkSession, base_dir: str, delay: str = "1 second", out_dir: str | None = None) -> DataFrame:
     """Three-row moving count and mean per sensor over the on-time readings of the stream, in event-time order.
 
-    The stream commits the readings that are not behind the watermark; frames are formed over
-    all committed readings, so none waits for a watermark that a finished input never reaches.
+    Every reading is committed once the watermark has passed it; those that came later than
+    ``delay`` behind the latest event time are dropped. A reading without a ``sensor_id`` only moves the watermark.
     """
     out_dir = out_dir or run_dir(spark, "sensor_stream_moving_mean")
     order = ["ts", "src_partition", "src_offset"]
-    timed = _timed_readings(spark, base_dir).select("sensor_id", *order, "temperature")
-    late.on_time_stream(timed, "ts", delay_ms, f"{out_dir}/on_time", f"{out_dir}/checkpoint")
-    on_time, chunk = R.ordered_parts(spark.read.parquet(f"{out_dir}/on_time/rows").drop("batch"), ["sensor_id"], order, target_rows)
-    means = R.trailing_frame_mean(on_time, ["sensor_id"], order, chunk, "temperature", 2)
-    return means.select("sensor_id", *order, "cnt", F.col("avg_value").alias("avg_temp"))
+    means = trailing_frames_stream(_timed_readings(spark, base_dir).select("sensor_id", *order, "temperature"), "sensor_id", order, "temperature", delay)
+    runner.drain(means.withColumnRenamed("avg_value", "avg_temp"), f"{out_dir}/means", f"{out_dir}/checkpoint")
+    return spark.read.parquet(f"{out_dir}/means")
 
 
 def stream_text_files(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
