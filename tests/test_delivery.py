@@ -7,6 +7,7 @@ from oracle_compare import assert_same, rows_of
 
 from tidewater.plans import changelogs as C
 from tidewater.plans import delivery as P
+from tidewater.plans import streams
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -120,3 +121,39 @@ def test_chunk_ids_repeat_on_redelivery(spark, tmp_path):
     for chunk_id, _, _ in first:
         sizes[chunk_id] = sizes.get(chunk_id, 0) + 1
     assert all(1 <= n <= 400 for n in sizes.values()) and sum(sizes.values()) == 2500
+
+
+@pytest.mark.parametrize("job", [P.sensor_ingest_tumble_upsert, streams.sensor_ingest_tumble_upsert_stream])
+def test_windows_outside_the_calendar_are_quarantined(spark, tmp_path, job):
+    top, bottom = 253_402_300_800_000, -62_135_596_800_000
+    times = [2**63 - 1, -2**63, top - 10_001, top - 10_000, bottom - 10_001, bottom - 10_000, 1]
+    rows = [(0, i, f"s {i} {ms}") for i, ms in enumerate(times)]
+    df = spark.createDataFrame(rows, "src_partition int, src_offset bigint, msg_value string")
+    df.coalesce(1).write.parquet(f"{tmp_path}/sensor_messages.parquet")
+    kept = job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted(r.avg_temp for r in kept.select("avg_temp").collect()) == [2, 5, 6]
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine").select("src_offset", "reason").collect()
+    assert sorted(map(tuple, quarantined)) == [(i, "window_out_of_range") for i in (0, 1, 3, 4)]
+
+
+def test_csv_table_keeps_line_ends_inside_values(spark, tmp_path):
+    ids = ["a\rb", " c\r", "d", "", None]
+    df = spark.createDataFrame([(i, 1.5) for i in ids], "sensor_id string, temperature double")
+    df.coalesce(1).write.parquet(f"{tmp_path}/readings.parquet")
+    tables = spark.catalog.listTables()
+    got = P.sensor_projection_to_csv_table(spark, str(tmp_path))
+    assert sorted((r.id for r in got.collect()), key=repr) == sorted(ids, key=repr)
+    assert spark.catalog.listTables() == tables
+
+
+def test_targets_without_a_scheme_belong_to_the_default_file_system(spark):
+    from tidewater.session import qualified
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    assert qualified(spark, "/chunks") == "file:/chunks"
+    conf.set("fs.defaultFS", "viewfs://cluster")
+    conf.set("fs.viewfs.mounttable.cluster.link./chunks", "file:///tmp")
+    try:
+        assert qualified(spark, "/chunks") == "viewfs://cluster/chunks"
+    finally:
+        conf.set("fs.defaultFS", before)

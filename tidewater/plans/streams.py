@@ -323,10 +323,10 @@ def sensor_ingest_tumble_upsert_stream(spark: SparkSession, base_dir: str, out_d
     document by ``doc_id``. Rerun with the same ``out_dir`` to resume both."""
     from tidewater.plans.delivery import window_docs
     from tidewater.sinks import documents
-    from tidewater.sources.ingest import MALFORMED, parse_sensor_messages, valid_rows
+    from tidewater.sources.ingest import MALFORMED, parse_sensor_messages, valid_rows, with_valid_windows
     out_dir = out_dir or run_dir(spark, "sensor_ingest_tumble_upsert")
     use_rocksdb_state(spark)
-    parsed = parse_sensor_messages(stream_table(spark, base_dir, "sensor_messages"))
+    parsed = with_valid_windows(parse_sensor_messages(stream_table(spark, base_dir, "sensor_messages")), size)
     bad = parsed.where(F.col("status") == MALFORMED).select("src_partition", "src_offset", "raw_value", "reason")
     runner.drain(bad, f"{out_dir}/quarantine", f"{out_dir}/checkpoint-quarantine")
     docs = window_docs(valid_rows(parsed, ["sensor_id", "temperature", "reading_ms"]), size)

@@ -40,6 +40,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidewater/{job}/{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its file system, the cluster's default one if it names none."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def unique_name(prefix: str) -> str:
     """A session-unique name for a temporary view or table of one call."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

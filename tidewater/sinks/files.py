@@ -76,7 +76,7 @@ def declare_csv_table(spark: SparkSession, name: str, schema_ddl: str, path: str
 
     Fails if a table of that name already exists; nothing existing is replaced.
     """
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in {**EXACT_CSV_READ, "sep": sep}.items() if k != "lineSep")
+    opts = ", ".join(f"'{k}' '{v}'" for k, v in {**EXACT_CSV_READ, "sep": sep}.items())
     spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING csv OPTIONS ({opts}) LOCATION '{path}'")
     return name
 

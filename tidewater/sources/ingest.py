@@ -56,6 +56,21 @@ def parse_sensor_messages(df: DataFrame, value: str = "msg_value", keep: tuple[s
         F.when(three, parse_long(f[2])).alias("reading_ms"))
 
 
+# The first and the last moment, in epoch milliseconds, of the years a timestamp can be written in.
+FIRST_MS, END_MS = -62_135_596_800_000, 253_402_300_800_000
+
+
+def with_valid_windows(parsed: DataFrame, size: str) -> DataFrame:
+    """``parsed`` sensor messages, those whose window of ``size`` ends outside the years 0001 to 9999 as malformed."""
+    ms, size_ms = F.col("reading_ms"), F.expr(f"unix_millis(timestamp_millis(0) + INTERVAL '{size}')")
+    end = ms - F.pmod(ms, size_ms) + size_ms
+    # The end is only worked out near the allowed years, where it can't overflow.
+    fits = F.when(ms.between(F.lit(FIRST_MS) - size_ms, F.lit(END_MS)), (end >= FIRST_MS) & (end < END_MS)).otherwise(F.lit(False))
+    bad = (F.col("status") == VALID) & ~fits
+    return parsed.withColumn("reason", F.when(bad, "window_out_of_range").otherwise(F.col("reason"))).withColumn(
+        "status", F.when(bad, MALFORMED).otherwise(F.col("status")))
+
+
 def parse_tuple_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Parse ``'f0 f1 f2'`` triples; f2 is a 32-bit integer. Empty and all-space lines are skipped."""
     split = df.select(*keep, F.col(line).alias("raw_line"), java_split(line, " ").alias("_f"))
