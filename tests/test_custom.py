@@ -117,3 +117,20 @@ def test_hot_group_is_summarised_per_task(spark):
     assert got["hot"].n == 7920 and got["cold"].n == 80
     assert got["hot"].s == sum(i % 7 for i in range(8000) if i % 100)
     assert got["hot"].parts >= 8
+
+
+def test_smoothing_walks_through_groups_longer_than_a_batch(spark, tmp_path):
+    rows = [("a", None if i % 7 == 3 else float(i * i % 50), 1000 - i // 2, 0, i) for i in range(500)] + [("b", None, 5, 1, 0), ("b", 2.0, None, 1, 1)]
+    df = spark.createDataFrame([*rows, rows[5]], "sensor_id string, temperature double, reading_ms bigint, src_partition int, src_offset bigint")
+    df.repartition(3).write.parquet(f"{tmp_path}/readings.parquet")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    try:
+        got = {(r.sensor_id, r.src_offset): r.level for r in P.sensor_smoothed_temperature(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    level, expected = None, {("b", 0): None}
+    for sensor, value, _, _, offset in sorted(rows[:500], key=lambda r: r[2:]):
+        if value is not None:
+            level = value if level is None else level + 0.2 * (value - level)
+        expected[sensor, offset] = level
+    assert {k: v if v == v else None for k, v in got.items()} == pytest.approx(expected)

@@ -157,3 +157,15 @@ def test_targets_without_a_scheme_belong_to_the_default_file_system(spark):
         assert qualified(spark, "/chunks") == "viewfs://cluster/chunks"
     finally:
         conf.set("fs.defaultFS", before)
+
+
+def test_tables_are_read_back_in_ranges(spark, tmp_path):
+    from tidewater.sinks import jdbc
+    url = jdbc.embedded_url(str(tmp_path))
+    jdbc.execute(spark, url, ["CREATE TABLE T (K BIGINT, V INT)", "CREATE TABLE NO_ROWS (K BIGINT, V INT)"])
+    rows = [(k * k - 50, k) for k in range(100)] + [(None, -1), (-50, 0)]
+    jdbc.append_rows(spark.createDataFrame(rows, "k bigint, v int"), url, "T")
+    got = jdbc.read_rows(spark, url, "T", by="k", parts=5)
+    assert got.rdd.getNumPartitions() == 5
+    assert rows_of(got) == sorted(rows, key=repr)
+    assert jdbc.read_rows(spark, url, "NO_ROWS", by="k").count() == 0

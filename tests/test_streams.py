@@ -83,11 +83,23 @@ def test_ingest_tumble_upsert_stream(spark, request, which, tmp_path):
     assert_same(again, sf, delivery.SENSOR_WINDOW_DOCS_SQL)
 
 
-def test_keyed_publish_routes_equal_keys_together(spark, sf_small, tmp_path):
+def test_keyed_publish_gives_equal_keys_one_partition(spark, tmp_path):
     from pyspark.sql import functions as F
-    out = str(tmp_path / "pub")
-    P.keyed_word_publish(spark, sf_small, out_dir=out, writers=4)
-    files_per_key = (spark.read.parquet(f"{out}/topic").select("key", F.input_file_name().alias("f"))
-                     .groupBy("key").agg(F.countDistinct("f").alias("n")))
-    assert files_per_key.where("n > 1").count() == 0
-    assert files_per_key.count() > 100
+    # Three landed files, each with the same hot word.
+    for part in range(3):
+        lines = [(100 * part + i, f"hot word{i % 30}") for i in range(60)]
+        df = spark.createDataFrame(lines, "line_id bigint, line string").withColumn("arrival_ts", F.timestamp_seconds("line_id"))
+        df.coalesce(1).write.mode("append").parquet(f"{tmp_path}/text_lines.parquet")
+    with_small_splits = {"spark.sql.files.openCostInBytes": "128m"}
+    for key, value in with_small_splits.items():
+        spark.conf.set(key, value)
+    try:
+        assert P.keyed_word_publish(spark, str(tmp_path), out_dir=f"{tmp_path}/pub", partitions=4).count() == 360
+    finally:
+        for key in with_small_splits:
+            spark.conf.unset(key)
+    keys = {r.key: r for r in spark.read.parquet(f"{tmp_path}/pub/topic").groupBy("key").agg(
+        F.countDistinct("partition").alias("partitions"), F.countDistinct(F.input_file_name()).alias("writers"), F.min("partition").alias("p")).collect()}
+    assert len(keys) == 31 and {r.partitions for r in keys.values()} == {1}
+    assert {r.p for r in keys.values()} == {0, 1, 2, 3}
+    assert keys["hot"].writers == 3

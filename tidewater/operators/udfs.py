@@ -11,6 +11,7 @@ driver:
 * ``combine_groups`` runs user logic per group in two steps, a map-side partial
   step per Arrow batch and a final step over the partial summaries, so one huge
   group is never handed to a single call.
+* ``walk_groups`` hands user logic one group at a time, all rows in order, in batches.
 * ``UserAggregate`` is a user-defined aggregate written as accumulator columns
   and a finishing expression; it plans as a native partial aggregate.
 """
@@ -111,6 +112,23 @@ def combine_groups(df: DataFrame, keys: Sequence[str], partial: Callable[[pd.Dat
     return parts.groupBy(*keys).applyInPandas(final, final_schema)
 
 
+def walk_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: StructType | str) -> DataFrame:
+    """Call ``fn(key, batches)`` once per group, with all of the group's rows in ``order``.
+
+    For logic in which every row depends on what came before it. The rows arrive
+    as an iterator of Arrow-sized batches and results leave the same way, so
+    no group is ever held in memory; a large one takes one task a long time, as
+    such logic does anywhere. Where it can be split, ``combine_groups`` is faster.
+    """
+    def run(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from fn(key, batches)
+
+    # Grouping needs the rows partitioned and sorted by key; the longer sort meets that and gives the order within.
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.groupBy(*keys).applyInPandas(run, schema)
+
+
 @dataclass(frozen=True)
 class UserAggregate:
     """A user-defined aggregate: accumulator aggregates and a finishing expression.

@@ -8,6 +8,8 @@ Python versions of the same logic.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +99,32 @@ def group_function_apply(spark: SparkSession, base_dir: str, top: int = 3) -> Da
         "f0 string, rank int, f1 string, f1_rows bigint, group_rows bigint, group_f2 bigint")
 
 
+def _smooth(share: float):
+    """Exponential smoothing: each value moves the level by ``share`` of its distance from it."""
+    def walk(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        level = None
+        for batch in batches:
+            levels = []
+            for value in batch["temperature"]:
+                if value == value:
+                    level = value if level is None else level + share * (value - level)
+                levels.append(level)
+            yield batch.assign(level=pd.Series(levels, index=batch.index, dtype="float64"))
+    return walk
+
+
+def sensor_smoothed_temperature(spark: SparkSession, base_dir: str, share: float = 0.2) -> DataFrame:
+    """Exponentially smoothed temperature of every sensor after each of its readings, in event-time order.
+
+    Every level depends on all readings before it, so a user-written function walks through each sensor's
+    readings. Redelivered readings count once; one without a temperature leaves the level as it is.
+    """
+    once = read_table(spark, base_dir, "readings").where("reading_ms IS NOT NULL").dropDuplicates(["src_partition", "src_offset"])
+    columns = ["sensor_id", "reading_ms", "src_partition", "src_offset", "temperature"]
+    return udfs.walk_groups(once.select(*columns), ["sensor_id"], columns[1:4], _smooth(share),
+                            "sensor_id string, reading_ms bigint, src_partition int, src_offset bigint, temperature double, level double")
+
+
 def sensor_final_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean temperature per sensor from a user-defined (sum, count) aggregate."""
     agg = udfs.mean_aggregate("temperature")

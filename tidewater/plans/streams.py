@@ -164,18 +164,17 @@ def word_pairs_to_csv_stream(spark: SparkSession, base_dir: str, sep: str = ",",
 
 
 def keyed_word_publish(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                       writers: int | None = None) -> DataFrame:
-    """Tokens of unmarked lines published as ``(word,1)`` records keyed by word, equal keys through
-    one writer; committed with a checkpoint so a restart resumes. Returns the published records."""
+                       partitions: int = 8) -> DataFrame:
+    """Tokens of unmarked lines published as ``(word,1)`` records keyed by word, equal keys to one
+    partition of the topic; committed with a checkpoint so a restart resumes. Returns the published records."""
     out_dir = out_dir or run_dir(spark, "keyed_word_publish")
     lines = stream_table(spark, base_dir, "text_lines")
     lines = lines.where(F.col("line").isNotNull() & ~F.col("line").contains("$$"))
     toks = _line_tokens(lines).select(
         "line_id", F.col("pos").cast("int").alias("pos"), F.col("word").alias("key"),
         F.concat(F.lit("("), F.col("word"), F.lit(",1)")).alias("value"))
-    routed = toks.repartition(writers, "key") if writers else toks.repartition("key")
-    runner.drain(routed, f"{out_dir}/topic", f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/topic")
+    runner.drain(topics.with_partition(toks, partitions), f"{out_dir}/topic", f"{out_dir}/checkpoint")
+    return spark.read.parquet(f"{out_dir}/topic").drop("partition")
 
 
 def _timed_readings(spark: SparkSession, base_dir: str) -> DataFrame:

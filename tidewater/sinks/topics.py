@@ -2,8 +2,8 @@
 
 Records for a topic are ``key`` and ``value`` strings. ``publish`` writes them
 with Spark's Kafka sink (batch) and ``publish_stream`` starts a streaming write
-with a checkpoint so a restart resumes where it stopped. ``route_by_key`` sends
-equal keys through the same writer task, as a keyed producer would.
+with a checkpoint so a restart resumes where it stopped. ``with_partition`` gives
+equal keys the same partition of the topic, as a keyed producer would.
 The Kafka connector jar must be on the classpath for the two publish calls.
 """
 
@@ -20,21 +20,29 @@ def topic_records(df: DataFrame, value: Column, key: Column | None = None) -> Da
                      value.cast("string").alias("value"))
 
 
-def route_by_key(records: DataFrame, writers: int | None = None) -> DataFrame:
-    """Hash-partition records by key so equal keys share one writer."""
-    return records.repartition(writers, "key") if writers else records.repartition("key")
+def with_partition(records: DataFrame, partitions: int) -> DataFrame:
+    """Records with the topic ``partition`` they belong to, the same for equal keys.
+
+    The number travels with the record, so any task can send it: a key with a third
+    of all records is still written by many.
+    """
+    return records.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
+
+
+def _sent(records: DataFrame) -> DataFrame:
+    return records.select("key", "value", *[c for c in records.columns if c == "partition"])
 
 
 def publish(records: DataFrame, servers: str, topic: str) -> None:
-    """Write key/value records to ``topic`` (batch)."""
-    (records.select("key", "value").write.format("kafka")
+    """Write key/value records to ``topic`` (batch), to their ``partition`` where they have one."""
+    (_sent(records).write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
 def publish_stream(records: DataFrame, servers: str, topic: str, checkpoint: str,
                    trigger: str = "15 seconds", output_mode: str = "append") -> StreamingQuery:
     """Continuously publish a streaming DataFrame of key/value records, resumable from ``checkpoint``."""
-    return (records.select("key", "value").writeStream.format("kafka")
+    return (_sent(records).writeStream.format("kafka")
             .option("kafka.bootstrap.servers", servers).option("topic", topic)
             .option("checkpointLocation", checkpoint).outputMode(output_mode)
             .trigger(processingTime=trigger).start())
