@@ -90,16 +90,13 @@ def test_keyed_publish_gives_equal_keys_one_partition(spark, tmp_path):
         lines = [(100 * part + i, f"hot word{i % 30}") for i in range(60)]
         df = spark.createDataFrame(lines, "line_id bigint, line string").withColumn("arrival_ts", F.timestamp_seconds("line_id"))
         df.coalesce(1).write.mode("append").parquet(f"{tmp_path}/text_lines.parquet")
-    with_small_splits = {"spark.sql.files.openCostInBytes": "128m"}
-    for key, value in with_small_splits.items():
-        spark.conf.set(key, value)
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")
     try:
         assert P.keyed_word_publish(spark, str(tmp_path), out_dir=f"{tmp_path}/pub", partitions=4).count() == 360
     finally:
-        for key in with_small_splits:
-            spark.conf.unset(key)
-    keys = {r.key: r for r in spark.read.parquet(f"{tmp_path}/pub/topic").groupBy("key").agg(
-        F.countDistinct("partition").alias("partitions"), F.countDistinct(F.input_file_name()).alias("writers"), F.min("partition").alias("p")).collect()}
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    keys = {r.key: r for r in spark.read.parquet(f"{tmp_path}/pub/topic").withColumn("file", F.input_file_name()).groupBy("key").agg(
+        F.countDistinct("partition").alias("partitions"), F.countDistinct("file").alias("writers"), F.min("partition").alias("p")).collect()}
     assert len(keys) == 31 and {r.partitions for r in keys.values()} == {1}
     assert {r.p for r in keys.values()} == {0, 1, 2, 3}
     assert keys["hot"].writers == 3
