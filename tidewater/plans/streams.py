@@ -27,7 +27,7 @@ from tidewater.session import run_dir, stream_table, use_rocksdb_state
 from tidewater.sinks import topics
 from tidewater.sinks.files import EXACT_CSV_WRITE, read_delimited
 from tidewater.sources.files import read_text
-from tidewater.streaming import runner
+from tidewater.streaming import runner, topic_log
 from tidewater.streaming.frames import trailing_frames_stream
 
 _KEPT = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
@@ -255,6 +255,23 @@ def sensor_count_per_id_to_topic(spark: SparkSession, base_dir: str, out_dir: st
     return _commit_latest(counts, "sensor_count_per_id_to_topic", out_dir, ["sensor_id"], "value", "sensor_id")
 
 
+MESSAGE_SCHEMA = "src_partition int, src_offset bigint, msg_key string, msg_value string, publish_ts timestamp"
+READING_SCHEMA = "src_partition int, src_offset bigint, sensor_id string, temperature double, reading_ms bigint"
+
+
+def sensor_topic_readings(spark: SparkSession, topic: str, out_dir: str, start: dict[int, int] | None = None) -> DataFrame:
+    """Typed readings from the sensor messages of a topic log, committed exactly once to a log of their own.
+
+    The job starts at ``start`` (the earliest messages by default), processes what is there and ends; rerun with the
+    same ``out_dir`` it reads on after its last offsets. Returns everything committed so far.
+    """
+    from tidewater.sources.ingest import parse_sensor_messages, valid_rows
+    messages = topic_log.stream_log(spark, topic, MESSAGE_SCHEMA, start)
+    readings = valid_rows(parse_sensor_messages(messages), ["src_partition", "src_offset", "sensor_id", "temperature", "reading_ms"])
+    topic_log.drain_to_log(readings, f"{out_dir}/readings", f"{out_dir}/checkpoint")
+    return topic_log.read_log(spark, f"{out_dir}/readings", READING_SCHEMA)
+
+
 def edit_bytes_per_user_window(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                size: str = "5 seconds") -> DataFrame:
     """Bytes changed per editor and tumbling event-time window of the edit stream, no row dropped

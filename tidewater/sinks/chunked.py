@@ -20,6 +20,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 Sender = Callable[[int, pa.Table], None]
 
 
+def arrow_files(path: str):
+    """The file system of a ``qualified`` path for use inside tasks, and the path in it."""
+    import pyarrow.fs as pafs
+
+    if path.startswith("file:/"):
+        return pafs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return pafs.FileSystem.from_uri(path)
+
+
 def deliver_in_chunks(df: DataFrame, send: Sender, n: int = 1000) -> DataFrame:
     """Send ``df`` in chunks of at most ``n`` rows; return delivered rows with ``chunk_id``."""
     if n < 1:
