@@ -24,8 +24,7 @@ def test_rerun_resumes_without_repeats(spark, sf_small, tmp_path):
     first = rows_of(P.exactly_once_word_count_stream(spark, sf_small, out_dir=out))
     again = rows_of(P.exactly_once_word_count_stream(spark, sf_small, out_dir=out))
     assert first == again
-    batches = [p.name for p in (tmp_path / "eo" / "committed").iterdir() if p.name.startswith("batch=")]
-    assert len(batches) == 1
+    assert len(list((tmp_path / "eo" / "committed" / "parts").iterdir())) == 1
 
 
 @pytest.mark.parametrize("job,sql", [

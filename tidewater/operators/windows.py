@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.numbers import exact_mean
+from tidewater.functions.numbers import exact_mean, exact_parts, parts_value
 
 
 def with_watermark(df: DataFrame, ts: str, delay: str | None) -> DataFrame:
@@ -32,6 +32,21 @@ def window_stats(df: DataFrame, keys: Sequence[str], ts: str, size: str, value:
                     F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
 
 
+def window_parts(df: DataFrame, keys: Sequence[str], ts: str, size: str, value: str) -> DataFrame:
+    """What ``window_stats`` needs of some of the rows: ``window_end``, ``keys`` and columns that are summed over all parts."""
+    sums = {k: F.sum(part) for k, part in exact_parts(value).items()}
+    wide = {"coarse": "decimal(38,6)", "fine": "decimal(38,0)", "rest": "double"}
+    g = df.groupBy(F.window(ts, size).alias("w"), *keys).agg(
+        F.count(F.lit(1)).alias("cnt"), F.count(value).alias("present"), *[F.coalesce(c, F.lit(0)).cast(wide[k]).alias(k) for k, c in sums.items()])
+    return g.select(F.col("w.end").alias("window_end"), *keys, "cnt", "present", *wide)
+
+
+def stats_of_parts(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys``, ``window_end``, ``cnt`` and ``avg_value`` from the summed ``window_parts``."""
+    mean = F.try_divide(parts_value({k: F.col(k) for k in ("coarse", "fine", "rest")}), F.col("present").cast("double"))
+    return totals.select(*keys, "window_end", "cnt", mean.alias("avg_value"))
+
+
 def windowed_token_count(tokens: DataFrame, ts: str, size: str, slide: str | None = None,
                          word: str = "word") -> DataFrame:
     """Occurrences of every token per window: ``window_start``, ``window_end``, ``word``, ``count``."""

@@ -25,9 +25,13 @@ def bytes_per_user_window(edits: DataFrame, size: str = "5 seconds", seed: int =
     with the ``(user,bytes)`` message; works on batch and streaming edits."""
     g = edits.groupBy(F.window("edit_ts", size).alias("w"), "user_name").agg(
         (F.lit(seed).cast("bigint") + F.coalesce(F.sum(F.col("byte_diff").cast("bigint")), F.lit(0))).alias("bytes"))
-    msg = F.concat(F.lit("("), F.coalesce(F.col("user_name"), F.lit("null")), F.lit(","),
-                   F.col("bytes").cast("string"), F.lit(")"))
-    return g.select(F.col("w.start").alias("window_start"), "user_name", "bytes", msg.alias("message"))
+    return with_message(g.select(F.col("w.start").alias("window_start"), "user_name", "bytes"))
+
+
+def with_message(sums: DataFrame) -> DataFrame:
+    """``sums`` with each editor's ``(user,bytes)`` message."""
+    return sums.withColumn("message", F.concat(F.lit("("), F.coalesce(F.col("user_name"), F.lit("null")), F.lit(","),
+                                               F.col("bytes").cast("string"), F.lit(")")))
 
 
 def edit_bytes_per_user_window(spark: SparkSession, base_dir: str, size: str = "5 seconds") -> DataFrame:

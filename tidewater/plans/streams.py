@@ -6,9 +6,8 @@ below a work folder, and returns the committed result. Passing the same
 ``out_dir`` (and so the same checkpoint) again resumes the job: nothing
 committed is repeated and nothing new is lost.
 
-Windowed counts that must not drop late rows run without a watermark in update
-mode; every micro-batch commits the windows it changed and the committed
-result is the latest version of each window.
+Windowed counts and sums that must not drop late rows keep no state in the stream: every
+micro-batch commits what it adds, and the committed parts are summed when read.
 
 The watermark jobs drop what arrives more than a second behind the latest event
 time of earlier micro-batches.
@@ -21,13 +20,13 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_split
 from tidewater.functions.timecols import epoch_to_ts
-from tidewater.operators.windows import (pane_compatible, pane_token_count, panes_to_windows, window_stats,
-                                         windowed_token_count, with_watermark)
-from tidewater.session import run_dir, stream_table, use_rocksdb_state
+from tidewater.operators.windows import (pane_compatible, pane_token_count, panes_to_windows, stats_of_parts, window_parts,
+                                         window_stats, windowed_token_count, with_watermark)
+from tidewater.session import cut_lineage, run_dir, stream_table, use_rocksdb_state
 from tidewater.sinks import topics
 from tidewater.sinks.files import EXACT_CSV_WRITE, read_delimited
 from tidewater.sources.files import read_text
-from tidewater.streaming import runner, topic_log
+from tidewater.streaming import commits, runner, topic_log
 from tidewater.streaming.frames import trailing_frames_stream
 
 _KEPT = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
@@ -65,28 +64,27 @@ def _line_tokens(lines: DataFrame) -> DataFrame:
         "line_id", "arrival_ts", F.posexplode(java_split("line")).alias("pos", "word"))
 
 
+_WINDOW_WORD = ["window_start", "window_end", "word"]
+
+
 def _start_windowed_word_counts(spark: SparkSession, base_dir: str, out_dir: str, size: str, slide: str | None,
                                 text, interval: str | None = None):
-    use_rocksdb_state(spark)
-    toks = _line_tokens(stream_table(spark, base_dir, "text_lines"))
-    counts = windowed_token_count(toks, "arrival_ts", size, slide)
-    counts = counts.withColumn(text[0], text[1])
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
+    def deliver(changed: DataFrame, batch_id: int) -> None:
+        batch = cut_lineage(changed.withColumn(text[0], text[1]), "changed_counts")
         batch.select(text[0]).write.mode("overwrite").option("lineSep", "\n").text(f"{out_dir}/lines/batch={batch_id}")
         recs = topics.topic_records(batch, F.col(text[0]), F.col("word"))
         recs.write.mode("overwrite").parquet(f"{out_dir}/topic/batch={batch_id}")
 
-    return runner.upsert_batches(counts, f"{out_dir}/committed", f"{out_dir}/checkpoint", also=deliver,
-                                 available_now=interval is None, interval=interval)
+    return commits.accumulate(stream_table(spark, base_dir, "text_lines"), lambda lines: windowed_token_count(_line_tokens(lines), "arrival_ts", size, slide),
+                              _WINDOW_WORD, f"{out_dir}/committed", f"{out_dir}/checkpoint", also=deliver,
+                              available_now=interval is None, interval=interval)
 
 
 def _windowed_word_counts(spark: SparkSession, base_dir: str, job: str, out_dir: str | None, size: str,
                           slide: str | None, text) -> DataFrame:
     out_dir = out_dir or run_dir(spark, job)
     _start_windowed_word_counts(spark, base_dir, out_dir, size, slide, text)
-    return runner.read_latest(spark, f"{out_dir}/committed", ["window_start", "word"]).select(
-        "window_start", "window_end", "word", "count", text[0])
+    return commits.committed_totals(spark, f"{out_dir}/committed", _WINDOW_WORD).withColumn(text[0], text[1])
 
 
 def start_word_count_job(spark: SparkSession, base_dir: str, out_dir: str, size: str = "5 seconds",
@@ -99,9 +97,8 @@ def start_word_count_job(spark: SparkSession, base_dir: str, out_dir: str, size:
 
 
 def committed_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """What a word-count job has committed so far: the latest version of each (window, word)."""
-    return runner.read_latest(spark, f"{out_dir}/committed", ["window_start", "word"]).select(
-        "window_start", "window_end", "word", "count", "message")
+    """What a word-count job has committed so far, one row per window and word."""
+    return commits.committed_totals(spark, f"{out_dir}/committed", _WINDOW_WORD).withColumn("message", F.concat_ws("-", "word", F.col("count").cast("string")))
 
 
 def tumbling_word_count_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -116,20 +113,19 @@ def sliding_word_count_stream(spark: SparkSession, base_dir: str, out_dir: str |
                               size: str = "5 seconds", slide: str = "1 second") -> DataFrame:
     """Word counts over sliding windows of a line stream, formatted ``word : count``.
 
-    The stream keeps one count per (pane, word), where a pane is one slide
-    long; each micro-batch commits the panes it changed, and the window counts
-    are the committed pane counts summed over the ``size / slide`` panes of
-    each window. State and shuffle hold pane counts, not one row per token and
-    window.
+    Each micro-batch commits its count per (pane, word), where a pane is one slide
+    long, and the window counts are the committed pane counts summed over the
+    ``size / slide`` panes of each window. Files and shuffle hold pane counts, not
+    one row per token and window.
     """
     if not pane_compatible(size, slide):
         text = F.concat_ws(" : ", "word", F.col("count").cast("string"))
         return _windowed_word_counts(spark, base_dir, "sliding_word_count_stream", out_dir, size, slide, ("text", text))
     out_dir = out_dir or run_dir(spark, "sliding_word_count_stream")
-    use_rocksdb_state(spark)
-    panes = pane_token_count(_line_tokens(stream_table(spark, base_dir, "text_lines")), "arrival_ts", slide)
-    runner.upsert_batches(panes, f"{out_dir}/committed", f"{out_dir}/checkpoint")
-    committed = runner.read_latest(spark, f"{out_dir}/committed", ["pane_start", "word"])
+    keys = ["pane_start", "word"]
+    commits.accumulate(stream_table(spark, base_dir, "text_lines"), lambda lines: pane_token_count(_line_tokens(lines), "arrival_ts", slide),
+                       keys, f"{out_dir}/committed", f"{out_dir}/checkpoint")
+    committed = commits.committed_totals(spark, f"{out_dir}/committed", keys)
     windows = panes_to_windows(committed, size, slide)
     return windows.withColumn("text", F.concat_ws(" : ", "word", F.col("count").cast("string")))
 
@@ -146,12 +142,11 @@ def resumable_sensor_window_job(spark: SparkSession, base_dir: str, out_dir: str
                                 size: str = "10 seconds") -> DataFrame:
     """Continuous per-sensor window statistics, committed per micro-batch, resumable from its checkpoint."""
     out_dir = out_dir or run_dir(spark, "resumable_sensor_window_job")
-    use_rocksdb_state(spark)
-    r = stream_table(spark, base_dir, "readings").where(F.col("reading_ms").isNotNull())
-    stats = window_stats(r.withColumn("ts", epoch_to_ts("reading_ms")), ["sensor_id"], "ts", size, "temperature")
-    stats = stats.select("sensor_id", "cnt", F.col("avg_value").alias("avg_temp"), "window_end")
-    runner.upsert_batches(stats, f"{out_dir}/committed", f"{out_dir}/checkpoint")
-    return runner.read_latest(spark, f"{out_dir}/committed", ["sensor_id", "window_end"])
+    keys = ["window_end", "sensor_id"]
+    commits.accumulate(_timed_readings(spark, base_dir), lambda readings: window_parts(readings, ["sensor_id"], "ts", size, "temperature"),
+                       keys, f"{out_dir}/committed", f"{out_dir}/checkpoint")
+    stats = stats_of_parts(commits.committed_totals(spark, f"{out_dir}/committed", keys), ["sensor_id"])
+    return stats.select("sensor_id", "cnt", F.col("avg_value").alias("avg_temp"), "window_end")
 
 
 def word_pairs_to_csv_stream(spark: SparkSession, base_dir: str, sep: str = ",", out_dir: str | None = None) -> DataFrame:
@@ -276,10 +271,17 @@ def edit_bytes_per_user_window(spark: SparkSession, base_dir: str, out_dir: str
                                size: str = "5 seconds") -> DataFrame:
     """Bytes changed per editor and tumbling event-time window of the edit stream, no row dropped
     as late; every changed window's ``(user,bytes)`` message is published."""
-    from tidewater.plans.edits import bytes_per_user_window
-    sums = bytes_per_user_window(stream_table(spark, base_dir, "page_edits"), size)
-    return _commit_latest(sums, "edit_bytes_per_user_window", out_dir, ["window_start", "user_name"],
-                          "message", "user_name")
+    from tidewater.plans.edits import bytes_per_user_window, with_message
+    out_dir = out_dir or run_dir(spark, "edit_bytes_per_user_window")
+    keys = ["window_start", "user_name"]
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        recs = topics.topic_records(with_message(changed), F.col("message"), F.col("user_name"))
+        recs.write.mode("overwrite").parquet(f"{out_dir}/topic/batch={batch_id}")
+
+    commits.accumulate(stream_table(spark, base_dir, "page_edits"), lambda edits: bytes_per_user_window(edits, size).drop("message"),
+                       keys, f"{out_dir}/committed", f"{out_dir}/checkpoint", also=publish)
+    return with_message(commits.committed_totals(spark, f"{out_dir}/committed", keys))
 
 
 def tuple_window_fold(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -334,10 +336,10 @@ def sensor_latest_upsert_documents_stream(spark: SparkSession, base_dir: str, ou
 def sensor_ingest_tumble_upsert_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                        size: str = "10 seconds") -> DataFrame:
     """Raw messages to window statistics in a document index, as two checkpointed streams over
-    the message topic: one quarantines malformed messages batch by batch, the other keeps per
-    (sensor, window) counts and sums in the state store and upserts every changed window's
+    the message topic: one quarantines malformed messages batch by batch, the other commits what each
+    batch adds to the counts and sums per (sensor, window) and upserts every changed window's
     document by ``doc_id``. Rerun with the same ``out_dir`` to resume both."""
-    from tidewater.plans.delivery import window_docs
+    from tidewater.plans.delivery import stats_docs
     from tidewater.sinks import documents
     from tidewater.sources.ingest import MALFORMED, parse_sensor_messages, valid_rows, with_valid_windows
     out_dir = out_dir or run_dir(spark, "sensor_ingest_tumble_upsert")
@@ -345,14 +347,14 @@ def sensor_ingest_tumble_upsert_stream(spark: SparkSession, base_dir: str, out_d
     parsed = with_valid_windows(parse_sensor_messages(stream_table(spark, base_dir, "sensor_messages")), size)
     bad = parsed.where(F.col("status") == MALFORMED).select("src_partition", "src_offset", "raw_value", "reason")
     runner.drain(bad, f"{out_dir}/quarantine", f"{out_dir}/checkpoint-quarantine")
-    docs = window_docs(valid_rows(parsed, ["sensor_id", "temperature", "reading_ms"]), size)
+    valid = valid_rows(parsed, ["sensor_id", "temperature", "reading_ms"]).withColumn("ts", epoch_to_ts("reading_ms"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        bodies = documents.bulk_bodies(batch, doc_id="doc_id", keep=("sensor_id", "window_end", "cnt", "avg_temp"))
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        docs = stats_docs(stats_of_parts(changed, ["sensor_id"]))
+        bodies = documents.bulk_bodies(docs, doc_id="doc_id", keep=("sensor_id", "window_end", "cnt", "avg_temp"))
         documents.write_bulk(bodies, f"{out_dir}/index", batch_id)
 
-    q = (docs.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", f"{out_dir}/checkpoint-index").trigger(availableNow=True).start())
-    runner.await_done(q)
+    commits.accumulate(valid, lambda rows: window_parts(rows, ["sensor_id"], "ts", size, "temperature"), ["window_end", "sensor_id"],
+                       f"{out_dir}/windows", f"{out_dir}/checkpoint-index", also=upsert)
     return documents.index_content(spark, f"{out_dir}/index").select(
         "doc_id", "sensor_id", "window_end", "cnt", "avg_temp")
