@@ -1,13 +1,15 @@
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions.timecols import epoch_to_ts
 from tidewater.operators import folds
 from tidewater.operators.windows import window_stats, with_watermark
 from tidewater.streaming import runner
-from tidewater.streaming.stateful import running_count_stream
+from tidewater.streaming.commits import committed_parts
+from tidewater.streaming.stateful import committed_rows, running_count_stream
 
 SENSOR_SCHEMA = "sensor_id string, temperature double, reading_ms bigint"
 
@@ -100,7 +102,7 @@ def test_running_count_batches_continue_after_restart(spark, tmp_path):
     run()
     land_part("p1", rows[4:])
     run()
-    got = sorted((r.line_id, r.word, r.total) for r in spark.read.parquet(str(tmp_path / "out" / "rows")).collect())
+    got = sorted((r.line_id, r.word, r.total) for r in committed_rows(spark, str(tmp_path / "out")).collect())
     assert [t for _, _, t in got] == [1, 1, 2, 1, 2, 2, 3, 4, 5]
 
 
@@ -182,8 +184,36 @@ def test_mean_changelog_continues_across_batches(spark, tmp_path):
                  for r in C.sensor_mean_changelog_stream(spark, base, out_dir=out).collect())
     assert got == [("sensor_1", 1, True, 30.1), ("sensor_1", 3, False, 30.1), ("sensor_1", 3, True, 31.6),
                    ("sensor_1", 5, False, 31.6), ("sensor_1", 5, True, 32.7667), ("sensor_2", 2, True, 32.1)]
-    batches = sorted(p.name for p in (tmp_path / "out" / "rows").iterdir() if p.name.startswith("batch="))
-    assert batches == ["batch=0", "batch=1"]
+    assert [(first, last) for first, last, _ in committed_parts(spark, out)] == [(0, 0), (1, 1)]
+
+
+def test_running_job_stopped_between_rows_and_totals(spark, tmp_path, monkeypatch):
+    from tidewater.plans import changelogs as C
+    from tidewater.streaming import stateful
+    base, out = str(tmp_path / "base"), str(tmp_path / "out")
+
+    def land(lines):
+        df = spark.createDataFrame([(i, "s", line) for i, line in lines], "line_id bigint, source string, line string")
+        df.withColumn("arrival_ts", F.timestamp_seconds("line_id")).coalesce(1).write.mode("append").parquet(f"{base}/text_lines.parquet")
+
+    land([(1, "a b"), (2, "a")])
+    C.running_word_count_stream(spark, base, out_dir=out)
+    land([(3, "a c")])
+    commit = stateful.commit_batch
+
+    def stop(spark, out_dir, batch_id, write):
+        def half(folder):
+            write(folder)
+            raise RuntimeError("stopped before the commit")
+        return commit(spark, out_dir, batch_id, half)
+
+    with monkeypatch.context() as m:
+        m.setattr(stateful, "commit_batch", stop)
+        with pytest.raises(Exception, match="stopped before"):
+            C.running_word_count_stream(spark, base, out_dir=out)
+    assert committed_rows(spark, out).count() == 3
+    got = sorted((r.line_id, r.word, r.total) for r in C.running_word_count_stream(spark, base, out_dir=out).collect())
+    assert got == [(1, "a", 1), (1, "b", 1), (2, "a", 2), (3, "a", 3), (3, "c", 1)]
 
 
 def test_view_filter_on_stream(spark, sf_small, tmp_path):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import java_split, lower_tokens
 from tidewater.operators import running as R
 from tidewater.session import read_table, run_dir, stream_table
-from tidewater.streaming.stateful import running_count_batches, seeded_batches
+from tidewater.streaming.stateful import committed_rows, running_count_batches, seeded_batches
 
 _KEPT = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
          "ELSE string_split(rtrim(line, ' '), ' ') END")
@@ -115,7 +115,7 @@ def running_word_count_stream(spark: SparkSession, base_dir: str, out_dir: str |
     toks = _tokens(stream_table(spark, base_dir, "text_lines"), lower=False)
     running_count_batches(toks, "word", TOKEN_ORDER, ["line_id", "pos", "word"],
                           out_dir, f"{out_dir}/checkpoint", target_rows=target_rows)
-    rows = spark.read.parquet(f"{out_dir}/rows")
+    rows = committed_rows(spark, out_dir)
     return rows.select("line_id", F.col("pos").cast("int").alias("pos"), "word", "total")
 
 
@@ -194,7 +194,7 @@ def word_count_changelog_stream(spark: SparkSession, base_dir: str, out_dir: str
             f"{seeds}/seq")
 
     seeded_batches(toks, out_dir, f"{out_dir}/checkpoint", step)
-    return spark.read.parquet(f"{out_dir}/rows").select("seq", "is_add", "word", "count")
+    return committed_rows(spark, out_dir).select("seq", "is_add", "word", "count")
 
 
 def mean_changelog_stream(spark: SparkSession, base_dir: str, by_sensor: bool, out_dir: str | None = None,
@@ -231,7 +231,7 @@ def mean_changelog_stream(spark: SparkSession, base_dir: str, by_sensor: bool, o
         spark.createDataFrame([(int(n),)], "n bigint").write.mode("overwrite").parquet(f"{seeds}/seq")
 
     seeded_batches(readings, out_dir, f"{out_dir}/checkpoint", step)
-    return spark.read.parquet(f"{out_dir}/rows").select(*keys, "seq", "is_add", "avg_temp")
+    return committed_rows(spark, out_dir).select(*keys, "seq", "is_add", "avg_temp")
 
 
 def global_mean_changelog_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
