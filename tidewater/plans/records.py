@@ -29,7 +29,7 @@ def _split_sql(col: str, sep: str) -> str:
             f"ELSE string_split(rtrim({col}, {sep}), {sep}) END")
 
 
-def _strip_sql(col: str) -> str:
+def strip_sql(col: str) -> str:
     return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
@@ -93,17 +93,17 @@ SELECT line_no, arrival_ts, line, {_split_sql('line', 'chr(9)')} AS f FROM score
 
 
 def _score_sql(i: int) -> str:
-    return f"TRY_CAST({_strip_sql(f'f[{i}]')} AS FLOAT)"
+    return f"TRY_CAST({strip_sql(f'f[{i}]')} AS FLOAT)"
 
 
-_SCORES_VALID_SQL = f"""
+SCORES_VALID_SQL = f"""
 SELECT * FROM ({_SCORE_FIELDS_SQL})
 WHERE len(f) = 7
   AND regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
   AND regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
-  AND regexp_full_match({_strip_sql('f[5]')}, '{_DEC}')
-  AND regexp_full_match({_strip_sql('f[6]')}, '{_DEC}')
-  AND regexp_full_match({_strip_sql('f[7]')}, '{_DEC}')
+  AND regexp_full_match({strip_sql('f[5]')}, '{_DEC}')
+  AND regexp_full_match({strip_sql('f[6]')}, '{_DEC}')
+  AND regexp_full_match({strip_sql('f[7]')}, '{_DEC}')
 """
 
 SCORE_LINE_INGEST_SQL = f"""
@@ -111,7 +111,7 @@ SELECT line_no, f[1] AS name, CAST(f[2] AS INTEGER) AS age, f[3] AS gender,
        struct_pack(grade := CAST(f[4] AS INTEGER),
                    scores := struct_pack(chinese := {_score_sql(5)}, math := {_score_sql(6)},
                                          english := {_score_sql(7)})) AS grade_and_scores
-FROM ({_SCORES_VALID_SQL})
+FROM ({SCORES_VALID_SQL})
 """
 
 
@@ -128,7 +128,7 @@ SELECT {wcol}k AS key_english, string_agg(nm, '' ORDER BY {order}) AS name, sum(
 FROM (SELECT line_no, arrival_ts, epoch_us(arrival_ts) // 5000000 AS b, {_score_sql(7)} AS k,
              f[1] AS nm, CAST(f[2] AS INTEGER) AS ag, f[3] AS gd, CAST(f[4] AS INTEGER) AS gr,
              {_score_sql(5)} AS c, {_score_sql(6)} AS m, {_score_sql(7)} AS e
-      FROM ({_SCORES_VALID_SQL}))
+      FROM ({SCORES_VALID_SQL}))
 GROUP BY {wkey}k
 """
 
@@ -138,8 +138,8 @@ SCORE_WINDOW_FOLD_SQL = _score_fold_sql(True)
 
 SCORE_CONCAT_BY_ENGLISH_SQL = f"""
 SELECT k AS key_english, string_agg(line || ' #', '' ORDER BY line_no) AS text
-FROM (SELECT line_no, line, TRY_CAST({_strip_sql('f[7]')} AS FLOAT) AS k
-      FROM ({_SCORE_FIELDS_SQL}) WHERE len(f) >= 7 AND regexp_full_match({_strip_sql('f[7]')}, '{_DEC}'))
+FROM (SELECT line_no, line, TRY_CAST({strip_sql('f[7]')} AS FLOAT) AS k
+      FROM ({_SCORE_FIELDS_SQL}) WHERE len(f) >= 7 AND regexp_full_match({strip_sql('f[7]')}, '{_DEC}'))
 GROUP BY k
 """
 
