@@ -13,7 +13,8 @@ at hand do not use.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 from zlib import crc32
@@ -36,20 +37,30 @@ HIDDEN = {"head", "script", "style", "template", "noscript", "svg", "iframe", "s
 PATH, WORDS, HIDE = 128, 32, 16
 
 
+Names = tuple[str, ...]
+Block = tuple[Names, str, float]
+
+
 class _Blocks(HTMLParser):
-    """Collects ``(names around the block, text, share of it in links)``."""
+    """Collects ``(names around the block, text, share of it in links)``.
+
+    Each name is listed once, where it stands innermost, and equal lists are
+    kept once, so a page may leave any number of elements open.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, list[str]]] = []
-        self.blocks: list[tuple[list[str], str, float]] = []
+        self.open: list[tuple[str, Names]] = []
+        self.count: Counter[str] = Counter()
+        self.lists: dict[Names, Names] = {}
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.hidden = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(([n for _, names in self.open for n in names], text, min(self.linked / len(text), 1.0)))
+            self.blocks.append((self.open[-1][1] if self.open else (), text, min(self.linked / len(text), 1.0)))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -59,22 +70,27 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        if tag == "p" and self.open and any(t == "p" for t, _ in self.open):
+        if tag == "p" and self.count["p"]:
             self.handle_endtag("p")  # a paragraph ends where the next begins
         if tag == "body":
             while self.open and self.open[-1][0] != "html":
                 self.close()
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        self.open.append((tag, [tag, *named.replace("-", " ").replace("_", " ").split()] if tag not in INLINE or named else []))
+        own = dict.fromkeys([tag, *named.replace("-", " ").replace("_", " ").split()] if tag not in INLINE or named else [])
+        names = (*(n for n in (self.open[-1][1] if self.open else ()) if n not in own), *own)
+        self.open.append((tag, self.lists.setdefault(names, names)))
+        self.count[tag] += 1
         self.hidden += tag in HIDDEN
 
     def close(self) -> None:  # of one element
-        self.hidden -= self.open.pop()[0] in HIDDEN
+        tag = self.open.pop()[0]
+        self.count[tag] -= 1
+        self.hidden -= tag in HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        if any(t == tag for t, _ in self.open):
+        if self.count[tag]:
             while self.open[-1][0] != tag:
                 self.close()
             self.close()
@@ -86,7 +102,7 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def page_blocks(html: str | None) -> list[tuple[list[str], str, float]]:
+def page_blocks(html: str | None) -> list[Block]:
     """All visible blocks of a page in order, white space within them made single spaces."""
     parser = _Blocks()
     parser.feed(html or "")
@@ -111,16 +127,16 @@ def _around(names: tuple[str, ...]) -> np.ndarray:
     return _hashed(sorted(set(names)), PATH) * 2
 
 
-def block_vectors(blocks: list[tuple[list[str], str, float]]) -> np.ndarray:
+def block_vectors(blocks: list[Block]) -> np.ndarray:
     """One row per block: hashed names around it, all its words hashed, its length and its share of links."""
     rows = [np.r_[_around(tuple(names)), _hashed(text.lower().split(), WORDS), np.log1p(len(text)) / 8, linked]
             for names, text, linked in blocks]
     return np.array(rows, np.float32).reshape(-1, PATH + WORDS + 2)
 
 
-def named_label(names: list[str]) -> int | None:
+def named_label(names: Iterable[str]) -> int | None:
     """1 for a block in a wanted part, 0 in an unwanted one (the innermost counts), none where no name tells."""
-    return next((int(n in WANTED) for n in reversed(names) if n in WANTED or n in UNWANTED), None)
+    return next((int(n in WANTED) for n in reversed(tuple(names)) if n in WANTED or n in UNWANTED), None)
 
 
 class BlockLabeller:
@@ -192,11 +208,27 @@ class BlockLabeller:
                 np.einsum("tbh,tb->h", both, error)[:, None]]
 
 
-def train_labeller(pages: list[list[tuple[list[str], str, float]]], steps: int = 600, size: int = 16, seed: int = 7, max_blocks: int = 200) -> BlockLabeller:
+def _renamed(page: list[Block], known: list[str], r: np.random.Generator) -> list[list[str]]:
+    """The names around the blocks of a page with most telling ones swapped for others of their kind.
+
+    Often a few paragraphs at the start or end move to an unwanted part, as notices or comments would look.
+    """
+    swap = {n: str(r.choice(WANTED if n in WANTED else UNWANTED)) for n in known if r.random() < 0.7}
+    names = [[swap.get(n, n) for n in around] for around, _, _ in page]
+    wanted = [i for i, around in enumerate(names) if named_label(around)]
+    moved, some = str(r.choice(UNWANTED)), int(r.integers(0, max(len(wanted), 2) // 2 + 1))
+    for i in (wanted[:some] if r.random() < 0.5 else wanted[len(wanted) - some:]) if r.random() < 0.7 else []:
+        names[i] = [moved if n in WANTED else n for n in names[i]]
+    return names
+
+
+def train_labeller(pages: list[list[Block]], steps: int = 600, size: int = 16, seed: int = 7, max_blocks: int = 200,
+                   unnamed: float = 0.4) -> BlockLabeller:
     """Fit a labeller to the blocks of pages that name their parts, with Adam.
 
     Every step reads ``size`` pages. Of a page with more than ``max_blocks`` blocks it reads
     that many in a row from a random place, so all parts of long pages take part.
+    A share ``unnamed`` of the pages is read without any name that tells a part.
     """
     r, net = np.random.default_rng(seed), BlockLabeller(seed)
     pages = [p for p in pages if any(named_label(n) is not None for n, _, _ in p)]
@@ -207,19 +239,17 @@ def train_labeller(pages: list[list[tuple[list[str], str, float]]], steps: int =
         for k in r.integers(len(pages), size=size):
             first = int(r.integers(len(pages[k]) - max_blocks + 1)) if len(pages[k]) > max_blocks else 0
             page = pages[k][first:first + max_blocks]
-            swap: dict[str, str] = {}
-            for n in sorted({n for names, _, _ in page for n in names}):
-                kind = WANTED if n in WANTED else UNWANTED if n in UNWANTED else None
-                swap[n] = str(r.choice(kind)) if kind and r.random() < 0.7 else n
-            names = [[swap[n] for n in around] for around, _, _ in page]
-            # Often a few paragraphs at the start or end move to an unwanted part, as notices or comments would look.
-            wanted = [i for i, around in enumerate(names) if named_label(around)]
-            moved, some = str(r.choice(UNWANTED)), int(r.integers(0, max(len(wanted), 2) // 2 + 1))
-            for i in (wanted[:some] if r.random() < 0.5 else wanted[len(wanted) - some:]) if r.random() < 0.7 else []:
-                names[i] = [moved if n in WANTED else n for n in names[i]]
+            known = sorted({n for names, _, _ in page for n in names if n in WANTED or n in UNWANTED})
+            if r.random() < unnamed:
+                # All telling names become ones that nobody knows; words, links and the place on the page must tell.
+                swap = {n: f"part{r.integers(1 << 30)}" for n in known}
+                named = [around for around, _, _ in page]
+                names = [[swap.get(n, n) for n in around] for around in named]
+            else:
+                names = named = _renamed(page, known, r)
             chosen.append(vectors[k][first:first + max_blocks].copy())
             chosen[-1][:, :PATH] = [_around(tuple(n)) for n in names]
-            labels.append(np.array([-1 if (v := named_label(n)) is None else v for n in names]))
+            labels.append(np.array([-1 if (v := named_label(n)) is None else v for n in named]))
         for w, g, m, s in zip(net.weights, net.probabilities(chosen, labels), mean, spread, strict=True):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
@@ -238,6 +268,18 @@ def fit_labeller(pages: DataFrame, sample: int = 300, max_chars: int = 200_000)
     return train_labeller([page_blocks(r["html"]) for r in chosen.select("page_id", "html").orderBy("page_id").toLocalIterator()])
 
 
+def _side_by_side(pages: list[int], sizes: list[int], room: int = 16_384) -> Iterator[list[int]]:
+    """``pages``, sorted by size, in groups that take up at most ``room`` blocks once padded to their longest, or hold one page."""
+    group: list[int] = []
+    for page, size in zip(pages, sizes, strict=True):
+        if group and (len(group) + 1) * size > room:
+            yield group
+            group = []
+        group.append(page)
+    if group:
+        yield group
+
+
 def main_text(html: Column, labeller: BlockLabeller) -> Column:
     """The wanted blocks of a page, one per line; empty for null and empty pages and for pages without any."""
     @F.pandas_udf("string")
@@ -245,8 +287,7 @@ def main_text(html: Column, labeller: BlockLabeller) -> Column:
         out = np.full(len(pages), "", object)
         blocks = {k: b for k, page in enumerate(pages) if (b := page_blocks(page))}
         order = sorted(blocks, key=lambda k: len(blocks[k]))  # pages of like length share a batch
-        for k in range(0, len(order), 64):
-            own = order[k:k + 64]
+        for own in _side_by_side(order, [len(blocks[k]) for k in order]):
             for page, p in zip(own, labeller.probabilities([block_vectors(blocks[i]) for i in own]), strict=True):
                 out[page] = "\n".join(text for (_, text, _), keep in zip(blocks[page], p >= 0.5, strict=True) if keep)
         return pd.Series(out)
