@@ -159,9 +159,9 @@ def verdict(m: Column, model: RuleModel, least: float = 0.5) -> Column:
 
 
 def keep_good(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose ``text`` is kept, all columns unchanged."""
-    model = fit_rules(docs.select(text_measures(F.col("text")).alias("m")))
-    return docs.where(_let(text_measures(F.col("text")), lambda m: verdict(m, model, least)))
+    """The rows of ``docs`` whose ``text`` is kept, all columns unchanged. Every text is measured once."""
+    measured = cut_lineage(docs.select(F.struct("*").alias("row"), text_measures(F.col("text")).alias("m")), "measured_texts")
+    return measured.where(verdict(F.col("m"), fit_rules(measured), least)).select("row.*")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
