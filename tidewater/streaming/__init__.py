@@ -1,2 +1,2 @@
-"""Structured Streaming helpers: drained and restartable runs with exactly-once
-output, watermark lateness, and stateful per-row processors."""
+"""Structured Streaming helpers: restartable runs, batch-wise commits, row frames in
+event-time order, a file-backed topic and running totals."""
