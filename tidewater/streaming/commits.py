@@ -98,9 +98,11 @@ def accumulate(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], key
         made.add(folder)
         if also:
             changed = spark.read.parquet(folder).select(*keys)
-            low, high = changed.agg(F.min(keys[0]), F.max(keys[0])).first()
+            # As text, since Python's times end before Spark's do.
+            ends = changed.agg(F.min(keys[0]).cast("string"), F.max(keys[0]).cast("string")).first()
+            low, high = (F.lit(end).cast(changed.schema[keys[0]].dataType) for end in ends)
             parts = spark.read.parquet(*[f for _, _, f in committed_parts(spark, out_dir)])
-            near = parts.where(F.col(keys[0]).between(F.lit(low), F.lit(high)) | F.col(keys[0]).isNull())
+            near = parts.where(F.col(keys[0]).between(low, high) | F.col(keys[0]).isNull())
             same = reduce(lambda a, b: a & b, [F.col(f"t.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys])
             also(_sum(near, keys).alias("t").join(changed.alias("c"), same, "left_semi"), batch_id)
         _merge(spark, out_dir, keys, most, made)
