@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.reduce import reduce_groups
 from tidewater.plans import activity as A
 from tidewater.plans import delivery as D
-from tidewater.streaming.runner import commit_once
+from tidewater.streaming.commits import commit_batch, committed_parts
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -63,10 +63,10 @@ def test_reducer_result_does_not_depend_on_the_split(spark):
 
 def test_committed_batch_is_visible_whole_and_stays(spark, tmp_path):
     out = str(tmp_path / "out")
-    commit_once(spark.range(5), out, "batch=0")
-    spark.range(9).write.parquet(f"{out}/_attempt-stopped")  # written, but stopped before its commit
-    commit_once(spark.range(7), out, "batch=0")
-    assert spark.read.parquet(out).count() == 5
+    commit_batch(spark, out, 0, spark.range(5).write.parquet)
+    spark.range(9).write.parquet(f"{out}/parts/stopped")  # written, but stopped before its commit
+    commit_batch(spark, out, 0, spark.range(7).write.parquet)
+    assert spark.read.parquet(*[folder for _, _, folder in committed_parts(spark, out)]).count() == 5
 
 
 def test_topic_reading_goes_on_where_it_stopped(spark, sf_small, tmp_path):

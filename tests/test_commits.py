@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.plans.streams import tuple_window_fold
 from tidewater.streaming import commits
 
 
@@ -27,6 +28,30 @@ def test_many_batches_leave_few_parts(spark, tmp_path):
     assert len(list((tmp_path / "out" / "parts").iterdir())) == 5
 
 
+def test_folds_over_many_batches_follow_the_order_of_their_window(spark, tmp_path):
+    # Lines arrive in another order than their times, so every window is changed by several batches.
+    lines = [(i, f"a{i % 2} b{i} 7", i * 7 % 20) for i in range(20)]
+    for k in range(3):
+        spark.createDataFrame(lines[k::3], "line_no bigint, line string, second int").select(
+            "line_no", "line", F.timestamp_seconds("second").alias("arrival_ts")).coalesce(1).write.mode("append").parquet(str(tmp_path / "tuple_lines.parquet"))
+        folded = tuple_window_fold(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    got = {(r.window_start.second, r.key_f0): (r.f1, r.f2) for r in folded}
+    assert len(got) == 8
+    for (start, key), (names, total) in got.items():
+        own = sorted((s, i) for i, _, s in lines if s // 5 * 5 == start and f"a{i % 2}" == key)
+        assert (names, total) == ("".join(f"b{i}" for _, i in own), 7 * len(own))
+
+
+def test_last_rows_survive_merging_of_parts(spark, tmp_path):
+    for b in range(10):
+        spark.createDataFrame([(b % 3, b)], "k int, v int").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("k int, v int").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    out = str(tmp_path / "out")
+    last = commits.keep_latest(stream.groupBy("k").agg(F.sum("v").alias("v")), ["k"], out, str(tmp_path / "state"), most=4)
+    assert {(r.k, r.v) for r in last.collect()} == {(k, sum(range(k, 10, 3))) for k in range(3)}
+    assert len(commits.committed_parts(spark, out)) < 10
+
+
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     out = str(tmp_path / "out")
     first = commits.commit_batch(spark, out, 0, spark.range(5).write.parquet)

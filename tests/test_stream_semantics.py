@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.timecols import epoch_to_ts
 from tidewater.operators import folds
 from tidewater.operators.windows import window_stats, with_watermark
-from tidewater.streaming import runner
+from tidewater.streaming import commits, runner
 from tidewater.streaming.commits import committed_parts
 from tidewater.streaming.stateful import committed_rows, running_count_stream
 
@@ -73,9 +73,8 @@ def test_windowed_fold_on_stream_equals_batch(spark, tmp_path):
     stream = spark.readStream.schema(batch.schema).parquet(str(tmp_path / "land"))
     order = ["arrival_ts", "line_no"]
     folded = folds.tuple_fold(stream, order, window=F.window("arrival_ts", "5 seconds"))
-    runner.upsert_batches(folded, str(tmp_path / "out"), str(tmp_path / "ck"))
-    got = sorted(tuple(r) for r in runner.read_latest(spark, str(tmp_path / "out"),
-                                                       ["window_start", "key_f0", "key_f2"]).collect())
+    latest = commits.keep_latest(folded, ["window_start", "key_f0", "key_f2"], str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = sorted(tuple(r) for r in latest.collect())
     exp = sorted(tuple(r) for r in folds.tuple_fold(batch, order, window=F.window("arrival_ts", "5 seconds")).collect())
     assert got == exp
     assert ("hellohello", "flinkjava", 0) in {(r[3], r[4], r[5]) for r in got}

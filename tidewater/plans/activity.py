@@ -9,6 +9,8 @@ all rows is reduced by many tasks before its stretches are put in order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tidewater.functions.text import lower_tokens
 from tidewater.operators.reduce import Combine, reduce_groups
 from tidewater.operators.running import ordered_parts
 from tidewater.session import read_table, run_dir, stream_table
-from tidewater.streaming import runner
+from tidewater.streaming import commits, runner
 
 SENSOR_SILENCE_SQL = """
 SELECT sensor_id, make_timestamp(a * 1000) AS silent_from, make_timestamp(b * 1000) AS silent_to, b - a AS silent_ms
@@ -161,5 +163,9 @@ def editor_hour_top_edit(spark: SparkSession, base_dir: str, combine: Combine =
         F.date_trunc("hour", "edit_ts").alias("hour_start"), "user_name", F.lit(1).cast("bigint").alias("edits"),
         F.col("byte_diff").cast("bigint").alias("bytes"), F.col("edit_id").alias("top_edit_id"), F.col("title").alias("top_title"),
         F.col("byte_diff").alias("top_diff"))
-    runner.upsert_batches(edits, f"{out_dir}/parts", f"{out_dir}/checkpoint", mode="append", prepare=lambda batch: reduce_groups(batch, keys, combine))
-    return reduce_groups(spark.read.parquet(f"{out_dir}/parts").drop("batch"), keys, combine)
+
+    def merge(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return reduce_groups(rows, keys, combine)
+
+    commits.accumulate(edits, lambda batch: merge(batch, keys), keys, f"{out_dir}/committed", f"{out_dir}/checkpoint", merge=merge)
+    return commits.committed_totals(spark, f"{out_dir}/committed", keys, merge)

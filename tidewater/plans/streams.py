@@ -7,7 +7,7 @@ below a work folder, and returns the committed result. Passing the same
 committed is repeated and nothing new is lost.
 
 Windowed counts and sums that must not drop late rows keep no state in the stream: every
-micro-batch commits what it adds, and the committed parts are summed when read.
+micro-batch commits what it adds, and the committed parts are summed when read. Windowed folds commit their rows likewise.
 
 The watermark jobs drop what arrives more than a second behind the latest event
 time of earlier micro-batches.
@@ -15,13 +15,15 @@ time of earlier micro-batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_split
 from tidewater.functions.timecols import epoch_to_ts
 from tidewater.operators.windows import (pane_compatible, pane_token_count, panes_to_windows, stats_of_parts, window_parts,
-                                         window_stats, windowed_token_count, with_watermark)
+                                         window_start, window_stats, windowed_token_count, with_watermark)
 from tidewater.session import cut_lineage, run_dir, stream_table, use_rocksdb_state
 from tidewater.sinks import topics
 from tidewater.sinks.files import EXACT_CSV_WRITE, read_delimited
@@ -184,7 +186,13 @@ def sensor_stream_tumble_late(spark: SparkSession, base_dir: str, delay: str = "
     timed = with_watermark(_timed_readings(spark, base_dir), "ts", delay)
     stats = window_stats(timed, ["sensor_id"], "ts", size, "temperature").select(
         "sensor_id", "cnt", F.col("avg_value").alias("avg_temp"), "window_end")
-    return _commit_latest(stats, "sensor_stream_tumble_late", out_dir, ["sensor_id", "window_end"]).where("sensor_id IS NOT NULL")
+    out_dir = out_dir or run_dir(spark, "sensor_stream_tumble_late")
+    use_rocksdb_state(spark)
+    return commits.keep_latest(stats, ["sensor_id", "window_end"], f"{out_dir}/committed", f"{out_dir}/checkpoint").where("sensor_id IS NOT NULL")
+
+
+def _rows_per_sensor(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def sensor_late_row_count(spark: SparkSession, base_dir: str, delay: str = "1 second", size: str = "10 seconds",
@@ -196,9 +204,10 @@ def sensor_late_row_count(spark: SparkSession, base_dir: str, delay: str = "1 se
     """
     out_dir = out_dir or run_dir(spark, "sensor_late_row_count")
     kept = sensor_stream_tumble_late(spark, base_dir, delay, size, f"{out_dir}/kept").groupBy("sensor_id").agg(F.sum("cnt").alias("kept"))
-    counts = _timed_readings(spark, base_dir).where("sensor_id IS NOT NULL").groupBy("sensor_id").agg(F.count(F.lit(1)).alias("seen"))
-    seen = _commit_latest(counts, "sensor_late_row_count", f"{out_dir}/seen", ["sensor_id"])
-    return seen.join(kept, "sensor_id", "left").select("sensor_id", (F.col("seen") - F.coalesce("kept", F.lit(0))).alias("late_rows"))
+    named = _timed_readings(spark, base_dir).where("sensor_id IS NOT NULL")
+    commits.accumulate(named, _rows_per_sensor, ["sensor_id"], f"{out_dir}/seen", f"{out_dir}/checkpoint-seen")
+    seen = commits.committed_totals(spark, f"{out_dir}/seen", ["sensor_id"])
+    return seen.join(kept, "sensor_id", "left").select("sensor_id", (F.col("cnt") - F.coalesce("kept", F.lit(0))).alias("late_rows"))
 
 
 def sensor_stream_moving_mean(spark: SparkSession, base_dir: str, delay: str = "1 second", out_dir: str | None = None) -> DataFrame:
@@ -222,32 +231,20 @@ def stream_text_files(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
     return spark.read.option("lineSep", "\n").text(f"{out_dir}/text")
 
 
-
-def _commit_latest(stream: DataFrame, job: str, out_dir: str | None, keys: list[str],
-                   topic_value: str | None = None, topic_key: str | None = None) -> DataFrame:
-    """Run ``stream`` in update mode, commit every batch's changed rows (and, if asked,
-    their topic records), and return the latest committed row per key."""
-    spark = stream.sparkSession
-    out_dir = out_dir or run_dir(spark, job)
-    use_rocksdb_state(spark)
-    deliver = None
-    if topic_value:
-        def deliver(batch: DataFrame, batch_id: int) -> None:
-            recs = topics.topic_records(batch, F.col(topic_value), F.col(topic_key) if topic_key else None)
-            recs.write.mode("overwrite").parquet(f"{out_dir}/topic/batch={batch_id}")
-    runner.upsert_batches(stream, f"{out_dir}/committed", f"{out_dir}/checkpoint", also=deliver)
-    return runner.read_latest(spark, f"{out_dir}/committed", keys)
-
-
 def sensor_count_per_id_to_topic(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid messages per sensor from the topic stream; each changed count is published as an
     ``id,count`` record; returns the final count per sensor."""
     from tidewater.sources.ingest import parse_sensor_messages, valid_rows
     msgs = parse_sensor_messages(stream_table(spark, base_dir, "sensor_messages"))
     valid = valid_rows(msgs, ["src_partition", "src_offset", "sensor_id", "temperature", "reading_ms"])
-    counts = valid.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("cnt"))
-    counts = counts.withColumn("value", F.concat_ws(",", "sensor_id", F.col("cnt").cast("string")))
-    return _commit_latest(counts, "sensor_count_per_id_to_topic", out_dir, ["sensor_id"], "value", "sensor_id")
+    out_dir = out_dir or run_dir(spark, "sensor_count_per_id_to_topic")
+    value = F.concat_ws(",", "sensor_id", F.col("cnt").cast("string"))
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        topics.topic_records(changed, value, F.col("sensor_id")).write.mode("overwrite").parquet(f"{out_dir}/topic/batch={batch_id}")
+
+    commits.accumulate(valid, _rows_per_sensor, ["sensor_id"], f"{out_dir}/committed", f"{out_dir}/checkpoint", also=publish)
+    return commits.committed_totals(spark, f"{out_dir}/committed", ["sensor_id"]).withColumn("value", value)
 
 
 MESSAGE_SCHEMA = "src_partition int, src_offset bigint, msg_key string, msg_value string, publish_ts timestamp"
@@ -284,6 +281,20 @@ def edit_bytes_per_user_window(spark: SparkSession, base_dir: str, out_dir: str
     return with_message(commits.committed_totals(spark, f"{out_dir}/committed", keys))
 
 
+def _fold_windows(rows: DataFrame, fold: Callable[[DataFrame], DataFrame], out_dir: str, size: str) -> DataFrame:
+    """``fold`` over every tumbling arrival-time window of a stream, no row dropped as late.
+
+    A fold follows the order within its window, which batches don't. So every micro-batch commits its rows, and
+    the windows it has changed are folded and delivered anew. Nothing stays in the stream's state.
+    """
+    def deliver(changed: DataFrame, batch_id: int) -> None:
+        fold(changed.drop("window")).write.mode("overwrite").parquet(f"{out_dir}/changed/batch={batch_id}")
+
+    commits.accumulate(rows, lambda batch: batch.withColumn("window", window_start("arrival_ts", size)), ["window"],
+                       f"{out_dir}/committed", f"{out_dir}/checkpoint", also=deliver, merge=commits.all_rows)
+    return fold(commits.committed_totals(rows.sparkSession, f"{out_dir}/committed", ["window"], commits.all_rows).drop("window"))
+
+
 def tuple_window_fold(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                       size: str = "5 seconds") -> DataFrame:
     """The triple fold per (window, f0, f2) over the tuple-line stream, no row dropped as late."""
@@ -291,8 +302,8 @@ def tuple_window_fold(spark: SparkSession, base_dir: str, out_dir: str | None =
     from tidewater.sources.ingest import parse_tuple_lines, valid_rows
     parsed = parse_tuple_lines(stream_table(spark, base_dir, "tuple_lines"), keep=("line_no", "arrival_ts"))
     rows = valid_rows(parsed, ["line_no", "arrival_ts", "f0", "f1", "f2"])
-    folded = tuple_fold(rows, ["arrival_ts", "line_no"], window=F.window("arrival_ts", size))
-    return _commit_latest(folded, "tuple_window_fold", out_dir, ["window_start", "key_f0", "key_f2"])
+    return _fold_windows(rows, lambda r: tuple_fold(r, ["arrival_ts", "line_no"], window=F.window("arrival_ts", size)),
+                         out_dir or run_dir(spark, "tuple_window_fold"), size)
 
 
 def score_window_fold_by_english(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -302,16 +313,16 @@ def score_window_fold_by_english(spark: SparkSession, base_dir: str, out_dir: st
     from tidewater.sources.ingest import parse_score_lines, valid_rows
     parsed = parse_score_lines(stream_table(spark, base_dir, "score_lines"), keep=("line_no", "arrival_ts"))
     rows = valid_rows(parsed, ["line_no", "name", "age", "gender", "grade_and_scores", "arrival_ts"])
-    folded = student_fold(rows, ["arrival_ts", "line_no"], window=F.window("arrival_ts", size))
-    return _commit_latest(folded, "score_window_fold_by_english", out_dir, ["window_start", "key_english"])
+    return _fold_windows(rows, lambda r: student_fold(r, ["arrival_ts", "line_no"], window=F.window("arrival_ts", size)),
+                         out_dir or run_dir(spark, "score_window_fold_by_english"), size)
 
 
 def score_window_join_by_gender(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                 size: str = "5 seconds") -> DataFrame:
     """Raw score lines joined by '#' per gender field and tumbling window of the line stream."""
     from tidewater.plans.records import join_lines_by_gender
-    joined = join_lines_by_gender(stream_table(spark, base_dir, "score_lines"), size)
-    return _commit_latest(joined, "score_window_join_by_gender", out_dir, ["window_start", "gender"])
+    lines = stream_table(spark, base_dir, "score_lines").select("line_no", "arrival_ts", "line")
+    return _fold_windows(lines, lambda r: join_lines_by_gender(r, size), out_dir or run_dir(spark, "score_window_join_by_gender"), size)
 
 
 def sensor_latest_upsert_documents_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

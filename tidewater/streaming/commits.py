@@ -6,8 +6,10 @@ nothing, on any file system, and a batch that is replayed after its commit keeps
 
 ``accumulate`` keeps totals that grow for ever, such as window counts of a stream on which no row
 counts as late, without any state in the stream: each batch commits what it adds, and the
-sum of all parts is the result. Whenever as many neighbouring parts of one size have come together as may
-stay, they are merged into one, so that the parts stay few however many batches run.
+sum of all parts is the result. Results that don't add up name their own way to merge parts, such as
+keeping all rows (for folds in an order that batches don't follow). ``keep_latest`` commits the changed rows of a
+stream in update mode, of which the last one per key counts. Whenever as many neighbouring parts of one size
+have come together as may stay, they are merged into one, so that the parts stay few however many batches run.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.streaming.runner import await_done
 
 Part = tuple[int, int, str]
+Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def _files(spark: SparkSession, path: str):
@@ -56,23 +59,34 @@ def commit_batch(spark: SparkSession, out_dir: str, batch_id: int, write: Callab
     return done[0] if done else commit_part(spark, out_dir, batch_id, batch_id, write)
 
 
-def _sum(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` with the sums of all other columns."""
     # Sums of decimals would grow in type with every merge.
     return parts.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in parts.dtypes if c not in keys])
 
 
-def committed_totals(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The sum of everything that ``accumulate`` has committed, one row per ``keys``."""
-    return _sum(spark.read.parquet(*[folder for _, _, folder in committed_parts(spark, out_dir)]), keys)
+def all_rows(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row as it was committed."""
+    return parts
+
+
+def last_rows(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the latest ``batch`` per ``keys``."""
+    return parts.groupBy(*keys).agg(F.max_by(F.struct(*parts.columns), "batch").alias("last")).select("last.*")
+
+
+def committed_totals(spark: SparkSession, out_dir: str, keys: Sequence[str], merge: Merge = add_up) -> DataFrame:
+    """Everything that was committed below ``out_dir``, merged: by default the sums, one row per ``keys``."""
+    return merge(spark.read.parquet(*[folder for _, _, folder in committed_parts(spark, out_dir)]), keys)
 
 
-def _merge(spark: SparkSession, out_dir: str, keys: Sequence[str], most: int, made: set[str]) -> None:
+def _compact(spark: SparkSession, out_dir: str, keys: Sequence[str], merge: Merge, most: int, made: set[str]) -> None:
     """Merge the last ``most`` parts while they are of one size; the old ones go if this run made them."""
     while True:
         last = committed_parts(spark, out_dir)[-most:]
         if len(last) < most or len({b - a for a, b, _ in last}) > 1:
             return
-        rows = _sum(spark.read.parquet(*[folder for _, _, folder in last]), keys).sortWithinPartitions(keys[0])
+        rows = merge(spark.read.parquet(*[folder for _, _, folder in last]), keys).sortWithinPartitions(keys[0])
         made.add(commit_part(spark, out_dir, last[0][0], last[-1][1], rows.write.parquet))
         fs, path = _files(spark, out_dir)
         for first, end, folder in last:
@@ -82,11 +96,11 @@ def _merge(spark: SparkSession, out_dir: str, keys: Sequence[str], most: int, ma
 
 
 def accumulate(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], keys: Sequence[str], out_dir: str, checkpoint: str,
-               also: Callable[[DataFrame, int], None] | None = None, most: int = 16, available_now: bool = True,
+               also: Callable[[DataFrame, int], None] | None = None, merge: Merge = add_up, most: int = 16, available_now: bool = True,
                interval: str | None = None) -> StreamingQuery:
     """Add ``partial(batch)`` of every micro-batch to the totals below ``out_dir``, exactly once.
 
-    ``partial`` returns ``keys`` and columns that can be summed. ``also(totals, batch_id)`` gets the new totals
+    ``partial`` returns ``keys`` and columns that ``merge`` can put together, sums by default. ``also(totals, batch_id)`` gets the new totals
     of the keys that the batch has changed, to deliver them elsewhere; it must be idempotent on ``batch_id``.
     The first key should be a time or another value that is close together within a batch, as only its range is read for that.
     """
@@ -104,10 +118,23 @@ def accumulate(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], key
             parts = spark.read.parquet(*[f for _, _, f in committed_parts(spark, out_dir)])
             near = parts.where(F.col(keys[0]).between(low, high) | F.col(keys[0]).isNull())
             same = reduce(lambda a, b: a & b, [F.col(f"t.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys])
-            also(_sum(near, keys).alias("t").join(changed.alias("c"), same, "left_semi"), batch_id)
-        _merge(spark, out_dir, keys, most, made)
+            also(merge(near, keys).alias("t").join(changed.alias("c"), same, "left_semi"), batch_id)
+        _compact(spark, out_dir, keys, merge, most, made)
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     if available_now:
         return await_done(writer.trigger(availableNow=True).start())
     return (writer.trigger(processingTime=interval) if interval else writer).start()
+
+
+def keep_latest(stream: DataFrame, keys: Sequence[str], out_dir: str, checkpoint: str, most: int = 16) -> DataFrame:
+    """Run ``stream`` in update mode over what is available, commit the changed rows of every micro-batch, and return the last row per ``keys``."""
+    spark, made = stream.sparkSession, set()
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        made.add(commit_batch(spark, out_dir, batch_id, rows.write.parquet))
+        _compact(spark, out_dir, keys, last_rows, most, made)
+
+    await_done(stream.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return committed_totals(spark, out_dir, keys, last_rows).drop("batch")

@@ -1,23 +1,13 @@
-"""Running streaming queries to completion and committing their output exactly once.
+"""Running streaming queries to completion, with files as their output.
 
 ``drain`` runs a streaming DataFrame over everything currently available
 (``availableNow``), resumable from its checkpoint: a restarted run continues
 after the last committed micro-batch.
-
-``upsert_batches`` commits each micro-batch's changed rows under its own
-``batch=<id>`` folder. The rows are written to a hidden folder that is renamed
-when it is complete, so readers see a batch whole or not at all; a replayed batch
-that was committed before leaves its rows as they are. ``read_latest`` reads the
-committed result: the last version of each key.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -48,45 +38,3 @@ def drain(stream: DataFrame, out_dir: str, checkpoint: str, fmt: str = "parquet"
     w = stream.writeStream.format(fmt).outputMode(mode).options(**(options or {})).option("path", out_dir)
     q = _start(w, checkpoint, available_now, interval)
     return await_done(q) if available_now else q
-
-
-def commit_once(df: DataFrame, folder: str, name: str) -> str:
-    """Write ``df`` as ``folder/name`` unless that was committed before; it appears by one rename."""
-    jvm = df.sparkSession.sparkContext._jvm
-    hidden, path = f"{folder}/_attempt-{uuid.uuid4().hex}", f"{folder}/{name}"
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(target):
-        df.write.parquet(hidden)
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(hidden), target):
-            raise OSError(f"could not commit {path}")
-    return path
-
-
-def upsert_batches(stream: DataFrame, out_dir: str, checkpoint: str, mode: str = "update",
-                   available_now: bool = True, interval: str | None = None,
-                   also: Callable[[DataFrame, int], None] | None = None,
-                   prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
-    """Commit each micro-batch's rows, after ``prepare``, to ``out_dir/batch=<id>``; idempotent per batch id.
-
-    ``also(committed_df, batch_id)`` may deliver the same rows elsewhere (a
-    topic, a table); it reads the committed files, so the micro-batch is computed
-    once, and it must itself be idempotent on ``batch_id``.
-    """
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        path = commit_once(prepare(batch), out_dir, f"batch={batch_id}")
-        if also is not None:
-            also(batch.sparkSession.read.parquet(path), batch_id)
-
-    w = stream.writeStream.outputMode(mode).foreachBatch(commit)
-    q = _start(w, checkpoint, available_now, interval)
-    return await_done(q) if available_now else q
-
-
-def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The committed result of ``upsert_batches``: each key's row from its latest batch."""
-    landed = spark.read.parquet(out_dir)
-    cols = [c for c in landed.columns if c != "batch"]
-    last = F.max_by(F.struct(*cols), F.col("batch")).alias("_r")
-    return landed.groupBy(*keys).agg(last).select("_r.*")
