@@ -58,6 +58,38 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len(set(group.values())) < len(texts) - 5
 
 
+@pytest.mark.parametrize("crowded", [3, 50, 20_000])
+def test_links_at_crowded_anchors_match_all_pairs(spark, crowded):
+    r = np.random.default_rng(5)
+    # One upper half for most, lower halves in clusters whose members differ in a few bits, and the same with the halves exchanged.
+    lower = [int(c) ^ sum({1 << int(b) for b in r.integers(0, 32, r.integers(0, 5))}) for c in r.integers(0, 2**32, 40) for _ in range(5)]
+    prints = {0xABCD1234 << 32 | x ^ (1 << 40 if x % 7 == 0 else 0) for x in lower} | {x << 32 | 0x77 for x in lower}
+    prints = np.array(sorted(prints), np.uint64)
+    rows = [(int(p), i) for i, p in enumerate(prints.view(np.int64))]
+    links = simhash.print_links(spark.createDataFrame(rows, "fingerprint bigint, doc_id bigint"), 3, crowded).collect()
+    near = np.bitwise_count(prints[:, None] ^ prints[None]) <= 3
+    assert all(near[a, b] for a, b in links)
+
+    def groups(pairs):
+        group = np.arange(len(prints))
+        while True:
+            before = group.copy()
+            for a, b in pairs:
+                group[a] = group[b] = min(group[a], group[b])
+            if (group == before).all():
+                return group.tolist()
+
+    assert groups(links) == groups(np.argwhere(near))
+    assert len(set(groups(links))) < len(prints) * 0.9
+
+
+def test_frequent_lengths_are_numbered_in_parts(spark):
+    pieces = spark.createDataFrame([(i, 0, 3 if i % 4 else 5) for i in range(200)], "doc_id bigint, piece int, length bigint")
+    rows = packing.pack_pieces(pieces, 8, part_rows=10).toPandas().sort_values(["sequence_id", "offset"])
+    assert sorted(rows["doc_id"]) == list(range(200)) and rows["sequence_id"].nunique() == 100
+    assert (rows.groupby("sequence_id")["length"].cumsum() - rows["length"] == rows["offset"]).all()
+
+
 def test_token_counts_match_the_tokenizer():
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
     words = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -8,6 +8,11 @@ then within two bits of that home, so each fingerprint is copied to every anchor
 within two bits (16, or the anchor it equals) and fingerprints are only compared
 where they share an anchor.
 
+An anchor at which very many fingerprints meet is covered once more. Their other half
+differs in at most three bits, so one of its quarters in at most one, and the 15-bit
+Hamming code gives the anchors there: the comparisons of one crowded anchor spread over
+some four thousand groups.
+
 Copies of one text share a fingerprint and take part once. Links inside a dense
 group are thinned to a tree, so their number follows the documents, not the pairs.
 """
@@ -26,6 +31,7 @@ from tidewater.llm.components import connected_components
 from tidewater.session import cut_lineage, number_rows, read_table
 
 WIDTH = 31
+LINKS = ["a", "b", "anchor", "fingerprint", "doc_id"]
 
 
 def fingerprint_of(text: str | None, shingle: int = 3) -> int:
@@ -48,32 +54,48 @@ def simhash(text: Column, shingle: int = 3) -> Column:
     return fingerprints(text)
 
 
-def _syndrome(half: np.ndarray) -> np.ndarray:
-    """0 for an anchor, else the number (1 to 31) of the bit to flip to reach the home anchor."""
-    out = np.zeros(len(half), dtype=np.int64)
-    for bit in range(1, WIDTH + 1):
-        out ^= np.where(half >> (bit - 1) & 1, bit, 0)
+def _syndrome(word: np.ndarray, width: int) -> np.ndarray:
+    """0 for an anchor, else the number (1 to ``width``) of the bit to flip to reach the home anchor."""
+    out = np.zeros(len(word), dtype=np.int64)
+    for bit in range(1, width + 1):
+        out ^= np.where(word >> (bit - 1) & 1, bit, 0)
     return out
 
 
-def _flip(half: np.ndarray, bit: np.ndarray) -> np.ndarray:
-    return half ^ np.where(bit > 0, 1 << np.maximum(bit - 1, 0), 0)
+def _flip(word: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    return word ^ np.where(bit > 0, 1 << np.maximum(bit - 1, 0), 0)
+
+
+def _cover(prints: np.ndarray, shift: int, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Which fingerprints go to which anchors of the ``width`` bits from ``shift`` up: to their homes first, then to all others within two bits."""
+    word = (prints.view(np.uint64) >> np.uint64(shift) & np.uint64((1 << width) - 1)).astype(np.int64)
+    off = _syndrome(word, width)
+    yield np.arange(len(word)), _flip(word, off), True
+    for bit in range(1, width + 1):
+        use = np.flatnonzero((off > 0) & ((off ^ bit) > bit))  # each pair of bits once; bit == off has no partner
+        if len(use):
+            yield use, _flip(_flip(word[use], np.full(len(use), bit)), off[use] ^ bit), False
 
 
 def place_at_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each ``(fingerprint, doc_id)`` at its home anchors and at all others within two bits."""
+    """Each ``(fingerprint, doc_id)`` at the anchors of its upper and of its lower half."""
     for frame in batches:
         prints, docs = frame["fingerprint"].to_numpy("int64"), frame["doc_id"].to_numpy()
         for upper in (0, 1):
-            half = prints.view(np.uint64).astype(np.uint64) >> np.uint64(32 * upper) & np.uint64((1 << WIDTH) - 1)
-            half = half.astype(np.int64)
-            off = _syndrome(half)
-            yield pd.DataFrame({"anchor": _flip(half, off) | upper << WIDTH, "fingerprint": prints, "doc_id": docs, "home": True})
-            for bit in range(1, WIDTH + 1):
-                use = (off > 0) & ((off ^ bit) > bit)  # each pair of bits once; bit == off has no partner
-                if use.any():
-                    there = _flip(_flip(half[use], np.full(use.sum(), bit)), off[use] ^ bit)
-                    yield pd.DataFrame({"anchor": there | upper << WIDTH, "fingerprint": prints[use], "doc_id": docs[use], "home": False})
+            for use, anchor, home in _cover(prints, 32 * upper, WIDTH):
+                yield pd.DataFrame({"anchor": anchor | upper << WIDTH, "fingerprint": prints[use], "doc_id": docs[use], "home": home})
+
+
+def place_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each row of a crowded anchor at the anchors of both quarters of its other half, within that anchor."""
+    for frame in batches:
+        upper = frame["anchor"].to_numpy("int64") >> WIDTH
+        for half in (0, 1):
+            own = frame[upper == half]
+            anchor, prints, docs = own["anchor"].to_numpy("int64"), own["fingerprint"].to_numpy("int64"), own["doc_id"].to_numpy()
+            for quarter in (0, 1):
+                for use, inner, home in _cover(prints, 32 * (1 - half) + 16 * quarter, 15):
+                    yield pd.DataFrame({"anchor": anchor[use] << 16 | quarter << 15 | inner, "fingerprint": prints[use], "doc_id": docs[use], "home": home})
 
 
 def _tree(prints: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -90,10 +112,24 @@ def _tree(prints: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]
                 left = left[~near]
 
 
-def link_at_anchors(distance: int, small: int = 16):
-    """A function over rows sorted by anchor: links ``(a, b)`` of documents at one anchor."""
+def link_at_anchors(distance: int, crowded: int | None = None, small: int = 16):
+    """A function over rows sorted by anchor: links ``(a, b)`` of documents at one anchor.
+
+    The rows of anchors with more than ``crowded`` are not compared but returned as they are, with ``a`` and ``b`` null.
+    """
+    def unfinished(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.assign(a=None, b=None)[LINKS].astype("Int64")
+
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, "anchor"):
+        for rows, whole in whole_groups(batches, "anchor", crowded):
+            if not whole:
+                yield unfinished(rows)
+                continue
+            if crowded:
+                many = rows["anchor"].map(rows["anchor"].value_counts()) > crowded if len(rows) > crowded else np.zeros(len(rows), bool)
+                if many.any():
+                    yield unfinished(rows[many])
+                    rows = rows[~many]
             anchor, home = rows["anchor"].to_numpy(), rows["home"].to_numpy()
             prints, docs = rows["fingerprint"].to_numpy("int64").view(np.uint64), rows["doc_id"].to_numpy()
             starts = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
@@ -110,25 +146,53 @@ def link_at_anchors(distance: int, small: int = 16):
                     a.append(np.full(len(near), docs[start + at]))
                     b.append(docs[start + near])
             if a:
-                yield pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
+                found = pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
+                yield found.assign(anchor=None, fingerprint=None, doc_id=None)[LINKS].astype("Int64")
 
     return links
 
 
-def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """Regroup batches sorted by ``key`` so that no group is split over two of them."""
+def whole_groups(batches: Iterator[pd.DataFrame], key: str, most: int | None = None) -> Iterator[tuple[pd.DataFrame, bool]]:
+    """Regroup batches sorted by ``key`` so that no group is split over two of them.
+
+    Groups of more than ``most`` rows come in pieces, marked false, so that no more than that is held.
+    """
     held: list[pd.DataFrame] = []
+    passing = None  # the key of a group too large to hold
     for frame in batches:
+        if passing is not None:
+            cut = np.searchsorted(frame[key].to_numpy(), passing, "right")
+            if cut:
+                yield frame.iloc[:cut], False
+            frame = frame.iloc[cut:]
         if not len(frame):
             continue
-        keys = frame[key].to_numpy()
+        keys, passing = frame[key].to_numpy(), None
         cut = np.searchsorted(keys, keys[-1])
         if cut or (held and held[-1][key].iloc[-1] != keys[0]):
-            yield pd.concat([*held, frame.iloc[:cut]]) if cut else pd.concat(held)
+            yield pd.concat([*held, frame.iloc[:cut]]) if cut else pd.concat(held), True
             held = []
         held.append(frame.iloc[cut:])
+        if most and sum(map(len, held)) > most:
+            yield pd.concat(held), False
+            held, passing = [], keys[-1]
     if held:
-        yield pd.concat(held)
+        yield pd.concat(held), True
+
+
+def print_links(prints: DataFrame, distance: int, crowded: int = 20_000) -> DataFrame:
+    """Links ``(a, b)`` that connect all ``doc_id`` of ``prints`` whose ``fingerprint`` differ in at most ``distance`` bits.
+
+    Anchors with more than ``crowded`` fingerprints are covered again, so their comparisons spread over tasks.
+    """
+    def linked(placed: DataFrame, most: int | None) -> DataFrame:
+        return placed.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+            link_at_anchors(distance, most), ", ".join(f"{c} bigint" for c in LINKS))
+
+    placed = "anchor bigint, fingerprint bigint, doc_id bigint, home boolean"
+    found = cut_lineage(linked(prints.select("fingerprint", "doc_id").mapInPandas(place_at_anchors, placed), crowded), "anchor_links")
+    again = found.where("anchor IS NOT NULL").select("anchor", "fingerprint", "doc_id")
+    return found.where("anchor IS NULL").select("a", "b").union(linked(again.mapInPandas(place_again, placed), None).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
@@ -144,9 +208,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
         raise ValueError("anchors are laid out for a distance of 0 to 3 bits")
     prints = cut_lineage(docs.select("doc_id", simhash(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
     first = cut_lineage(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "first_prints")
-    placed = first.mapInPandas(place_at_anchors, "anchor bigint, fingerprint bigint, doc_id bigint, home boolean")
-    links = placed.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(link_at_anchors(distance), "a bigint, b bigint")
-    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    found = connected_components(print_links(first, distance)).withColumnRenamed("node", "doc_id")
     of_print = first.join(found, "doc_id", "left").select("fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
     return prints.join(of_print, "fingerprint", "left").select(
         "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
