@@ -165,20 +165,21 @@ def plan_sequences(histogram: np.ndarray) -> pd.DataFrame:
 def pack_pieces(pieces: DataFrame, length: int = 2048, part_rows: int = 20_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: sequences of at most ``length`` without gaps.
 
-    Pieces of one length are numbered in parts of about ``part_rows``, so no task
-    sees all pieces of a frequent length.
+    Pieces of a frequent length are numbered in parts of about ``part_rows``, so no task
+    sees them all, and the table of parts grows with the pieces divided by ``part_rows``.
     """
-    parts = pieces.count() // part_rows + 1
-    split = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
-    counts = cut_lineage(split.groupBy("length", "part").agg(F.count("*").alias("n")), "length_counts")
-    before = counts.select("length", "part", (F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
+    sizes = cut_lineage(pieces.groupBy("length").agg(F.count("*").alias("n")), "lengths")  # no more rows than ``length``
     histogram = np.zeros(length + 1, np.int64)
-    for n, amount in counts.groupBy("length").agg(F.sum("n")).collect():
+    for n, amount in sizes.select("length", "n").collect():
         histogram[n] = amount
+    parts = F.floor(F.col("n") / part_rows) + 1
+    split = pieces.join(F.broadcast(sizes), "length").withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), parts)).drop("n")
+    counts = split.groupBy("length", "part").agg(F.count("*").alias("n"))
+    before = counts.select("length", "part", (F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
     plan = plan_sequences(histogram)
-    sizes, first = plan["length"].to_numpy(), plan["first"].to_numpy()
+    lengths, first = plan["length"].to_numpy(), plan["first"].to_numpy()
     # Rows are searched by length, then number; both go into one sorted key.
-    keys, sequence, offset = sizes << 48 | first, plan["sequence"].to_numpy(), plan["offset"].to_numpy()
+    keys, sequence, offset = lengths << 48 | first, plan["sequence"].to_numpy(), plan["offset"].to_numpy()
 
     @F.pandas_udf("sequence_id bigint, offset bigint")
     def place(size: pd.Series, number: pd.Series) -> pd.DataFrame:
