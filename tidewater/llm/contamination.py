@@ -6,7 +6,7 @@ into spans of words to remove. Words no benchmark item has, and runs between the
 that are shorter than the shortest window, can't be part of a find and stay out of
 the index.
 
-Benchmark items are searched in blocks of bounded size, each sent to every task.
+Benchmark items are searched in blocks of bounded size, sent to every task one after another.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -127,13 +128,21 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
                                         "items": [sorted(i) for _, _, i in found]})
         return run
 
-    blocks = [docs.sparkSession.sparkContext.broadcast(p) for p in _phrase_blocks(benchmark, window, block_chars)]
+    context = docs.sparkSession.sparkContext
+    blocks = _phrase_blocks(benchmark, window, block_chars)
+    first, second = next(blocks), next(blocks, None)
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text")
-    if len(blocks) == 1:
-        return rows.mapInPandas(search(blocks[0]), RESULT).drop("row_id")
-    # Written once, so that a row has the same number in the search for every block.
+    if second is None:
+        return rows.mapInPandas(search(context.broadcast(first)), RESULT).drop("row_id")
+    # Written once, so that a row has the same number in the search for every block. Only one block is held at a time.
     rows = cut_lineage(rows, "numbered_documents")
-    found = reduce(DataFrame.union, [rows.mapInPandas(search(p), RESULT) for p in blocks])
+    finds = []
+    for block in chain([first, second], blocks):
+        sent = context.broadcast(block)
+        found = rows.mapInPandas(search(sent), RESULT)
+        finds.append(cut_lineage(found.where("size(spans) > 0") if finds else found, "benchmark_finds"))
+        sent.destroy()
+    found = reduce(DataFrame.union, finds)
     joined = found.groupBy("row_id").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
                                          F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     return joined.mapInPandas(_merge_finds, RESULT).drop("row_id")
