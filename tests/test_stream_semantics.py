@@ -155,6 +155,18 @@ def test_frames_wait_for_the_watermark_and_outlast_restarts(spark, tmp_path):
         0: (1, 10.0), 2: (2, 10.5), 1: (3, 11.0), 10: (3, 11.667), 11: (3, 12.333), 12: (3, 12.5), 21: (3, 13.0), 22: (3, 13.5)}
 
 
+def test_frames_of_a_hot_key_are_split_and_equal_readings_stay(spark, tmp_path):
+    from tidewater.streaming.frames import trailing_frames_stream
+    schema = "k string, ts timestamp, n bigint, v double"
+    for landing in ([("s", i, i, float(i)) for i in range(8)] + [("s", 7, 7, 7.0)], [(None, 60, 0, None)]):
+        df = spark.createDataFrame(landing, "k string, t bigint, n bigint, v double").select("k", F.timestamp_seconds("t").alias("ts"), "n", "v")
+        df.coalesce(1).write.mode("append").parquet(f"{tmp_path}/land")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/land")
+        frames = trailing_frames_stream(stream, "k", ["ts", "n"], "v", "1 second", f"{tmp_path}/out", f"{tmp_path}/checkpoint", target_rows=2)
+    got = sorted((r.n, r.cnt, round(r.avg_value, 6)) for r in frames.collect())
+    assert got == [(0, 1, 0.0), (1, 2, 0.5), *[(i, 3, i - 1.0) for i in range(2, 8)], (7, 3, 6.666667)]
+
+
 def test_stream_changelogs_match_sql(spark, sf_odd):
     from oracle_compare import assert_same
     from tidewater.plans import changelogs as C
