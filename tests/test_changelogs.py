@@ -98,3 +98,11 @@ def test_parts_stay_even_and_ordered(spark, times):
     assert all(a.hi < b.lo for a, b in zip(sizes, sizes[1:], strict=False))
     totals = R.running_totals(split, ["k"], ["t", "i"], part).orderBy("i").collect()
     assert [r.position for r in totals] == list(range(1, len(times) + 1))
+
+
+@pytest.mark.parametrize("job", [P.global_mean_changelog_stream, P.sensor_mean_changelog_stream])
+def test_mean_changelogs_sort_their_rows_into_parts_once(spark, sf_small, monkeypatch, job):
+    splits, split = [], P.R.ordered_parts
+    monkeypatch.setattr(P.R, "ordered_parts", lambda *args: splits.append(args) or split(*args))
+    job(spark, sf_small)
+    assert len(splits) == 1

@@ -58,8 +58,11 @@ def exact_parts(col: Column | str) -> dict[str, Column]:
     fine = ((left * F.lit(10**11)).cast("decimal(18,11)") * F.lit(10**11)).cast("decimal(18,0)")
     rest = F.when(coarse.isNull(), c).when(exact.cast("double") != c, c - exact.cast("double")).otherwise(F.when(c.isNotNull(), 0.0))
     some = c.isNotNull()
-    return {"coarse": F.when(some, F.coalesce(coarse, F.lit(0).cast("decimal(26,6)"))),
-            "fine": F.when(some, F.coalesce(fine, F.lit(0).cast("decimal(18,0)"))), "rest": rest}
+    # Most values have few places and need one short conversion, which is many times faster.
+    short = (F.abs(c) < 1e9) & (F.rint(c * 1e6) / 1e6 == c)
+    return {"coarse": F.when(short, c.try_cast("decimal(15,6)").cast("decimal(26,6)")).when(some, F.coalesce(coarse, F.lit(0).cast("decimal(26,6)"))),
+            "fine": F.when(short, F.lit(0).cast("decimal(18,0)")).when(some, F.coalesce(fine, F.lit(0).cast("decimal(18,0)"))),
+            "rest": F.when(short, 0.0).otherwise(rest)}
 
 
 def parts_value(parts: Mapping[str, Column]) -> Column:
@@ -72,7 +75,7 @@ def same_value(a: Mapping[str, Column], b: Mapping[str, Column]) -> Column:
     coarse, fine = (a["coarse"] - b["coarse"]).cast("decimal(38,6)"), (a["fine"] - b["fine"]).cast("decimal(38,0)")
     per_step = F.lit(10 ** (_UNIT - 6))
     steps = ((fine - fine % per_step) / per_step).cast("decimal(38,6)") / F.lit(10**6)
-    return (fine % per_step == 0) & (coarse + steps == 0) & (a["rest"] == b["rest"])
+    return F.when(fine == 0, coarse == 0).otherwise((fine % per_step == 0) & (coarse + steps == 0)) & (a["rest"] == b["rest"])
 
 
 def exact_sum(col: Column | str) -> Column:

@@ -152,9 +152,15 @@ def _array_sum(array: str, field: str, wide: str) -> Column:
     return F.aggregate(array, zero, lambda total, x: (total + F.coalesce(x[field], zero)).cast(wide))
 
 
+def with_own_parts(df: DataFrame, value: str) -> DataFrame:
+    """``df`` and the exact parts of ``value``, which the running mean needs. Written with the
+    rows (``ordered_parts``), they are worked out once and not in every later expression."""
+    return df.select("*", *[part.alias(f"_own_{k}") for k, part in exact_parts(value).items()])
+
+
 def mean_sums(value: str) -> dict[str, Column]:
-    """The summands of a running mean of ``value``, for ``running_totals``: its exact parts and the count of non-null values."""
-    parts = {f"_{k}": F.coalesce(part, F.lit(0).cast(_WIDE[k])) for k, part in exact_parts(value).items()}
+    """The summands of a running mean of ``value``, for ``running_totals``: its parts (``with_own_parts``) and the count of non-null values."""
+    parts = {f"_{k}": F.coalesce(F.col(f"_own_{k}"), F.lit(0).cast(wide)) for k, wide in _WIDE.items()}
     return {**parts, "_c": F.col(value).isNotNull().cast("bigint")}
 
 
@@ -162,7 +168,7 @@ def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
                    value: str, seq: str = "seq") -> DataFrame:
     """Retract changelog of the running mean of ``value`` per key.
 
-    ``df`` carries a ``seq`` column. A row whose value is null leaves the mean
+    ``df`` carries a ``seq`` column and those of ``with_own_parts``. A row whose value is null leaves the mean
     unchanged and emits nothing; the first non-null value emits an add; a value
     that moves the mean (compared as exact fractions) emits a retraction of the
     old mean and an add of the new one, both with the row's ``seq``.
@@ -173,12 +179,14 @@ def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def mean_changelog_entries(pre: DataFrame, keys: Sequence[str], seq: str, value: str) -> DataFrame:
     """Changelog rows from the running ``mean_sums`` that include the current row: an add for
     the first value, a retraction and an add when the mean moves, nothing otherwise."""
-    own, now = exact_parts(value), {k: F.col(f"_{k}") for k in _WIDE}
+    own, now = ({k: F.col(f"{prefix}{k}") for k in _WIDE} for prefix in ("_own_", "_"))
     before, c0 = {k: now[k] - own[k] for k in now}, F.col("_c") - F.lit(1)
     first = c0 == 0
-    moved = (c0 > 0) & ~same_value({k: own[k] * c0 for k in own}, before)
     new_mean = parts_value(now) / F.col("_c").cast("double")
     old_mean = F.try_divide(parts_value(before), c0.cast("double"))
+    # A value clearly off the old mean moves it; only close ones need the slow comparison without rounding.
+    clear = (before["rest"] == 0) & (F.abs(F.col(value) - old_mean) > F.abs(old_mean) * 1e-9)
+    moved = (c0 > 0) & (clear | ~same_value({k: own[k] * c0 for k in own}, before))
     live = pre.where(F.col(value).isNotNull() & (first | moved))
     entries = F.when(first, F.array(F.struct(F.lit(True).alias("is_add"), new_mean.alias("avg_value")))).otherwise(
         F.array(F.struct(F.lit(False).alias("is_add"), old_mean.alias("avg_value")),

@@ -9,7 +9,7 @@ single task holds a hot key or the whole order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_split, lower_tokens
@@ -85,6 +85,14 @@ def _tokens(lines: DataFrame, lower: bool) -> DataFrame:
         "line_id", "arrival_ts", F.posexplode(arr).alias("pos", "word"))
 
 
+def _sequenced(rows: DataFrame, order: list[str], chunk: Column, before: int = 0) -> DataFrame:
+    """``rows`` with ``seq``, their position in ``order`` after ``before`` others, and ``part``, their chunk.
+
+    Chunks of the whole order are also in order for every key, so totals per key need no other split.
+    """
+    return R.running_totals(rows.withColumn("part", chunk), [], order, chunk, start_values={"n": before}).withColumnRenamed(R.POSITION, "seq")
+
+
 def running_word_count_batch(lines: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """Per-token running count of each case-kept word in (arrival_ts, line_id, pos) order."""
     toks = _tokens(lines, lower=False)
@@ -97,9 +105,7 @@ def word_count_changelog_rows(lines: DataFrame, target_rows: int = 1_000_000) ->
     """Retract changelog of the per-word count of lower-cased, non-empty tokens."""
     toks = _tokens(lines, lower=True)
     toks, chunk = R.ordered_parts(toks, [], TOKEN_ORDER, target_rows)
-    seqd = R.running_totals(toks, [], TOKEN_ORDER, chunk).withColumnRenamed(R.POSITION, "seq")
-    seqd, chunk = R.ordered_parts(seqd, ["word"], ["seq"], target_rows)
-    return _count_changelog_entries(R.running_totals(seqd, ["word"], ["seq"], chunk))
+    return _count_changelog_entries(R.running_totals(_sequenced(toks, TOKEN_ORDER, chunk), ["word"], ["seq"], F.col("part")))
 
 
 def running_word_count(spark: SparkSession, base_dir: str, target_rows: int = 1_000_000) -> DataFrame:
@@ -127,10 +133,8 @@ def word_count_changelog(spark: SparkSession, base_dir: str, target_rows: int =
 def mean_changelog_rows(readings: DataFrame, by_sensor: bool, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog of the running exact mean temperature, globally or per sensor."""
     keys = ["sensor_id"] if by_sensor else []
-    chunked, chunk = R.ordered_parts(readings, [], READING_ORDER, target_rows)
-    seqd = R.running_totals(chunked, [], READING_ORDER, chunk).withColumnRenamed(R.POSITION, "seq")
-    seqd, chunk = R.ordered_parts(seqd, keys, ["seq"], target_rows)
-    out = R.mean_changelog(seqd, keys, ["seq"], chunk, "temperature")
+    chunked, chunk = R.ordered_parts(R.with_own_parts(readings, "temperature"), [], READING_ORDER, target_rows)
+    out = R.mean_changelog(_sequenced(chunked, READING_ORDER, chunk), keys, ["seq"], F.col("part"), "temperature")
     return out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp"))
 
 
@@ -180,9 +184,7 @@ def word_count_changelog_stream(spark: SparkSession, base_dir: str, out_dir: str
         words = spark.read.parquet(f"{prev}/words") if prev else None
         seq0 = spark.read.parquet(f"{prev}/seq").first()["n"] if prev else 0
         chunked, chunk = R.ordered_parts(batch, [], TOKEN_ORDER, target_rows)
-        seqd = R.running_totals(chunked, [], TOKEN_ORDER, chunk, start_values={"n": seq0})
-        seqd, chunk = R.ordered_parts(seqd.withColumnRenamed(R.POSITION, "seq"), ["word"], ["seq"], target_rows)
-        counted = R.running_totals(seqd, ["word"], ["seq"], chunk, start=words)
+        counted = R.running_totals(_sequenced(chunked, TOKEN_ORDER, chunk, seq0), ["word"], ["seq"], F.col("part"), start=words)
         _count_changelog_entries(counted).write.mode("overwrite").parquet(rows)
         adds = spark.read.parquet(rows).where("is_add")
         latest = adds.groupBy("word").agg(F.max("count").alias("_b"))
@@ -210,15 +212,13 @@ def mean_changelog_stream(spark: SparkSession, base_dir: str, by_sensor: bool, o
     def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
         seed = spark.read.parquet(f"{prev}/keys") if prev else None
         seq0 = spark.read.parquet(f"{prev}/seq").first()["n"] if prev else 0
-        chunked, chunk = R.ordered_parts(batch, [], READING_ORDER, target_rows)
-        seqd = R.running_totals(chunked, [], READING_ORDER, chunk, start_values={"n": seq0})
-        seqd, chunk = R.ordered_parts(seqd.withColumnRenamed(R.POSITION, "seq"), keys, ["seq"], target_rows)
+        chunked, chunk = R.ordered_parts(R.with_own_parts(batch, "temperature"), [], READING_ORDER, target_rows)
         if keys:
-            pre = R.running_totals(seqd, keys, ["seq"], chunk, sums=sums, start=seed)
+            pre = R.running_totals(_sequenced(chunked, READING_ORDER, chunk, seq0), keys, ["seq"], F.col("part"), sums=sums, start=seed)
         else:
             g = seed.first() if seed is not None else None
-            values = {"n": g["start_n"], **{name: g[f"start_{name}"] for name in sums}} if g else None
-            pre = R.running_totals(seqd, keys, ["seq"], chunk, sums=sums, start_values=values)
+            values = {name: g[f"start_{name}"] for name in sums} if g else {}
+            pre = R.running_totals(chunked, [], READING_ORDER, chunk, sums=sums, start_values={"n": seq0, **values}).withColumnRenamed(R.POSITION, "seq")
         out = R.mean_changelog_entries(pre, keys, "seq", "temperature")
         out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp")).write.mode("overwrite").parquet(rows)
 
