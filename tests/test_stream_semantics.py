@@ -158,7 +158,7 @@ def test_frames_wait_for_the_watermark_and_outlast_restarts(spark, tmp_path):
 def test_frames_of_a_hot_key_are_split_and_equal_readings_stay(spark, tmp_path):
     from tidewater.streaming.frames import trailing_frames_stream
     schema = "k string, ts timestamp, n bigint, v double"
-    for landing in ([("s", i, i, float(i)) for i in range(8)] + [("s", 7, 7, 7.0)], [(None, 60, 0, None)]):
+    for landing in ([("s", 10 + i, i, float(i)) for i in range(8)] + [("s", 17, 7, 7.0)], [(None, 60, 0, None)]):
         df = spark.createDataFrame(landing, "k string, t bigint, n bigint, v double").select("k", F.timestamp_seconds("t").alias("ts"), "n", "v")
         df.coalesce(1).write.mode("append").parquet(f"{tmp_path}/land")
         stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/land")

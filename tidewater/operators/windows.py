@@ -21,13 +21,31 @@ def with_watermark(df: DataFrame, ts: str, delay: str | None) -> DataFrame:
     return df.withWatermark(ts, delay) if delay else df
 
 
+def group_tasks(df: DataFrame, most: int = 500_000) -> int:
+    """How many tasks should group the rows of ``df``, so that each gets about ``most`` of them at most."""
+    rows = df.count()
+    return max(rows // most, min(df.sparkSession.sparkContext.defaultParallelism, rows // 20_000)) + 1
+
+
+def spread_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` dealt out by ``keys`` to ``group_tasks``.
+
+    Grouping holds all groups of a task in memory. Where nearly every row is a group of its own, as with short
+    windows, a task would otherwise need the more memory the larger the table is.
+    """
+    return df.repartition(group_tasks(df), *keys)
+
+
 def window_stats(df: DataFrame, keys: Sequence[str], ts: str, size: str, value: str,
                  slide: str | None = None) -> DataFrame:
     """Per key and window: ``cnt`` rows, ``avg_value`` exact mean of non-null ``value``,
     and the window bounds ``window_start``, ``window_end``."""
     win = F.window(ts, size, slide) if slide else F.window(ts, size)
-    g = df.groupBy(*keys, win.alias("w")).agg(
-        F.count(F.lit(1)).alias("cnt"), exact_mean(value).alias("avg_value"))
+    if df.isStreaming:
+        groups = df.groupBy(*keys, win.alias("w"))
+    else:
+        groups = spread_groups(df.select(*keys, value, win.alias("w")), [*keys, "w"]).groupBy(*keys, "w")
+    g = groups.agg(F.count(F.lit(1)).alias("cnt"), exact_mean(value).alias("avg_value"))
     return g.select(*keys, "cnt", "avg_value",
                     F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
 
@@ -36,7 +54,7 @@ def window_parts(df: DataFrame, keys: Sequence[str], ts: str, size: str, value:
     """What ``window_stats`` needs of some of the rows: ``window_end``, ``keys`` and columns that are summed over all parts."""
     sums = {k: F.sum(part) for k, part in exact_parts(value).items()}
     wide = {"coarse": "decimal(38,6)", "fine": "decimal(38,0)", "rest": "double"}
-    g = df.groupBy(F.window(ts, size).alias("w"), *keys).agg(
+    g = spread_groups(df.select(F.window(ts, size).alias("w"), *keys, value), ["w", *keys]).groupBy("w", *keys).agg(
         F.count(F.lit(1)).alias("cnt"), F.count(value).alias("present"), *[F.coalesce(c, F.lit(0)).cast(wide[k]).alias(k) for k, c in sums.items()])
     return g.select(F.col("w.end").alias("window_end"), *keys, "cnt", "present", *wide)
 
