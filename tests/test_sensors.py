@@ -102,3 +102,14 @@ def test_means_hold_for_very_small_and_very_large_values(spark):
     for value in (2e-7, 1e15, 30.1):
         got = spark.createDataFrame([(value,), (value,), (None,)], "v double").agg(exact_mean("v")).first()[0]
         assert got == pytest.approx(value, rel=1e-12)
+
+
+@pytest.mark.parametrize("job", [P.sensor_tumble_stats, P.sensor_sql_tumble_1s])
+def test_window_groups_are_spread_by_number_of_rows(spark, sf_small, capsys, job):
+    job(spark, sf_small).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_tasks_for_groups_grow_with_the_rows(spark):
+    from tidewater.operators.windows import group_tasks
+    assert [group_tasks(spark.range(n)) for n in (0, 10, 30_000_000)] == [1, 1, 61]

@@ -16,7 +16,7 @@ from tidewater.functions.numbers import exact_mean, java_text
 from tidewater.functions.text import java_split
 from tidewater.functions.timecols import epoch_to_ts
 from tidewater.operators import running as R
-from tidewater.operators.windows import window_stats
+from tidewater.operators.windows import group_tasks, window_stats
 from tidewater.session import read_table, unique_name
 
 # Exact mean of non-null temperatures, in DuckDB.
@@ -36,14 +36,14 @@ FROM readings WHERE reading_ms IS NOT NULL
 GROUP BY sensor_id, reading_ms // 1000
 """
 
-# The job's own SQL text, run by Spark over the registered view.
+# The job's own SQL text, run by Spark over the registered view, dealt out to as many tasks as its rows need.
 SPARK_TUMBLE_1S_QUERY = """
 SELECT sensor_id, count(*) AS cnt,
-       CAST(SUM(CAST(temperature AS DECIMAL(18,6))) AS DOUBLE) / COUNT(temperature) AS avg_temp,
-       window(timestamp_millis(reading_ms), '1 second').end AS window_end
-FROM {view}
-WHERE reading_ms IS NOT NULL
-GROUP BY sensor_id, window(timestamp_millis(reading_ms), '1 second')
+       CAST(SUM(CAST(temperature AS DECIMAL(18,6))) AS DOUBLE) / COUNT(temperature) AS avg_temp, window_end
+FROM (SELECT /*+ REPARTITION({parts}, sensor_id, window_end) */ sensor_id, temperature,
+             window(timestamp_millis(reading_ms), '1 second').end AS window_end
+      FROM {view} WHERE reading_ms IS NOT NULL)
+GROUP BY sensor_id, window_end
 """
 
 SENSOR_MOVING_MEAN_3_SQL = """
@@ -144,8 +144,9 @@ def sensor_tumble_stats(spark: SparkSession, base_dir: str, size: str = "10 seco
 def sensor_sql_tumble_1s(spark: SparkSession, base_dir: str, view: str | None = None) -> DataFrame:
     """The one-second window statistics as SQL text over a registered view."""
     view = view or unique_name("sensor_readings")
-    _readings(spark, base_dir).createOrReplaceTempView(view)
-    return spark.sql(SPARK_TUMBLE_1S_QUERY.format(view=view))
+    readings = _readings(spark, base_dir)
+    readings.createOrReplaceTempView(view)
+    return spark.sql(SPARK_TUMBLE_1S_QUERY.format(view=view, parts=group_tasks(readings)))
 
 
 def moving_mean(readings: DataFrame, preceding: int = 2, target_rows: int = 1_000_000) -> DataFrame:
