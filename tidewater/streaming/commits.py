@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.operators.windows import spread_groups
 from tidewater.streaming.runner import await_done
 
 Part = tuple[int, int, str]
@@ -62,7 +63,7 @@ def commit_batch(spark: SparkSession, out_dir: str, batch_id: int, write: Callab
 def add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per ``keys`` with the sums of all other columns."""
     # Sums of decimals would grow in type with every merge.
-    return parts.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in parts.dtypes if c not in keys])
+    return spread_groups(parts, keys).groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in parts.dtypes if c not in keys])
 
 
 def all_rows(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,7 +73,7 @@ def all_rows(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def last_rows(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the latest ``batch`` per ``keys``."""
-    return parts.groupBy(*keys).agg(F.max_by(F.struct(*parts.columns), "batch").alias("last")).select("last.*")
+    return spread_groups(parts, keys).groupBy(*keys).agg(F.max_by(F.struct(*parts.columns), "batch").alias("last")).select("last.*")
 
 
 def committed_totals(spark: SparkSession, out_dir: str, keys: Sequence[str], merge: Merge = add_up) -> DataFrame:
