@@ -106,3 +106,15 @@ def test_mean_changelogs_sort_their_rows_into_parts_once(spark, sf_small, monkey
     monkeypatch.setattr(P.R, "ordered_parts", lambda *args: splits.append(args) or split(*args))
     job(spark, sf_small)
     assert len(splits) == 1
+
+
+def test_numbering_ordered_rows_needs_no_second_sort(spark, capsys):
+    from tidewater.operators import running as R
+    df = spark.range(1000).select((F.col("id") * 7 % 1000).alias("t"))
+    parts, _ = R.ordered_parts(df, [], ["t"], 100, lambda split: R.placed(split, ["t"]))
+    rows = R.numbered(parts, before=5)
+    assert rows.select("part").distinct().count() > 5
+    assert [r.seq - r.t for r in rows.collect()] == [6] * 1000
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and "rangepartitioning" not in plan

@@ -18,7 +18,7 @@ must be non-null; a global running total uses no key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,19 +29,39 @@ from tidewater.session import cut_lineage
 POSITION = "position"
 
 
-def ordered_parts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  target_rows: int = 1_000_000) -> tuple[DataFrame, Column]:
+def ordered_parts(df: DataFrame, keys: Sequence[str], order: Sequence[str], target_rows: int = 1_000_000,
+                  finish: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, Column]:
     """``df`` split by range on ``keys`` and ``order``, and the column with the part's number.
 
     The number never falls along ``order`` within a key. ``df`` is worked out and
     written once; its rows are counted, sampled for the bounds of the ranges and
     split from there, and everything after reads the same parts. There are at least as many parts as
     shuffle partitions, and more where these would hold over ``target_rows`` rows.
+
+    ``finish`` changes the split rows before they are written. ``df`` is then taken for a table that is as quick
+    to read again as a copy of it, and is not copied first.
     """
-    rows = cut_lineage(df, "unordered")
+    rows = df if finish else cut_lineage(df, "unordered")
     parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // target_rows + 1)
     split = rows.repartitionByRange(parts, *keys, *order).withColumn("_chunk", F.spark_partition_id())
-    return cut_lineage(split, "ordered_parts"), F.col("_chunk")
+    return cut_lineage(finish(split) if finish else split, "ordered_parts"), F.col("_chunk")
+
+
+def placed(split: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows of each part sorted, with their ``_place``, which rises within the part; for ``ordered_parts`` to write."""
+    return split.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+
+
+def numbered(rows: DataFrame, before: int = 0) -> DataFrame:
+    """``rows``, split by their order alone and ``placed``, with ``seq``, their position in it after ``before`` others, and ``part``.
+
+    Only the first place and the size of each part are gathered; the rows are neither shuffled nor sorted again.
+    """
+    rows = rows.withColumnRenamed("_chunk", "part")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("part").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        "part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + before + 1 - F.col("_first")).alias("_shift"))
+    return rows.join(F.broadcast(starts), "part").withColumn("seq", F.col("_place") + F.col("_shift")).drop("_place", "_shift")
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
@@ -154,7 +174,7 @@ def _array_sum(array: str, field: str, wide: str) -> Column:
 
 def with_own_parts(df: DataFrame, value: str) -> DataFrame:
     """``df`` and the exact parts of ``value``, which the running mean needs. Written with the
-    rows (``ordered_parts``), they are worked out once and not in every later expression."""
+    rows in their order, they are worked out once and not in every later expression."""
     return df.select("*", *[part.alias(f"_own_{k}") for k, part in exact_parts(value).items()])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_split, lower_tokens
 from tidewater.operators import running as R
-from tidewater.session import read_table, run_dir, stream_table
+from tidewater.session import cut_lineage, read_table, run_dir, stream_table
 from tidewater.streaming.stateful import committed_rows, running_count_batches, seeded_batches
 
 _KEPT = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
@@ -85,12 +85,18 @@ def _tokens(lines: DataFrame, lower: bool) -> DataFrame:
         "line_id", "arrival_ts", F.posexplode(arr).alias("pos", "word"))
 
 
-def _sequenced(rows: DataFrame, order: list[str], chunk: Column, before: int = 0) -> DataFrame:
-    """``rows`` with ``seq``, their position in ``order`` after ``before`` others, and ``part``, their chunk.
+def _sequenced(rows: DataFrame, order: list[str], target_rows: int, before: int = 0, value: str | None = None) -> DataFrame:
+    """``rows`` with ``seq``, their position in ``order`` after ``before`` others, and ``part``, their chunk of it.
 
-    Chunks of the whole order are also in order for every key, so totals per key need no other split.
+    They are written once, with the exact parts of ``value`` where a running mean needs them. Chunks of the
+    whole order are also in order for every key, so totals per key need no other split.
     """
-    return R.running_totals(rows.withColumn("part", chunk), [], order, chunk, start_values={"n": before}).withColumnRenamed(R.POSITION, "seq")
+
+    def finish(split: DataFrame) -> DataFrame:
+        ordered = R.placed(split, order)
+        return R.with_own_parts(ordered, value) if value else ordered
+
+    return R.numbered(R.ordered_parts(rows, [], order, target_rows, finish)[0], before)
 
 
 def running_word_count_batch(lines: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
@@ -103,9 +109,8 @@ def running_word_count_batch(lines: DataFrame, target_rows: int = 1_000_000) ->
 
 def word_count_changelog_rows(lines: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog of the per-word count of lower-cased, non-empty tokens."""
-    toks = _tokens(lines, lower=True)
-    toks, chunk = R.ordered_parts(toks, [], TOKEN_ORDER, target_rows)
-    return _count_changelog_entries(R.running_totals(_sequenced(toks, TOKEN_ORDER, chunk), ["word"], ["seq"], F.col("part")))
+    toks = cut_lineage(_tokens(lines, lower=True), "tokens")
+    return _count_changelog_entries(R.running_totals(_sequenced(toks, TOKEN_ORDER, target_rows), ["word"], ["seq"], F.col("part")))
 
 
 def running_word_count(spark: SparkSession, base_dir: str, target_rows: int = 1_000_000) -> DataFrame:
@@ -133,8 +138,7 @@ def word_count_changelog(spark: SparkSession, base_dir: str, target_rows: int =
 def mean_changelog_rows(readings: DataFrame, by_sensor: bool, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog of the running exact mean temperature, globally or per sensor."""
     keys = ["sensor_id"] if by_sensor else []
-    chunked, chunk = R.ordered_parts(R.with_own_parts(readings, "temperature"), [], READING_ORDER, target_rows)
-    out = R.mean_changelog(_sequenced(chunked, READING_ORDER, chunk), keys, ["seq"], F.col("part"), "temperature")
+    out = R.mean_changelog(_sequenced(readings, READING_ORDER, target_rows, value="temperature"), keys, ["seq"], F.col("part"), "temperature")
     return out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp"))
 
 
@@ -183,8 +187,8 @@ def word_count_changelog_stream(spark: SparkSession, base_dir: str, out_dir: str
     def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
         words = spark.read.parquet(f"{prev}/words") if prev else None
         seq0 = spark.read.parquet(f"{prev}/seq").first()["n"] if prev else 0
-        chunked, chunk = R.ordered_parts(batch, [], TOKEN_ORDER, target_rows)
-        counted = R.running_totals(_sequenced(chunked, TOKEN_ORDER, chunk, seq0), ["word"], ["seq"], F.col("part"), start=words)
+        toks = _sequenced(cut_lineage(batch, "tokens"), TOKEN_ORDER, target_rows, seq0)
+        counted = R.running_totals(toks, ["word"], ["seq"], F.col("part"), start=words)
         _count_changelog_entries(counted).write.mode("overwrite").parquet(rows)
         adds = spark.read.parquet(rows).where("is_add")
         latest = adds.groupBy("word").agg(F.max("count").alias("_b"))
@@ -212,17 +216,17 @@ def mean_changelog_stream(spark: SparkSession, base_dir: str, by_sensor: bool, o
     def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
         seed = spark.read.parquet(f"{prev}/keys") if prev else None
         seq0 = spark.read.parquet(f"{prev}/seq").first()["n"] if prev else 0
-        chunked, chunk = R.ordered_parts(R.with_own_parts(batch, "temperature"), [], READING_ORDER, target_rows)
+        ordered = _sequenced(batch, READING_ORDER, target_rows, seq0, "temperature")
         if keys:
-            pre = R.running_totals(_sequenced(chunked, READING_ORDER, chunk, seq0), keys, ["seq"], F.col("part"), sums=sums, start=seed)
+            pre = R.running_totals(ordered, keys, ["seq"], F.col("part"), sums=sums, start=seed)
         else:
             g = seed.first() if seed is not None else None
             values = {name: g[f"start_{name}"] for name in sums} if g else {}
-            pre = R.running_totals(chunked, [], READING_ORDER, chunk, sums=sums, start_values={"n": seq0, **values}).withColumnRenamed(R.POSITION, "seq")
+            pre = R.running_totals(ordered, [], ["seq"], F.col("part"), sums=sums, start_values=values)
         out = R.mean_changelog_entries(pre, keys, "seq", "temperature")
         out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp")).write.mode("overwrite").parquet(rows)
 
-        here = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("start_n"), *[F.sum(col).alias(f"start_{name}") for name, col in sums.items()])
+        here = ordered.groupBy(*keys).agg(F.count(F.lit(1)).alias("start_n"), *[F.sum(col).alias(f"start_{name}") for name, col in sums.items()])
         both = seed.unionByName(here) if seed is not None else here
         # Sums of sums would grow in type from batch to batch.
         merged = both.groupBy(*keys).agg(*[F.sum(c).cast(here.schema[c].dataType).alias(c) for c in here.columns if c not in keys])
