@@ -65,3 +65,11 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
         commits.commit_batch(spark, out, 1, stopped)
     assert commits.committed_parts(spark, out) == [(0, 0, first)]
     assert spark.read.parquet(first).count() == 5
+
+
+def test_last_rows_are_found_without_sorting(spark, capsys):
+    parts = spark.createDataFrame([("a", 1, None, 0), ("a", 2, 1.5, 1), ("a", 3, None, 2), ("b", 4, 2.5, 0)], "k string, n long, v double, batch long")
+    last = commits.last_rows(parts, ["k"])
+    assert sorted(tuple(r) for r in last.collect()) == [("a", 3, None, 2), ("b", 4, 2.5, 0)]
+    last.explain()
+    assert "SortAggregate" not in capsys.readouterr().out

@@ -73,7 +73,8 @@ def all_rows(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def last_rows(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the latest ``batch`` per ``keys``."""
-    return spread_groups(parts, keys).groupBy(*keys).agg(F.max_by(F.struct(*parts.columns), "batch").alias("last")).select("last.*")
+    # Column by column, as Spark hashes groups of plain numbers but has to sort those of structs. A batch has one row per key.
+    return spread_groups(parts, keys).groupBy(*keys).agg(*[F.max_by(c, "batch").alias(c) for c in parts.columns if c not in keys]).select(*parts.columns)
 
 
 def committed_totals(spark: SparkSession, out_dir: str, keys: Sequence[str], merge: Merge = add_up) -> DataFrame:
