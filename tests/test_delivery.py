@@ -169,3 +169,10 @@ def test_tables_are_read_back_in_ranges(spark, tmp_path):
     assert got.rdd.getNumPartitions() == 5
     assert rows_of(got) == sorted(rows, key=repr)
     assert jdbc.read_rows(spark, url, "NO_ROWS", by="k").count() == 0
+
+
+def test_window_stats_for_the_csv_table_are_grouped_in_tasks_of_bounded_size(spark, sf_small, monkeypatch, capsys):
+    insert = P.insert_into
+    monkeypatch.setattr(P, "insert_into", lambda rows, table: rows.explain() or insert(rows, table))
+    P.sensor_window_stats_to_csv_table(spark, sf_small)
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
