@@ -118,3 +118,16 @@ def test_numbering_ordered_rows_needs_no_second_sort(spark, capsys):
     rows.explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" not in plan and "rangepartitioning" not in plan
+
+
+def test_changelogs_read_their_ordered_rows_once(spark, capsys):
+    rows = [("s1", 20.0, 0), (None, 99.0, 1), ("s1", None, 2), ("s1", 30.0, 3), ("s1", 30.0, 3)]
+    df = spark.createDataFrame(rows, "sensor_id string, temperature double, src_offset long")
+    df = df.selectExpr("*", "0 AS src_partition", "timestamp_seconds(src_offset) AS arrival_ts")
+    log = P.mean_changelog_rows(df, by_sensor=True)
+    # Readings without a sensor count for the position only; a redelivered one is one more arrival.
+    assert [(r.seq, r.is_add, round(r.avg_temp, 3)) for r in log.orderBy("seq", "is_add").collect()] == [
+        (1, True, 20.0), (4, False, 20.0), (4, True, 25.0), (5, False, 25.0), (5, True, 26.667)]
+    log.explain("extended")
+    physical = capsys.readouterr().out.split("== Physical Plan ==")[1]
+    assert physical.count("/ordered_parts/") == 1

@@ -52,21 +52,31 @@ def placed(split: DataFrame, order: Sequence[str]) -> DataFrame:
     return split.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
 
 
-def numbered(rows: DataFrame, before: int = 0) -> DataFrame:
+def part_totals(rows: DataFrame, keys: Sequence[str] = (), sums: Mapping[str, Column] | None = None) -> DataFrame:
+    """First place, row count and ``sums`` per part and key of ``placed`` rows, in one pass and written once.
+
+    ``numbered`` and ``running_totals`` take them from there and don't read all rows again.
+    """
+    return cut_lineage(rows.groupBy("_chunk", *keys).agg(
+        F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"), *[F.sum(expr).alias(f"_t_{name}") for name, expr in (sums or {}).items()]), "part_totals")
+
+
+def numbered(rows: DataFrame, before: int = 0, totals: DataFrame | None = None) -> DataFrame:
     """``rows``, split by their order alone and ``placed``, with ``seq``, their position in it after ``before`` others, and ``part``.
 
-    Only the first place and the size of each part are gathered; the rows are neither shuffled nor sorted again.
+    Only the first place and the size of each part are needed, from their ``part_totals``; the rows are neither shuffled nor sorted again.
     """
+    totals = part_totals(rows) if totals is None else totals
     rows = rows.withColumnRenamed("_chunk", "part")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("part").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+    starts = totals.groupBy(F.col("_chunk").alias("part")).agg(F.min("_first").alias("_first"), F.sum("_n").alias("_n")).select(
         "part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + before + 1 - F.col("_first")).alias("_shift"))
     return rows.join(F.broadcast(starts), "part").withColumn("seq", F.col("_place") + F.col("_shift")).drop("_place", "_shift")
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
                    sums: Mapping[str, Column] | None = None, start: DataFrame | None = None,
-                   start_values: Mapping[str, object] | None = None) -> DataFrame:
+                   start_values: Mapping[str, object] | None = None, totals: DataFrame | None = None) -> DataFrame:
     """Add ``position`` (1-based row number per key in ``order``) and running sums.
 
     ``sums`` maps an output column to the expression summed from the first row
@@ -78,6 +88,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     ``start_<sum name>`` columns) is joined to the small per-chunk table, never
     to the rows; ``start_values`` (``n`` and sum names) does the same with
     constants, for a running total without keys.
+
+    ``totals`` are the ``part_totals`` of the same rows, keys and sums, where they are known already.
     """
     sums = dict(sums or {})
     keys = list(keys)
@@ -91,7 +103,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     for name in sums:
         local = local.withColumn(f"_r_{name}", F.sum(f"_v_{name}").over(frame))
 
-    per_chunk = base.groupBy(*keys, "_chunk").agg(
+    per_chunk = totals if totals is not None else base.groupBy(*keys, "_chunk").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(
@@ -185,7 +197,7 @@ def mean_sums(value: str) -> dict[str, Column]:
 
 
 def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
-                   value: str, seq: str = "seq") -> DataFrame:
+                   value: str, seq: str = "seq", totals: DataFrame | None = None) -> DataFrame:
     """Retract changelog of the running mean of ``value`` per key.
 
     ``df`` carries a ``seq`` column and those of ``with_own_parts``. A row whose value is null leaves the mean
@@ -193,7 +205,7 @@ def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     that moves the mean (compared as exact fractions) emits a retraction of the
     old mean and an add of the new one, both with the row's ``seq``.
     """
-    return mean_changelog_entries(running_totals(df, keys, order, chunk, sums=mean_sums(value)), keys, seq, value)
+    return mean_changelog_entries(running_totals(df, keys, order, chunk, sums=mean_sums(value), totals=totals), keys, seq, value)
 
 
 def mean_changelog_entries(pre: DataFrame, keys: Sequence[str], seq: str, value: str) -> DataFrame:

@@ -85,8 +85,9 @@ def _tokens(lines: DataFrame, lower: bool) -> DataFrame:
         "line_id", "arrival_ts", F.posexplode(arr).alias("pos", "word"))
 
 
-def _sequenced(rows: DataFrame, order: list[str], target_rows: int, before: int = 0, value: str | None = None) -> DataFrame:
-    """``rows`` with ``seq``, their position in ``order`` after ``before`` others, and ``part``, their chunk of it.
+def _sequenced(rows: DataFrame, order: list[str], keys: list[str], target_rows: int, before: int = 0,
+               value: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with ``seq``, their position in ``order`` after ``before`` others, and ``part``, their chunk of it; and their totals per chunk and ``keys``.
 
     They are written once, with the exact parts of ``value`` where a running mean needs them. Chunks of the
     whole order are also in order for every key, so totals per key need no other split.
@@ -96,7 +97,9 @@ def _sequenced(rows: DataFrame, order: list[str], target_rows: int, before: int
         ordered = R.placed(split, order)
         return R.with_own_parts(ordered, value) if value else ordered
 
-    return R.numbered(R.ordered_parts(rows, [], order, target_rows, finish)[0], before)
+    parts = R.ordered_parts(rows, [], order, target_rows, finish)[0]
+    totals = R.part_totals(parts, keys, R.mean_sums(value) if value else None)
+    return R.numbered(parts, before, totals), totals
 
 
 def running_word_count_batch(lines: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
@@ -109,8 +112,8 @@ def running_word_count_batch(lines: DataFrame, target_rows: int = 1_000_000) ->
 
 def word_count_changelog_rows(lines: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog of the per-word count of lower-cased, non-empty tokens."""
-    toks = cut_lineage(_tokens(lines, lower=True), "tokens")
-    return _count_changelog_entries(R.running_totals(_sequenced(toks, TOKEN_ORDER, target_rows), ["word"], ["seq"], F.col("part")))
+    toks, totals = _sequenced(cut_lineage(_tokens(lines, lower=True), "tokens"), TOKEN_ORDER, ["word"], target_rows)
+    return _count_changelog_entries(R.running_totals(toks, ["word"], ["seq"], F.col("part"), totals=totals))
 
 
 def running_word_count(spark: SparkSession, base_dir: str, target_rows: int = 1_000_000) -> DataFrame:
@@ -138,7 +141,8 @@ def word_count_changelog(spark: SparkSession, base_dir: str, target_rows: int =
 def mean_changelog_rows(readings: DataFrame, by_sensor: bool, target_rows: int = 1_000_000) -> DataFrame:
     """Retract changelog of the running exact mean temperature, globally or per sensor."""
     keys = ["sensor_id"] if by_sensor else []
-    out = R.mean_changelog(_sequenced(readings, READING_ORDER, target_rows, value="temperature"), keys, ["seq"], F.col("part"), "temperature")
+    ordered, totals = _sequenced(readings, READING_ORDER, keys, target_rows, value="temperature")
+    out = R.mean_changelog(ordered, keys, ["seq"], F.col("part"), "temperature", totals=totals)
     return out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp"))
 
 
@@ -187,8 +191,8 @@ def word_count_changelog_stream(spark: SparkSession, base_dir: str, out_dir: str
     def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
         words = spark.read.parquet(f"{prev}/words") if prev else None
         seq0 = spark.read.parquet(f"{prev}/seq").first()["n"] if prev else 0
-        toks = _sequenced(cut_lineage(batch, "tokens"), TOKEN_ORDER, target_rows, seq0)
-        counted = R.running_totals(toks, ["word"], ["seq"], F.col("part"), start=words)
+        toks, totals = _sequenced(cut_lineage(batch, "tokens"), TOKEN_ORDER, ["word"], target_rows, seq0)
+        counted = R.running_totals(toks, ["word"], ["seq"], F.col("part"), start=words, totals=totals)
         _count_changelog_entries(counted).write.mode("overwrite").parquet(rows)
         adds = spark.read.parquet(rows).where("is_add")
         latest = adds.groupBy("word").agg(F.max("count").alias("_b"))
@@ -216,22 +220,22 @@ def mean_changelog_stream(spark: SparkSession, base_dir: str, by_sensor: bool, o
     def step(batch: DataFrame, batch_id: int, prev: str | None, seeds: str, rows: str) -> None:
         seed = spark.read.parquet(f"{prev}/keys") if prev else None
         seq0 = spark.read.parquet(f"{prev}/seq").first()["n"] if prev else 0
-        ordered = _sequenced(batch, READING_ORDER, target_rows, seq0, "temperature")
+        ordered, totals = _sequenced(batch, READING_ORDER, keys, target_rows, seq0, "temperature")
         if keys:
-            pre = R.running_totals(ordered, keys, ["seq"], F.col("part"), sums=sums, start=seed)
+            pre = R.running_totals(ordered, keys, ["seq"], F.col("part"), sums=sums, start=seed, totals=totals)
         else:
             g = seed.first() if seed is not None else None
             values = {name: g[f"start_{name}"] for name in sums} if g else {}
-            pre = R.running_totals(ordered, [], ["seq"], F.col("part"), sums=sums, start_values=values)
+            pre = R.running_totals(ordered, [], ["seq"], F.col("part"), sums=sums, start_values=values, totals=totals)
         out = R.mean_changelog_entries(pre, keys, "seq", "temperature")
         out.select(*keys, "seq", "is_add", F.col("avg_value").alias("avg_temp")).write.mode("overwrite").parquet(rows)
 
-        here = ordered.groupBy(*keys).agg(F.count(F.lit(1)).alias("start_n"), *[F.sum(col).alias(f"start_{name}") for name, col in sums.items()])
+        here = totals.groupBy(*keys).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("start_n"), *[F.sum(f"_t_{name}").alias(f"start_{name}") for name in sums])
         both = seed.unionByName(here) if seed is not None else here
         # Sums of sums would grow in type from batch to batch.
         merged = both.groupBy(*keys).agg(*[F.sum(c).cast(here.schema[c].dataType).alias(c) for c in here.columns if c not in keys])
         merged.write.mode("overwrite").parquet(f"{seeds}/keys")
-        n = seq0 + (here.agg(F.sum("start_n")).first()[0] or 0)
+        n = seq0 + (totals.agg(F.sum("_n")).first()[0] or 0)
         spark.createDataFrame([(int(n),)], "n bigint").write.mode("overwrite").parquet(f"{seeds}/seq")
 
     seeded_batches(readings, out_dir, f"{out_dir}/checkpoint", step)
