@@ -24,3 +24,17 @@ def test_meetings_exactly_one_gap_apart(spark, tmp_path):
     df.write.parquet(f"{tmp_path}/page_edits.parquet")
     got = [(r.editor_a, r.editor_b, r.pages, r.meetings, r.last_meeting.timestamp()) for r in P.co_editor_pairs(spark, str(tmp_path)).collect()]
     assert [g[:4] for g in got] == [("a", "b", 2, 3)]
+
+
+def test_spikes_reach_over_parts_in_one_read(spark, tmp_path, capsys):
+    rows = [(0, i, "a", 100 * i, 80.0 if i % 7 == 3 else 20.0) for i in range(60)]
+    rows += [(1, 0, None, 0, 99.0), (1, 1, "b", 0, 10.0), (1, 1, "b", 0, 10.0), (1, 2, "b", 1, None), (1, 3, "b", 2, 41.0), (1, 4, "c", None, 5.0), (1, 5, "", 3, 7.0)]
+    schema = "src_partition int, src_offset bigint, sensor_id string, reading_ms bigint, temperature double"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/readings.parquet")
+    alerts = P.sensor_spike_alerts(spark, str(tmp_path))
+    alerts.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    # With so few rows for each part, frames begin in parts before their own.
+    assert sorted((r.src_partition, r.src_offset, round(r.before_mean, 6)) for r in alerts.collect()) == [
+        *((0, i, 20.0) for i in range(3, 60, 7)), (1, 3, 10.0)]

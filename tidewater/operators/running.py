Trailing frames: send the last rows of each part on to the next

Symptom: sensor_spike_alerts read, shuffled and sorted its ordered readings twice for one result.
Evidence: frames that begin in an earlier part were completed from a table of last rows, which needed a second pass with its own shuffle, sort and window, and a join. On 5,656,000 readings the tasks read 33,487,255 rows and shuffled 517 MB.
Fix: Parts are written sorted backwards, so the last rows of each are known by their number. These few rows are also sent to the next parts, and one plain window sees whole frames. sensor_moving_mean_3 and sensor_stream_moving_mean share the step; they return the same rows, but their cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1214 -> 903 s, shuffle 4.85 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.74 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 5899 -> 4144 s, shuffle 31.73 -> 22.37 GB, spill 0.09 -> 0.00 GB, read 21.76 -> 18.13 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1146 -> 713 s, shuffle 4.85 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.71 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -19,6 +19,7 @@ must be non-null; a global running total uses no key.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,49 +140,38 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 _WIDE = {"coarse": "decimal(38,6)", "fine": "decimal(38,0)", "rest": "double"}
 
 
+def frame_parts(df: DataFrame, keys: Sequence[str], order: Sequence[str], target_rows: int = 1_000_000) -> tuple[DataFrame, Column]:
+    """``ordered_parts`` for ``trailing_frame_mean``, with ``_after``, the number of rows that follow in the part."""
+
+    def finish(split: DataFrame) -> DataFrame:
+        # The number holds the partition above its lowest 33 bits.
+        return split.sortWithinPartitions(*[F.desc(c) for c in (*keys, *order)]).withColumn("_after", F.monotonically_increasing_id() % 2**33)
+
+    return ordered_parts(cut_lineage(df, "unordered"), keys, order, target_rows, finish)
+
+
 def trailing_frame_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
                         value: str, preceding: int = 2) -> DataFrame:
     """Count and mean of ``value`` over each row and its ``preceding`` predecessors per key.
 
-    Frames are gathered by a native window within each (key, chunk), so the
-    full rows are shuffled once. Only the first ``preceding`` rows of a chunk can
-    reach into earlier chunks; they are completed from the last ``preceding``
-    rows before their chunk, which come from a small per-chunk table joined on
-    the partitioning the window already has. Adds
-    ``cnt`` (rows in the frame) and ``avg_value`` (exact mean of the frame's
-    non-null values, null if none).
+    ``df`` and ``chunk`` come from ``frame_parts``. The last rows of each part are
+    also sent to the parts after it, where frames reach back to them, so one native
+    window within each (key, part) sees whole frames and the rows are read and
+    shuffled once. Adds ``cnt`` (rows in the frame) and ``avg_value`` (exact mean of the frame's
+    non-null values, null if none). Rows with a null key have frames within their part only.
     """
     keys = list(keys)
-    base = df.withColumn("_chunk", chunk).withColumn("_v", F.struct(*[part.alias(k) for k, part in exact_parts(value).items()]))
-    ordered = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    local = base.select(
-        "*", F.row_number().over(ordered).alias("_pos"),
-        F.count(F.lit(1)).over(Window.partitionBy(*keys, "_chunk")).alias("_n"),
-        F.collect_list("_v").over(ordered.rowsBetween(-preceding, Window.currentRow)).alias("_frame"))
-
-    tails = (local.where(F.col("_pos") > F.col("_n") - preceding)
-             .groupBy(*keys, "_chunk")
-             .agg(F.sort_array(F.collect_list(F.struct("_pos", "_v"))).alias("_tail")))
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(-preceding, -1)
-    carried = F.transform(F.flatten(F.collect_list("_tail").over(earlier)), lambda x: x["_v"])
-    carry = tails.select(*keys, "_chunk", carried.alias("_carry"))
-
-    # Every row meets its chunk's carry on the (key, chunk) partitioning the window already has;
-    # only the first ``preceding`` rows of a chunk take anything from it.
-    joined = local.join(carry, on=[*keys, "_chunk"], how="left")
-    have = F.coalesce(F.size("_carry"), F.lit(0))
-    take = F.least(F.lit(preceding) - F.col("_pos") + 1, have)
-    frame = joined.withColumn("_frame", F.when(take > 0, F.concat(F.slice("_carry", have - take + 1, take), "_frame")).otherwise(F.col("_frame")))
-    total = {k: _array_sum("_frame", k, wide) for k, wide in _WIDE.items()}
-    present = F.size(F.filter("_frame", lambda x: x["rest"].isNotNull()))
-    return (frame.withColumn("cnt", F.size("_frame").cast("bigint"))
-                 .withColumn("avg_value", F.try_divide(parts_value(total), present.cast("double")))
-                 .drop("_chunk", "_v", "_pos", "_n", "_frame", "_carry"))
-
-
-def _array_sum(array: str, field: str, wide: str) -> Column:
-    zero = F.lit(0).cast(wide)
-    return F.aggregate(array, zero, lambda total, x: (total + F.coalesce(x[field], zero)).cast(wide))
+    named = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    # Every part but the last has a row at least, so frames reach a row with n rows after it from the next preceding - n parts at most.
+    reach = F.when(named & (F.col("_after") < preceding), preceding - F.col("_after")).otherwise(0).cast("int")
+    sent = df.withColumn("_chunk", chunk).withColumn("_ahead", F.explode(F.sequence(F.lit(0), reach)))
+    sent = sent.withColumn("_chunk", F.col("_chunk") + F.col("_ahead"))
+    frame = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(-preceding, Window.currentRow)
+    total = {k: F.sum(f"_own_{k}").over(frame) for k in _WIDE}
+    framed = with_own_parts(sent, value).select(
+        *df.columns, "_ahead", F.count(F.lit(1)).over(frame).alias("cnt"),
+        F.try_divide(parts_value(total), F.count(value).over(frame).cast("double")).alias("avg_value"))
+    return framed.where("_ahead = 0").drop("_chunk", "_after", "_ahead")
 
 
 def with_own_parts(df: DataFrame, value: str) -> DataFrame:

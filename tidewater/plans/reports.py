@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_split, strip_white
-from tidewater.operators.running import ordered_parts, trailing_frame_mean
+from tidewater.operators.running import frame_parts, trailing_frame_mean
 from tidewater.plans.records import SCORES_VALID_SQL, SENSOR_LINE_INGEST_SQL, strip_sql
 from tidewater.session import read_table, unique_name
 from tidewater.sources.ingest import MALFORMED, SKIPPED, VALID, parse_score_lines, parse_sensor_messages, valid_rows
@@ -85,7 +85,7 @@ def sensor_spike_alerts(spark: SparkSession, base_dir: str, rise: float = 30.0,
     view = view or unique_name("sensor_frames")
     order = ["reading_ms", "src_partition", "src_offset"]
     known = read_table(spark, base_dir, "readings").where("temperature IS NOT NULL AND reading_ms IS NOT NULL").dropDuplicates(order[1:])
-    rows, part = ordered_parts(known.select("sensor_id", *order, "temperature"), ["sensor_id"], order)
+    rows, part = frame_parts(known.select("sensor_id", *order, "temperature"), ["sensor_id"], order)
     trailing_frame_mean(rows, ["sensor_id"], order, part, "temperature").createOrReplaceTempView(view)
     return spark.sql(SPIKE_QUERY.format(view=view, rise=float(rise)))
 

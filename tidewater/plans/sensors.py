@@ -154,7 +154,7 @@ def moving_mean(readings: DataFrame, preceding: int = 2, target_rows: int = 1_00
     in (ts, src_partition, src_offset) order; rows are split by range into parts of at
     most about ``target_rows`` rows, so a hot sensor is spread over many tasks."""
     timed = _timed(readings).select("sensor_id", "ts", "src_partition", "src_offset", "temperature")
-    timed, chunk = R.ordered_parts(timed, ["sensor_id"], ["ts", "src_partition", "src_offset"], target_rows)
+    timed, chunk = R.frame_parts(timed, ["sensor_id"], ["ts", "src_partition", "src_offset"], target_rows)
     out = R.trailing_frame_mean(timed, ["sensor_id"], ["ts", "src_partition", "src_offset"],
                                 chunk, "temperature", preceding)
     return out.select("sensor_id", "ts", "src_partition", "src_offset", "cnt",
