@@ -64,3 +64,26 @@ def test_quarantine_counts(spark, sf_small, tmp_path):
     assert counts["valid"] + counts["skipped"] + counts["quarantined"] == total
     q = spark.read.parquet(str(tmp_path / "q"))
     assert q.count() == counts["quarantined"] and set(q.columns) == {"src_partition", "src_offset", "raw_value", "reason"}
+
+
+@pytest.mark.parametrize(("size", "ms"), [("10 seconds", 10_000), ("7 seconds", 7_000), ("1 day", 86_400_000)])
+def test_windows_must_end_in_writable_years(spark, size, ms):
+    first, end = ingest.FIRST_MS, ingest.END_MS
+    times = [edge + n * ms + k for edge in (first, end) for n in (-2, -1, 0, 1) for k in (-1, 0, 1)] + [0, -2**63, 2**63 - 1]
+    df = spark.createDataFrame([(0, i, f"s 1.5 {t}") for i, t in enumerate(times)], "src_partition int, src_offset long, msg_value string")
+    got = {r.src_offset: r.reason for r in ingest.with_valid_windows(ingest.parse_sensor_messages(df), size).collect()}
+    assert got == {i: None if first <= t - t % ms + ms < end else "window_out_of_range" for i, t in enumerate(times)}
+
+
+def test_status_agrees_with_the_reason_and_needs_no_fields(spark, capsys):
+    # Messages made up for the test, with white space and numbers that are easily taken for valid.
+    texts = {None: "blank", "": "blank", " \t\n": "blank", "s 1 2": None, "s 1 2  ": None, "s\n +1.5e3 -2": None, "s 1e999 2": None, "s  1 2": "field_count", " s 1": "empty_id",
+             " s 1 2": "field_count", " 1 2": "empty_id", "s 1 2\n": "bad_timestamp", "s 1\t2": "field_count", "s 1. 2": "bad_temperature", "s 1 +2": "bad_timestamp",
+             "s 1 9223372036854775807": None, "s 1 9223372036854775808": "bad_timestamp", "s 1 2 x": "field_count", "s NaN 2": "bad_temperature", "s 1 ٣": "bad_timestamp"}
+    df = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)], "src_partition int, src_offset long, msg_value string")
+    parsed = ingest.parse_sensor_messages(df)
+    status = {None: "valid", "blank": "skipped"}
+    assert {r.raw_value: (r.status, r.reason) for r in parsed.collect()} == {t: (status.get(why, "malformed"), why) for t, why in texts.items()}
+    ingest.valid_rows(parsed, ["sensor_id"]).explain()
+    chosen = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert chosen and not any(" split(" in line for line in chosen)

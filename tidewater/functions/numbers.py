Sensor messages: tell valid ones from the whole text

Symptom: sensor_ingest_tumble_upsert spent most of its CPU time on choosing messages, about 30 microseconds for each one in each of three passes.
Evidence: Spark puts the conditions for a status in place of its name in a filter. The plan thus split every message anew for each use of a field, dozens of times per row. The three stages that parse took 44 of the JVM's CPU seconds on 502,500 messages.
Fix: The status now comes from one pattern over the whole message, and the check for windows outside the years 0001 to 9999 compares the time with two constants. Fields, reasons and the rows chosen stay the same. All jobs that parse sensor messages share this; only this one was measured.
Effect: at 1 GB of input CPU 1222 -> 397 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5778 -> 1839 s, shuffle 3.92 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.32 GB, longest task 136 -> 30 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1120 -> 520 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 37 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -13,8 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = "^-?[0-9]+\\z"
-DECIMAL_TEXT = "^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?\\z"
+INTEGER, DECIMAL = "-?[0-9]+", "[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?"
+INTEGER_TEXT, DECIMAL_TEXT = f"^{INTEGER}\\z", f"^{DECIMAL}\\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidewater.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, parse_decimal, parse_int, parse_long
+from tidewater.functions.numbers import DECIMAL, DECIMAL_TEXT, INTEGER, INTEGER_TEXT, parse_decimal, parse_int, parse_long
 from tidewater.functions.text import is_blank, java_split, strip_white
 
 VALID, SKIPPED, MALFORMED = "valid", "skipped", "malformed"
@@ -47,7 +47,10 @@ def parse_sensor_messages(df: DataFrame, value: str = "msg_value", keep: tuple[s
         (~f[1].rlike(DECIMAL_TEXT), "bad_temperature"),
         (parse_long(f[2]).isNull(), "bad_timestamp"),
     ]
-    status, reason = _classify(skip, checks)
+    # Filters on the status work it out for every message, so it comes from the whole text and not from each field again.
+    valid = F.col("raw_value").rlike(f"^[^ ]+ {DECIMAL} {INTEGER} *\\z") & F.split_part("raw_value", F.lit(" "), F.lit(3)).try_cast("bigint").isNotNull()
+    status = F.when(valid, VALID).when(skip, SKIPPED).otherwise(MALFORMED)
+    _, reason = _classify(skip, checks)
     three = n == 3
     return split.select(
         *keep, "raw_value", status.alias("status"), reason.alias("reason"),
@@ -63,10 +66,9 @@ FIRST_MS, END_MS = -62_135_596_800_000, 253_402_300_800_000
 def with_valid_windows(parsed: DataFrame, size: str) -> DataFrame:
     """``parsed`` sensor messages, those whose window of ``size`` ends outside the years 0001 to 9999 as malformed."""
     ms, size_ms = F.col("reading_ms"), F.expr(f"unix_millis(timestamp_millis(0) + INTERVAL '{size}')")
-    end = ms - F.pmod(ms, size_ms) + size_ms
-    # The end is only worked out near the allowed years, where it can't overflow.
-    fits = F.when(ms.between(F.lit(FIRST_MS) - size_ms, F.lit(END_MS)), (end >= FIRST_MS) & (end < END_MS)).otherwise(F.lit(False))
-    bad = (F.col("status") == VALID) & ~fits
+    # A window ends in these years if it begins from one length before the first window edge in them to one before the first edge after them.
+    first, last = (F.lit(edge) + F.pmod(F.lit(-edge), size_ms) - size_ms for edge in (FIRST_MS, END_MS))
+    bad = (F.col("status") == VALID) & ((ms < first) | (ms >= last))
     return parsed.withColumn("reason", F.when(bad, "window_out_of_range").otherwise(F.col("reason"))).withColumn(
         "status", F.when(bad, MALFORMED).otherwise(F.col("status")))
 
